@@ -39,7 +39,7 @@ def health_features(devices: DataFrame, update_status: DataFrame, today: date) -
 def assign_segments(features: DataFrame, n_segments: int = 6, seed: int = 1) -> DataFrame:
     """Add each client's standardised ``point`` and its ``segment``.
 
-    The features are read three times, so pass rows that are cheap to read. Clients with equal
+    The features are read several times, so pass rows that are cheap to read. Clients with equal
     features are one weighted point in training, which keeps its iterations small.
     """
     logs = [F.log1p(name) for name in FEATURES]
@@ -53,12 +53,13 @@ def assign_segments(features: DataFrame, n_segments: int = 6, seed: int = 1) ->
         )
     )
     points = features.withColumn("point", point)
-    if not any(spreads):
+    weighted = points.groupBy("point").agg(F.count("*").alias("weight"))
+    k = min(n_segments, weighted.count())
+    if k < 2:
         return points.withColumn("segment", F.lit(0))
 
     vector = array_to_vector(F.col("point"))
-    weighted = points.groupBy("point").agg(F.count("*").alias("weight"))
-    k_means = KMeans(k=n_segments, seed=seed, weightCol="weight", predictionCol="segment")
+    k_means = KMeans(k=k, seed=seed, weightCol="weight", predictionCol="segment")
     model = k_means.fit(weighted.withColumn("features", vector))
     return model.transform(points.withColumn("features", vector)).drop("features")
 

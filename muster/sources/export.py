@@ -52,14 +52,13 @@ class Export:
         return SharedPath(self.spark, f"{self.folder}/{name}.parquet")
 
     def _read(self, name: str) -> DataFrame:
-        declared = declared_schema(name)
-        plain = self._plain_path(name)
-        if plain.exists():
-            require_schema(name, self.spark.read.parquet(str(plain)).schema, declared)
-            return self.spark.read.schema(declared).parquet(str(plain))
-        stored = StoredTable(self.spark, f"{self.folder}/{name}")
-        if not stored.exists():
+        plain, stored = self._plain_path(name), StoredTable(self.spark, f"{self.folder}/{name}")
+        paths = [str(plain)] if plain.exists() else stored.folders()
+        if not paths:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
-        rows = stored.read()
+        rows, declared = self.spark.read.parquet(*paths), declared_schema(name)
+        if rows.schema == declared:
+            return rows
+        # Widening in the reader, rather than by casts, keeps filters pushed down to the files.
         require_schema(name, rows.schema, declared)
-        return rows.to(declared)
+        return self.spark.read.schema(declared).parquet(*paths)

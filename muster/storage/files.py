@@ -50,19 +50,19 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> bool:
-        """Make a small file appear with its whole content. False if the name is already taken."""
-        draft = SharedPath(self._spark, f"{self}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
+    def create_folder_with(self, name: str, text: str) -> bool:
+        """Make this folder appear with one small file in it. False if another writer was first.
+
+        A renamed file can replace a rival's. A renamed folder cannot: it ends up inside the other.
+        """
+        draft = SharedPath(self._spark, f"{self}.{uuid4().hex}")
+        stream = self._fs.create((draft / name)._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.exists() and self._fs.rename(draft._path, self._path):
-            return True
-        if not self.exists():
-            raise OSError(f"could not create {self}")
-        return False
+        self._fs.rename(draft._path, self._path)
+        return (self / name).read_text() == text
 
     @contextmanager
     def temporary_subfolder(self, purpose: str) -> Iterator[str]:

@@ -23,6 +23,9 @@ from muster.storage.files import SharedPath
 # open few folders, and a row is rewritten only a logarithmic number of times.
 MERGE_FAN_IN = 16
 
+_VERSION_DIGITS = 12
+_VERSION_FILE = "table.json"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -51,10 +54,10 @@ class StoredTable:
 
     def current(self) -> Version:
         """The latest published version."""
-        number = (self.path / "versions").count("*.json")
+        number = (self.path / "versions").count("[0-9]" * _VERSION_DIGITS)
         if not number:
             return Version()
-        return Version(**json.loads(self._version_file(number).read_text()))
+        return Version(**json.loads((self._version_folder(number) / _VERSION_FILE).read_text()))
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -75,14 +78,12 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the returned frame."""
-        version = self._published()
-        return self._load(version, version.folders)
+        return self._load(self._published())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, creating the table if it is absent, and return them read back."""
         folder = self._write(rows)
-        version = self._publish(rows.schema, lambda _: [folder])
-        return self._load(version, version.folders)
+        return self._load(self._publish(rows.schema, lambda _: [folder]))
 
     def has_step(self, step: int) -> bool:
         """Whether a numbered step, such as a micro-batch, is already in the table."""
@@ -96,6 +97,16 @@ class StoredTable:
         version = self._publish(rows.schema, lambda folders: [*folders, folder], step)
         self._compact(version, generation=0)
 
+    def draft(self) -> "StoredTable":
+        """A side table in which this one's content can be put together out of readers' sight."""
+        return StoredTable(self.spark, f"{self.path}/draft")
+
+    def publish_draft(self) -> DataFrame:
+        """Make the draft's rows those of this table, without copying them, and return them."""
+        draft = self.draft()._published()
+        folders = [f"draft/{folder}" for folder in draft.folders]
+        return self._load(self._publish(StructType.fromJson(draft.schema), lambda _: folders))
+
     def _compact(self, version: Version, generation: int) -> None:
         peers = [name for name in version.folders[1:] if name.startswith(f"data/{generation}-")]
         if len(peers) < MERGE_FAN_IN:
@@ -116,11 +127,12 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return version
 
-    def _version_file(self, number: int) -> SharedPath:
-        return self.path / f"versions/{number:012d}.json"
+    def _version_folder(self, number: int) -> SharedPath:
+        return self.path / f"versions/{number:0{_VERSION_DIGITS}d}"
 
-    def _load(self, version: Version, folders: Sequence[str]) -> DataFrame:
+    def _load(self, version: Version, folders: Sequence[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(version.schema)
+        folders = version.folders if folders is None else folders
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -140,7 +152,8 @@ class StoredTable:
             version = Version(
                 base.number + 1, schema.jsonValue(), edit(base.folders), max(step, base.last_step)
             )
-            if self._version_file(version.number).create_text(json.dumps(asdict(version))):
+            text = json.dumps(asdict(version))
+            if self._version_folder(version.number).create_folder_with(_VERSION_FILE, text):
                 return version
 
 
@@ -151,7 +164,7 @@ class LabelledTable(StoredTable):
         """The current rows of all labels, or of the given ones without opening the others."""
         version = self._published()
         if labels is None:
-            return self._load(version, version.folders)
+            return self._load(version)
         wanted = self._partitions(labels)
         return self._load(version, [name for name in version.folders if name.endswith(wanted)])
 
@@ -175,7 +188,7 @@ class LabelledTable(StoredTable):
                 rows.schema,
                 lambda folders: [name for name in folders if not name.endswith(replaced)] + written,
             )
-        return self._load(version, version.folders)
+        return self._load(version)
 
     @staticmethod
     def _partitions(labels: Iterable[str | None]) -> tuple[str, ...]:
@@ -195,8 +208,7 @@ class LineTable(StoredTable):
         """Replace all lines and return them read back."""
         folder = self._write(rows, [name for name in rows.columns if name != "line"])
         has_lines = (self.path / folder).count("[!_.]*") > 0
-        version = self._publish(rows.schema, lambda _: [folder] if has_lines else [])
-        return self._load(version, version.folders)
+        return self._load(self._publish(rows.schema, lambda _: [folder] if has_lines else []))
 
 
 class KeyedTable(StoredTable):
@@ -213,7 +225,7 @@ class KeyedTable(StoredTable):
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or ``only`` those that match a frame of some or all key columns."""
         version = self._published()
-        rows = self._load(version, version.folders)
+        rows = self._load(version)
         increments = self._load(version, version.folders[1:])
         if only is not None:
             rows, increments = matching(rows, only), matching(increments, only)
