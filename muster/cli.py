@@ -14,9 +14,10 @@ from muster.storage.tables import StoredTable
 
 # Help for the arguments that many plans share, where a plan's docstring gives none.
 _COMMON_HELP = {
-    "source": "The folder of the exported tables.",
+    "source": "The folder of the exported tables, or catalog:DATABASE.",
     "output": "Where the job keeps its tables and checkpoint; a rerun into it resumes.",
     "run_time": "The time that the figures are for, in ISO format; by default now.",
+    "collections": "The ids of the collections to report on; by default all.",
     "servers": "The collection that holds the servers.",
     "workstations": "The collection that holds the workstations.",
     "follow": "Poll for new files every 20 seconds, instead of stopping after those present.",

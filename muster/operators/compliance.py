@@ -10,9 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muster.functions.logic import first_match, holds
+from muster.functions.logic import first_match, holds, total
 from muster.functions.times import moment, nearest_minute
 from muster.functions.update_codes import COMPLIANT, verdict
+from muster.operators.changes import UPDATE_KEY
 from muster.operators.profiles import UP_TO_DATE, Baseline
 from muster.scaling.joins import broadcast_if_small
 
@@ -67,9 +68,7 @@ def judge(members: DataFrame, open_states: DataFrame) -> DataFrame:
                 "needs_updates": F.size(states) > 0,
             }
         )
-        .withColumn(
-            "compliance", F.when(_is_judged(), verdict(F.col("state_mask"))).otherwise(UNKNOWN)
-        )
+        .withColumn("compliance", _compliance("state_mask"))
         .drop("states", "updates")
     )
 
@@ -83,6 +82,10 @@ def _is_judged() -> Column:
     return F.col("missing").isNull()
 
 
+def _compliance(mask: str) -> Column:
+    return F.when(_is_judged(), verdict(F.col(mask))).otherwise(UNKNOWN)
+
+
 def device_verdicts(judged: DataFrame) -> DataFrame:
     """One state mask and verdict per profile and member with inventory."""
     return judged.where(_is_judged()).select(
@@ -102,18 +105,39 @@ def unknown_members(members: DataFrame) -> DataFrame:
     )
 
 
-def required_update_states(members: DataFrame, open_states: DataFrame) -> DataFrame:
-    """The distinct named states of the updates that members with computer inventory require."""
+def _with_update_states(members: DataFrame, open_states: DataFrame) -> DataFrame:
+    """A row per member, required update and distinct known state; one with nulls without any."""
     per_device = (
         open_states.where(F.col("state_name").isNotNull())
         .groupBy("device_id")
         .agg(F.collect_set(F.struct("collection_id", "update_id", "state_name")).alias("states"))
     )
     return (
-        members.where("has_computer")
-        .join(per_device, "device_id")
-        .withColumn("state", F.explode(_of_own_profile("states")))
-        .select("collection_id", "label", "device_id", "state.update_id", "state.state_name")
+        members.join(per_device, "device_id", "left")
+        .withColumn("state", F.explode_outer(_of_own_profile("states")))
+        .select(*members.columns, "state.update_id", "state.state_name")
+    )
+
+
+def required_update_states(members: DataFrame, open_states: DataFrame) -> DataFrame:
+    """The distinct named states of the updates that members with computer inventory require."""
+    return (
+        _with_update_states(members.where("has_computer"), open_states)
+        .where(F.col("update_id").isNotNull())
+        .select("collection_id", "label", "device_id", "update_id", "state_name")
+    )
+
+
+def device_update_states(members: DataFrame, open_states: DataFrame) -> DataFrame:
+    """Every member that can be judged, by name, with its required updates or as up to date."""
+    return _with_update_states(members.where(_is_judged()), open_states).select(
+        "collection_id",
+        "label",
+        "device_id",
+        F.col("inventory_name").alias("full_name"),
+        "vm_host",
+        "update_id",
+        F.coalesce("state_name", F.lit(UP_TO_DATE)).alias("state_name"),
     )
 
 
@@ -179,6 +203,23 @@ def count_by_label(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy("label", "compliance").agg(*_row_and_device_counts())
 
 
+def compare_counts(legacy: DataFrame, current: DataFrame) -> DataFrame:
+    """The counts per label and verdict on which two snapshots disagree, side by side."""
+    is_legacy = F.col("is_legacy")
+    both = count_by_label(legacy).withColumn("is_legacy", F.lit(True))
+    both = both.unionByName(count_by_label(current).withColumn("is_legacy", F.lit(False)))
+    return (
+        both.groupBy("label", "compliance")
+        .agg(
+            total("n_rows", is_legacy).alias("legacy_rows"),
+            total("n_rows", ~is_legacy).alias("current_rows"),
+            total("n_devices", is_legacy).alias("legacy_devices"),
+            total("n_devices", ~is_legacy).alias("current_devices"),
+        )
+        .where("legacy_rows != current_rows or legacy_devices != current_devices")
+    )
+
+
 def count_by_collection(
     snapshot: DataFrame, memberships: DataFrame, settings: DataFrame
 ) -> DataFrame:
@@ -222,15 +263,27 @@ def evidence_gaps(judged: DataFrame, groups: DataFrame) -> DataFrame:
 def verdict_transitions(
     members: DataFrame, baseline: Baseline, update_status: DataFrame, latest_changes: DataFrame
 ) -> DataFrame:
-    """Count each profile's members by their verdicts before and after the changes."""
-    before = baseline.open_states(update_status).distinct()
-    after = before.join(latest_changes, ["device_id", "update_id"], "left_anti").unionByName(
-        baseline.open_states(latest_changes.where(~F.col("is_deleted")))
+    """Count each profile's members by their verdicts before and after the changes.
+
+    Each status row is marked with when it holds, so both verdicts come from one pass.
+    """
+    replaced = latest_changes.select(*UPDATE_KEY, F.lit(False).alias("after"))
+    exported = (
+        baseline.open_reports(update_status)
+        .join(replaced, UPDATE_KEY, "left")
+        .fillna(True, ["after"])
+        .withColumn("before", F.lit(True))
+    )
+    added = latest_changes.where(~F.col("is_deleted")).withColumn("after", F.lit(True))
+    phases = ("before", "after")
+    masks = (
+        baseline.open_states(exported.unionByName(added, allowMissingColumns=True))
+        .groupBy("collection_id", "device_id")
+        .agg(*(F.bit_or(F.when(F.col(phase), F.col("flag"))).alias(phase) for phase in phases))
     )
-    judged_before = judge(members, before).withColumnRenamed("compliance", "compliance_before")
+    verdicts = (_compliance(phase).alias(f"compliance_{phase}") for phase in phases)
     return (
-        judge(judged_before, after)
-        .withColumnRenamed("compliance", "compliance_after")
-        .groupBy("collection_id", "label", "compliance_before", "compliance_after")
+        members.join(masks, ["collection_id", "device_id"], "left")
+        .groupBy("collection_id", "label", *verdicts)
         .agg(F.count("*").alias("n_devices"))
     )

@@ -116,12 +116,19 @@ def localized_details(
 
 def status_share(reports: DataFrame) -> DataFrame:
     """Each assignment's machines per status. A machine with two statuses counts in both."""
+    n_machines = F.count_distinct("machine_name").alias("n_machines")
+    return _with_share(reports.groupBy("assignment_id", "status").agg(n_machines))
+
+
+def status_share_of_rollup(rollup: DataFrame) -> DataFrame:
+    """The same as :func:`status_share`, from a :func:`machine_rollup` that is already at hand."""
+    return _with_share(rollup.where(F.col("grain") == "status"))
+
+
+def _with_share(per_status: DataFrame) -> DataFrame:
     all_statuses = F.sum("n_machines").over(Window.partitionBy("assignment_id"))
-    return (
-        reports.groupBy("assignment_id", "status")
-        .agg(F.count_distinct("machine_name").alias("n_machines"))
-        .withColumn("machine_share", F.try_divide("n_machines", all_statuses))
-    )
+    share = F.try_divide("n_machines", all_statuses).alias("machine_share")
+    return per_status.select("assignment_id", "status", "n_machines", share)
 
 
 def machine_rollup(reports: DataFrame) -> DataFrame:

@@ -73,8 +73,10 @@ def distribution_status(
     )
 
 
-def distribution_breakdown(status: DataFrame) -> DataFrame:
+def distribution_breakdown(status: DataFrame, failing_only: bool = False) -> DataFrame:
     """Per status: the named servers' rows, and the pending and failed packages of all servers."""
+    if failing_only:
+        status = status.where(~F.col("status").eqNullSafe(OK))
     return status.groupBy("status").agg(
         F.count("dp_name").alias("n_points"),
         F.sum("not_installed").alias("not_installed"),

@@ -11,11 +11,10 @@ from muster.functions.text import name_key
 from muster.functions.times import HOUR, MICROSECOND, elapsed, moment
 from muster.functions.update_codes import CRITICAL, is_installed, is_required, severity_label
 from muster.operators.catalog import of_severity, with_state_traits
+from muster.operators.changes import UPDATE_KEY
 from muster.operators.users import active_device_names, group_keys
 from muster.scaling.joins import broadcast_if_small, skew_join
 
-PAIR = ["device_id", "update_id"]
-
 LATENCY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -35,7 +34,7 @@ def update_exposure(
     """
     pairs = (
         with_state_traits(update_status.where(is_required() | is_installed()), code_names)
-        .groupBy(*PAIR)
+        .groupBy(*UPDATE_KEY)
         .agg(
             F.bool_or(is_required()).alias("requires"),
             F.bool_or(is_required() & F.col("is_failure")).alias("failed"),
@@ -142,16 +141,16 @@ def required_updates_trend(
     outcome = F.struct(
         "changed_at", "seq", holds(is_required() & ~F.col("is_deleted")).alias("requires")
     )
-    changed = update_changes.groupBy(*PAIR).agg(
+    changed = update_changes.groupBy(*UPDATE_KEY).agg(
         *(
             F.max(F.when(F.col("changed_at") <= moment(as_of), outcome))["requires"].alias(name)
             for name, as_of in columns.items()
         )
     )
-    exported = update_status.where(is_required()).select(*PAIR).distinct()
+    exported = update_status.where(is_required()).select(*UPDATE_KEY).distinct()
     per_device = (
         exported.withColumn("at_export", F.lit(True))
-        .join(changed, PAIR, "full")
+        .join(changed, UPDATE_KEY, "full")
         .join(labels, "update_id")
         .groupBy("device_id", "severity_label")
         .agg(*(F.count_if(F.coalesce(name, "at_export")).alias(name) for name in columns))
@@ -180,7 +179,7 @@ def patch_latency(
     hours = elapsed(F.col("created_at"), F.col("installed_at")) / (HOUR / MICROSECOND)
     installs = (
         update_status.where(is_installed())
-        .groupBy(*PAIR)
+        .groupBy(*UPDATE_KEY)
         .agg(F.min("changed_at").alias("installed_at"))
         .join(broadcast_if_small(_labelled_updates(catalog, "created_at")), "update_id")
         .where(F.col("installed_at") >= F.col("created_at"))

@@ -12,7 +12,7 @@ from muster.functions.text import name_key
 from muster.functions.times import full_hour, moment
 from muster.operators.identity import renamed_devices, shared_macs
 from muster.operators.localization import localize, wordings
-from muster.operators.scoping import client_members
+from muster.operators.scoping import client_members, in_collections
 from muster.operators.status_log import FATAL_MESSAGE_CODE
 from muster.scaling.joins import skew_join
 from muster.scaling.ranking import top_per_group
@@ -151,7 +151,7 @@ def health_scorecard(
     one = F.lit(1)
     checks = {
         "recent_installs": (newly_installed(devices, run_time), one),
-        "duplicate_macs": (shared_macs(devices), F.col("n_listed")),
+        "duplicate_macs": (shared_macs(devices), one),
         "identity_drift": (renamed_devices(devices), one),
         "stale_clients": (stale_devices(devices, run_time), one),
         "fatal_errors": (fatal_errors_per_device(devices, status_messages), F.col("n")),
@@ -166,7 +166,7 @@ def health_scorecard(
     is_counted = F.when(
         F.col("metric") == "duplicate_macs", F.col("member_name").isNotNull()
     ).otherwise(F.col("is_client_member"))
-    members = memberships.where(F.col("collection_id").isin(list(classes.values())))
+    members = in_collections(memberships, classes.values())
 
     def scorecard_row(metric: str) -> Column:
         is_metric = F.col("metric") == metric

@@ -12,26 +12,23 @@ from muster.storage.scratch import materialize
 
 
 def shared_macs(devices: DataFrame) -> DataFrame:
-    """One row per device and MAC that is listed more than once in the fleet.
-
-    ``n_listed`` counts the device's own entries of it, and ``n_fleet`` all entries.
-    """
-    n_listed = F.size("macs") - F.size(F.array_remove("macs", F.col("mac")))
+    """The devices' MAC entries whose address has ``n_fleet`` > 1 entries in the whole fleet."""
     entries = (
-        devices.select("device_id", F.array_compact(F.transform("macs", name_key)).alias("macs"))
-        .withColumn("mac", F.explode(F.array_distinct("macs")))
-        .select("device_id", "mac", n_listed.cast("long").alias("n_listed"))
+        devices.select("device_id", F.explode("macs").alias("mac"))
+        .withColumn("mac", name_key("mac"))
+        .dropna()
     )
-    repeated = (
-        entries.groupBy("mac").agg(F.sum("n_listed").alias("n_fleet")).where(F.col("n_fleet") > 1)
-    )
-    return skew_join(entries, repeated, ["mac"])
+    counts = entries.groupBy("mac").agg(F.count("*").alias("n_fleet"))
+    return skew_join(entries, counts.where(F.col("n_fleet") > 1), ["mac"])
 
 
 def duplicate_macs(devices: DataFrame, memberships: DataFrame) -> DataFrame:
     """List each collection's members with a shared MAC, be it shared with members or others."""
-    return memberships.join(shared_macs(devices), "device_id").select(
-        "collection_id", "device_id", "member_name", "mac", "n_listed", "n_fleet"
+    listing = ["collection_id", "device_id", "member_name", "mac"]
+    return (
+        memberships.join(shared_macs(devices), "device_id")
+        .groupBy(*listing)
+        .agg(F.count("*").alias("n_listed"), F.max("n_fleet").alias("n_fleet"))
     )
 
 

@@ -14,7 +14,7 @@ from muster.functions.times import moment, plus_minutes
 from muster.functions.update_codes import CRITICAL, IMPORTANT, is_installed, is_required
 from muster.operators.catalog import of_severity
 from muster.operators.scoping import members_of
-from muster.scaling.joins import broadcast_if_small, hot_keys, skew_join
+from muster.scaling.joins import broadcast_if_small, skew_join
 from muster.scaling.sequences import merge_intervals
 
 WINDOW_COLUMNS = [
@@ -56,13 +56,20 @@ def upcoming_windows(collections: DataFrame, run_time: datetime, days: int = 14)
     )
 
 
+def _inherited(windows: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Give each member its collection's rows, partitioned by device.
+
+    Shuffling before the join moves two ids per membership and none of the windows.
+    """
+    members = members_of(memberships, windows).repartition("device_id")
+    return members.join(broadcast_if_small(windows), "collection_id")
+
+
 def device_periods(collections: DataFrame, memberships: DataFrame) -> DataFrame:
     """Merge each device's overlapping or touching windows into periods of ``n_windows`` each."""
-    windows = _usable_windows(collections).withColumn("n_windows", F.lit(1))
-    # Shuffling before the join moves one row per membership rather than one per window.
-    members = members_of(memberships, windows).repartition("device_id")
-    inherited = members.join(broadcast_if_small(windows), "collection_id")
-    return merge_intervals(inherited, ["device_id"], "start_at", "end_at", "n_windows")
+    windows = _inherited(_usable_windows(collections), memberships)
+    windows = windows.withColumn("n_windows", F.lit(1))
+    return merge_intervals(windows, ["device_id"], "start_at", "end_at", "n_windows")
 
 
 def effective_device_windows(
@@ -122,25 +129,28 @@ def installs_outside_windows(
 
     Installs before a device's first window are not judged.
     """
+    per_collection = (
+        _usable_windows(collections)
+        .groupBy("collection_id")
+        .agg(F.collect_list(F.struct("start_at", "end_at")).alias("windows"))
+    )
     schedules = (
-        device_periods(collections, memberships)
+        _inherited(per_collection, memberships)
         .groupBy("device_id")
-        .agg(
-            F.min("start_at").alias("first_start_at"),
-            F.collect_list(F.struct("start_at", "end_at")).alias("periods"),
-        )
+        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
+        .withColumn("first_start_at", F.array_min("windows.start_at"))
     )
     installed_at = F.col("changed_at")
-    reports = update_status.where(is_installed() & installed_at.isNotNull())
-    installs = reports.select("device_id", "update_id", "changed_at").distinct()
+    installs = update_status.where(is_installed()).select("device_id", "update_id", "changed_at")
     is_outside = ~F.exists(
-        "periods",
-        lambda period: (period["start_at"] <= installed_at) & (installed_at < period["end_at"]),
+        "windows",
+        lambda window: (window["start_at"] <= installed_at) & (installed_at < window["end_at"]),
     )
     return (
-        skew_join(installs, schedules, ["device_id"], hot=hot_keys(reports, ["device_id"]))
+        skew_join(installs, schedules, ["device_id"])
         .where(installed_at >= F.col("first_start_at"))
-        .select("device_id", F.when(is_outside, installed_at).alias("outside_at"))
+        .select(*installs.columns, F.when(is_outside, installed_at).alias("outside_at"))
+        .distinct()
         .groupBy("device_id")
         .agg(
             F.count("*").alias("n_installs"),

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muster.scaling.joins import broadcast_if_small
+from muster.scaling.ranking import top_per_group
 from muster.storage.scratch import materialize
 
-# Two collections share a given min-hash with a probability equal to their overlap. A pair with an
-# overlap of 0.2 shares none of this many less than once in a million times.
-MIN_HASHES = 64
+# Two collections are compared if they share one of their members with this many least hashes. A
+# pair with an overlap of 0.2 shares none of them with a probability below 0.8^100, or 3e-10.
+LEAST_HASHES = 100
 
 # Sketches of 2^13 entries are exact for smaller collections, and beyond that estimate an overlap
 # with a standard error of at most 0.006.
@@ -17,42 +19,35 @@ SKETCH_PRECISION = 13
 def collection_overlap(memberships: DataFrame, min_overlap: float = 0.15) -> DataFrame:
     """Estimate which pairs of collections share at least ``min_overlap`` of their joint members.
 
-    One aggregation summarises each collection. Min-hashes propose the pairs, and theta sketches
-    measure them, so members are never joined to each other.
+    Min-hashes propose the pairs and theta sketches measure them. Both are cut to a fixed size per
+    collection before any shuffle, so the memberships are never joined to each other.
     """
-    min_hashes = [F.min(F.xxhash64(F.lit(seed), "device_id")) for seed in range(MIN_HASHES)]
-    summaries = materialize(
-        memberships.groupBy("collection_id").agg(
-            F.count("*").alias("n_members"),
-            F.theta_sketch_agg("device_id", SKETCH_PRECISION).alias("sketch"),
-            F.array(*min_hashes).alias("min_hashes"),
-        ),
-        "collection-sketches",
-    )
-
-    def hashes(side: str) -> DataFrame:
-        return summaries.select("collection_id", F.explode("min_hashes")).toDF(
-            f"collection_{side}", "hash"
-        )
-
-    def sketches(side: str) -> DataFrame:
-        return summaries.select("collection_id", "n_members", "sketch").toDF(
-            f"collection_{side}", f"n_members_{side}", f"sketch_{side}"
-        )
-
-    candidates = (
-        hashes("a")
-        .join(hashes("b"), "hash")
-        .where(F.col("collection_a") < F.col("collection_b"))
-        .drop("hash")
-        .distinct()
+    sketches = memberships.groupBy("collection_id").agg(
+        F.count("*").alias("n_members"),
+        F.theta_sketch_agg("device_id", SKETCH_PRECISION).alias("sketch"),
     )
+    sketches = broadcast_if_small(materialize(sketches, "collection-sketches"))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    # With room for all entries of both sketches, the union rests on the same sample as the
+    # intersection, so their ratio never exceeds 1.
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_PRECISION + 2))
     return (
-        candidates.join(sketches("a"), "collection_a")
-        .join(sketches("b"), "collection_b")
+        _candidate_pairs(memberships)
+        .join(sketches.toDF("collection_a", "n_members_a", "sketch_a"), "collection_a")
+        .join(sketches.toDF("collection_b", "n_members_b", "sketch_b"), "collection_b")
         .withColumn("approx_overlap", shared / either)
         .where(F.col("approx_overlap") >= min_overlap)
         .select("collection_a", "collection_b", "n_members_a", "n_members_b", "approx_overlap")
     )
+
+
+def _candidate_pairs(memberships: DataFrame) -> DataFrame:
+    hashed = memberships.select("collection_id", F.xxhash64("device_id").alias("hash"))
+    least = top_per_group(hashed, ["collection_id"], [F.col("hash")], LEAST_HASHES).drop("place")
+    return (
+        least.toDF("collection_a", "hash")
+        .join(least.toDF("collection_b", "hash"), "hash")
+        .where(F.col("collection_a") < F.col("collection_b"))
+        .drop("hash")
+        .distinct()
+    )

@@ -18,6 +18,7 @@ from muster.operators.catalog import (
     related_updates,
     update_groups,
 )
+from muster.operators.scoping import in_collections
 from muster.scaling.joins import broadcast_if_small
 
 UP_TO_DATE = "Up To Date"
@@ -106,9 +107,8 @@ def profile_members(
     ``no_os``) and is null if it can be judged. ``inventory_name`` and ``discovered_name`` are
     its qualified names by hardware inventory and by discovery.
     """
-    members = memberships.where(
-        F.col("collection_id").isin([profile.collection_id for profile in profiles])
-    ).select("collection_id", "device_id")
+    collection_ids = [profile.collection_id for profile in profiles]
+    members = in_collections(memberships, collection_ids).select("collection_id", "device_id")
     inventory = devices.select(
         "device_id",
         "vm_host",
@@ -153,15 +153,20 @@ class Baseline:
         """Keep the rows whose ``update_id`` some profile demands."""
         return rows.join(self._demands, "update_id", "left_semi")
 
+    def open_reports(self, update_status: DataFrame) -> DataFrame:
+        """The distinct status rows that can affect a verdict, a small part of the table."""
+        required = self.relevant(update_status.where(is_required()))
+        return required.select("device_id", "update_id", "status", *STATE_KEY).distinct()
+
     def open_states(self, update_status: DataFrame) -> DataFrame:
-        """One row per profile and report that a demanded update is still required.
+        """The rows that require a demanded update, once per profile (``collection_id``).
 
-        ``state_name`` is null if the dictionary lacks the state. Devices are not yet narrowed to
-        the profile's members, so the large status table is cut down without a shuffle.
+        They get their ``flag`` and ``state_name``, which is null if the dictionary lacks the
+        state. Devices are not yet narrowed to the profile's members, so the large status table is
+        cut down without a shuffle.
         """
         return (
             update_status.where(is_required())
             .join(self._demands, "update_id")
             .join(self._states, STATE_KEY, "left")
-            .select("collection_id", "device_id", "update_id", "state_name", "flag")
         )

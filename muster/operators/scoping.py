@@ -3,7 +3,7 @@
 Scoping is a filter for reports, not a security boundary: whoever runs the job can read all rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,13 @@ def client_members(memberships: DataFrame) -> DataFrame:
     return memberships.where("is_client_member").select("collection_id", "device_id")
 
 
+def in_collections(rows: DataFrame, collection_ids: Iterable[str] | None) -> DataFrame:
+    """Keep the rows of the named collections, or with ``None`` those of all."""
+    if collection_ids is None:
+        return rows
+    return rows.where(F.col("collection_id").isin(list(collection_ids)))
+
+
 def members_of(memberships: DataFrame, collections: DataFrame) -> DataFrame:
     """The memberships of the given collections."""
     return matching(memberships, collections.select("collection_id"))
@@ -26,7 +33,7 @@ def with_device_class(rows: DataFrame, classes: Mapping[str, str]) -> DataFrame:
     """Keep the rows of the collections in ``classes`` (class to id), adding ``device_class``."""
     collection_id = F.col("collection_id")
     names = F.array(*(F.when(collection_id == held_in, name) for name, held_in in classes.items()))
-    return rows.where(collection_id.isin(list(classes.values()))).withColumn(
+    return in_collections(rows, classes.values()).withColumn(
         "device_class", F.explode(F.array_compact(names))
     )
 

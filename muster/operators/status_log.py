@@ -115,4 +115,5 @@ def with_outcome(status_messages: DataFrame) -> DataFrame:
 def noisy_machines(status_messages: DataFrame, min_share: float = 0.003) -> DataFrame:
     """Estimate which machines send at least ``min_share`` of the log, and how many messages."""
     named = status_messages.where(F.col("machine").isNotNull())
-    return frequent_values(named, name_key("machine"), min_share).toDF("machine", "approx_messages")
+    frequent = frequent_values(named, name_key("machine"), min_share, max_error=min_share / 10)
+    return frequent.toDF("machine", "approx_messages")

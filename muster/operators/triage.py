@@ -12,7 +12,7 @@ from muster.functions.update_codes import is_required
 from muster.operators.deployments import STATUS_ERROR
 from muster.operators.health import EVALUATION_FAILED
 from muster.operators.status_log import FATAL_MESSAGE_CODE
-from muster.scaling.joins import hot_keys, skew_join
+from muster.scaling.joins import skew_join, two_way_skew_join
 from muster.scaling.sequences import as_of_join
 from muster.storage.scratch import materialize
 
@@ -72,10 +72,9 @@ def fatal_error_last_download(
     """
     messages = status_messages.where(F.col("message_code") == FATAL_MESSAGE_CODE)
     messages = messages.select("record_id", "logged_at", name_key("machine").alias("machine"))
-    messages = messages.dropna()
     named = devices.select("device_id", name_key("netbios_name").alias("machine"))
-    errors = skew_join(messages.distinct(), named, ["machine"], hot=hot_keys(messages, ["machine"]))
-    errors = materialize(errors.select("record_id", "device_id", "logged_at"), "fatal-errors")
+    errors = two_way_skew_join(messages.dropna(), named.dropna(), ["machine"])
+    errors = materialize(errors.select("record_id", "device_id", "logged_at").distinct(), "errors")
 
     # Few downloads lie near an error. Finding them takes one join; only they are then sorted.
     period = time_slot("logged_at", lookback)
@@ -94,3 +93,26 @@ def fatal_error_last_download(
         .withColumn("latest", F.when(is_recent, F.col("latest")))
         .select(*errors.columns, "latest.download_id", "latest.package_id", "latest.started_at")
     )
+
+
+def suspect_packages(last_downloads: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per package that preceded a fatal error: the share of its devices on which it did.
+
+    Popular packages precede many errors by chance, so the share says more than the count.
+    """
+    pair = ["package_id", "device_id"]
+    suspected = last_downloads.select(*pair, F.lit(True).alias("is_suspect"))
+    return (
+        suspected.unionByName(downloads.select(*pair), allowMissingColumns=True)
+        .dropna(subset=pair)
+        .groupBy(*pair)
+        .agg(F.count("is_suspect").alias("n_errors"))
+        .groupBy("package_id")
+        .agg(
+            F.count("*").alias("n_devices"),
+            F.count_if(F.col("n_errors") > 0).alias("n_failed_devices"),
+            F.sum("n_errors").alias("n_errors"),
+        )
+        .where(F.col("n_errors") > 0)
+        .withColumn("failed_share", F.col("n_failed_devices") / F.col("n_devices"))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.text import name_key
-from muster.scaling.joins import skew_join
+from muster.scaling.joins import two_way_skew_join
 
 _DEVICE_COLUMNS = ["device_id", "resource_type", "device_name", "guid", "domain_name", "is_client"]
 
@@ -39,6 +39,6 @@ def devices_of_user_groups(
         .select("account_id", "groups", F.explode(active_device_names()).alias("name"))
     )
     named = devices.select(name_key("device_name").alias("name"), *_DEVICE_COLUMNS)
-    return skew_join(links, named, ["name"]).select(
+    return two_way_skew_join(links, named.dropna(subset="name"), ["name"]).select(
         F.explode("groups").alias("user_group"), "account_id", *_DEVICE_COLUMNS
     )

@@ -9,7 +9,7 @@ from muster.operators import changes, compliance
 from muster.operators.profiles import Baseline, load_profiles, profile_members
 from muster.plans import site
 from muster.sources.export import Export
-from muster.storage.scratch import scratch_folder
+from muster.storage.scratch import materialize, scratch_folder
 from muster.storage.tables import StoredTable
 from muster.streaming.clients import UptimeStream
 from muster.streaming.compliance import ComplianceStream, FailureAlertStream
@@ -83,7 +83,7 @@ def compliance_transitions(spark: SparkSession, source: str) -> DataFrame:
         profile_members(profiles, export.memberships, export.devices),
         baseline,
         export.update_status,
-        changes.latest_changes(relevant, changes.UPDATE_KEY),
+        materialize(changes.latest_changes(relevant, changes.UPDATE_KEY), "latest-changes"),
     )
 
 

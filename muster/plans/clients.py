@@ -1,5 +1,6 @@
 """Figures on the fleet's agents, operating systems, collections and users."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,13 @@ def connectivity(
     return clients.connectivity(Export(spark, source).devices, run_time)
 
 
-def client_versions(spark: SparkSession, source: str) -> DataFrame:
+def client_versions(
+    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+) -> DataFrame:
     """Count each collection's agents by version and type, to follow an agent upgrade."""
     export = Export(spark, source)
-    return clients.client_versions(export.devices, export.memberships)
+    members = scoping.in_collections(export.memberships, collections)
+    return clients.client_versions(export.devices, members)
 
 
 def signature_versions(spark: SparkSession, source: str) -> DataFrame:

@@ -17,7 +17,7 @@ from muster.operators.profiles import (
 from muster.plans import site
 from muster.sources.export import Export
 from muster.sources.settings import exported_settings
-from muster.storage.scratch import scratch_folder
+from muster.storage.scratch import materialize, scratch_folder
 from muster.storage.tables import LabelledTable
 
 
@@ -49,6 +49,12 @@ def required_update_states(spark: SparkSession, source: str) -> DataFrame:
     return compliance.required_update_states(assessment.members, assessment.open_states)
 
 
+def device_update_states(spark: SparkSession, source: str) -> DataFrame:
+    """List every member with inventory, by name and host, and the updates that it has open."""
+    assessment = _Assessment(Export(spark, source))
+    return compliance.device_update_states(assessment.members, assessment.open_states)
+
+
 def device_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Judge each profile member that has inventory by the worst state of its required updates."""
     return compliance.device_verdicts(_Assessment(Export(spark, source)).judged())
@@ -85,6 +91,14 @@ def compliance_snapshot_legacy(spark: SparkSession, source: str) -> DataFrame:
     return compliance.legacy_snapshot_rows(_Assessment(Export(spark, source)).judged())
 
 
+def legacy_count_differences(spark: SparkSession, source: str) -> DataFrame:
+    """Show which headline figures will jump when dashboards move off the legacy snapshot."""
+    judged = materialize(_Assessment(Export(spark, source)).judged(), "verdicts")
+    return compliance.compare_counts(
+        compliance.legacy_snapshot_rows(judged), compliance.snapshot_rows(judged)
+    )
+
+
 def compliance_snapshot_refresh(
     spark: SparkSession,
     source: str,
@@ -110,7 +124,7 @@ def compliance_snapshot_refresh(
     snapshot = compliance.stamped(_Assessment(export, rebuilt).snapshot(), run_time)
     replaced = {*(labels or ()), *clear, *(profile.label for profile in profiles)}
     table = LabelledTable(spark, output or scratch_folder(spark, "snapshot"))
-    return table.replace(snapshot, replaced)
+    return table.replace_labels(snapshot, replaced)
 
 
 def snapshot_labels(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -81,6 +81,12 @@ REQUIRED_UPDATE_STATES = f"""{_verdicts()}
     WHERE lacks IS NULL OR lacks = 'no_os'
 """
 
+DEVICE_UPDATE_STATES = f"""{_verdicts()}
+    SELECT DISTINCT collection_id, label, device_id, inventory_name AS full_name, vm_host,
+           update_id, coalesce(state_name, 'Up To Date') AS state_name
+    FROM members LEFT JOIN states USING (collection_id, device_id) WHERE lacks IS NULL
+"""
+
 DEVICE_VERDICTS = f"""{_verdicts()}
     SELECT collection_id, label, device_id, n_updates, state_mask, compliance
     FROM verdicts WHERE lacks IS NULL
@@ -149,6 +155,18 @@ COMPLIANCE_SNAPSHOT_LEGACY = f"""{_verdicts()},
     QUALIFY row_number() OVER (PARTITION BY device_class, device_id ORDER BY collection_id) = 1
 """
 
+LEGACY_COUNT_DIFFERENCES = f"""
+    SELECT label, compliance, count(full_name) FILTER (is_legacy) AS legacy_rows,
+           count(full_name) FILTER (NOT is_legacy) AS current_rows,
+           count(DISTINCT device_id) FILTER (is_legacy) AS legacy_devices,
+           count(DISTINCT device_id) FILTER (NOT is_legacy) AS current_devices
+    FROM (
+        SELECT *, true AS is_legacy FROM ({COMPLIANCE_SNAPSHOT_LEGACY})
+        UNION ALL SELECT *, false FROM ({snapshot_rows()}))
+    GROUP BY label, compliance
+    HAVING legacy_rows <> current_rows OR legacy_devices <> current_devices
+"""
+
 
 def verdict_transitions(changed_status_rows: str) -> str:
     """The members by their verdicts over the exported and over the changed status rows."""

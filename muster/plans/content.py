@@ -18,9 +18,15 @@ def distribution_status(spark: SparkSession, source: str) -> DataFrame:
     return distribution.distribution_status(Export(spark, source).site_systems)
 
 
-def distribution_breakdown(spark: SparkSession, source: str) -> DataFrame:
-    """Count the distribution points, and their pending and failed packages, per status."""
-    return distribution.distribution_breakdown(distribution_status(spark, source))
+def distribution_breakdown(
+    spark: SparkSession, source: str, *, failing_only: bool = False
+) -> DataFrame:
+    """Count the distribution points, and their pending and failed packages, per status.
+
+    Args:
+        failing_only: Leave out the status OK.
+    """
+    return distribution.distribution_breakdown(distribution_status(spark, source), failing_only)
 
 
 def distribution_totals(spark: SparkSession, source: str) -> DataFrame:

@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from muster.operators import clients, distribution, health, patching, status_log
 from muster.operators.dashboard import dashboard_figures
-from muster.operators.scoping import visible_to
+from muster.operators.scoping import in_collections, visible_to
 from muster.plans import site
 from muster.scaling.concurrency import for_each
 from muster.sources.export import Export
@@ -35,35 +34,35 @@ def operations_dashboard(
         locale: The language in which to name the health checks.
     """
     export = Export(spark, source)
+    export.load("status_messages", "site_systems", "update_status", "update_catalog", "code_names")
     output = output or scratch_folder(spark, "dashboard")
     classes = site.device_classes(servers, workstations)
-
-    # Naming all tables here checks their schemas before any panel is replaced.
-    collections, catalog, code_names = export.collections, export.update_catalog, export.code_names
-    log, site_systems, update_status = (
-        export.status_messages,
-        export.site_systems,
-        export.update_status,
-    )
-    devices = visible_to(export.devices, collections, export.memberships, principals)
-    memberships = visible_to(export.memberships, collections, export.memberships, principals)
-    members = memberships.where(F.col("collection_id").isin(servers, workstations))
+    devices = visible_to(export.devices, export.collections, export.memberships, principals)
+    memberships = visible_to(export.memberships, export.collections, export.memberships, principals)
+    members = in_collections(memberships, [servers, workstations])
 
     panels = {
         "top_push_errors": lambda: health.top_push_errors(devices, members),
         "failed_check_counts": lambda: health.failed_check_counts(
-            health.failed_health_checks(devices, members), code_names, locale
+            health.failed_health_checks(devices, members), export.code_names, locale
         ),
         "client_versions": lambda: clients.client_versions(devices, members),
         "health_scorecard": lambda: health.health_scorecard(
-            devices, members, log, run_time, classes
+            devices, members, export.status_messages, run_time, classes
+        ),
+        "component_errors": lambda: status_log.component_errors(
+            export.status_messages, export.site_systems, run_time
         ),
-        "component_errors": lambda: status_log.component_errors(log, site_systems, run_time),
         "distribution_breakdown": lambda: distribution.distribution_breakdown(
-            distribution.distribution_status(site_systems)
+            distribution.distribution_status(export.site_systems)
         ),
         "update_group_summary": lambda: patching.update_group_summary(
-            collections, memberships, devices, update_status, catalog, run_time
+            export.collections,
+            memberships,
+            devices,
+            export.update_status,
+            export.update_catalog,
+            run_time,
         ),
     }
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.operators import deployments
 from muster.operators.scoping import visible_to
 from muster.plans import site
-from muster.scaling.concurrency import for_each
 from muster.sources.export import Export
 from muster.storage.scratch import scratch_folder
 from muster.storage.tables import StoredTable
@@ -60,15 +59,10 @@ def deployment_report(
     details = StoredTable(spark, f"{output}/details").replace(
         deployments.deployment_details(reports, export.devices).orderBy(*deployments.REPORT_ORDER)
     )
-    summaries = {
-        "status_shares": deployments.status_share(details),
-        "subtotals": deployments.machine_rollup(details),
-    }
-
-    def store(name: str) -> DataFrame:
-        return StoredTable(spark, f"{output}/{name}").replace(summaries[name])
-
-    for_each(spark, summaries, store)
+    subtotals = deployments.machine_rollup(details)
+    subtotals = StoredTable(spark, f"{output}/subtotals").replace(subtotals)
+    shares = deployments.status_share_of_rollup(subtotals)
+    StoredTable(spark, f"{output}/status_shares").replace(shares)
     return details
 
 

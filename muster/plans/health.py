@@ -1,44 +1,59 @@
 """The health of the agents, and the records that need cleaning up."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.models import segments
 from muster.operators import health, identity, triage
+from muster.operators.scoping import in_collections
 from muster.plans import site
 from muster.sources.export import Export
 from muster.storage.scratch import materialize, scratch_folder
 from muster.storage.tables import StoredTable
 
 
-def top_push_errors(spark: SparkSession, source: str) -> DataFrame:
+def top_push_errors(
+    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+) -> DataFrame:
     """Show why remote agent installations fail: each collection's five commonest codes."""
     export = Export(spark, source)
-    return health.top_push_errors(export.devices, export.memberships)
+    return health.top_push_errors(export.devices, in_collections(export.memberships, collections))
 
 
-def failed_health_checks(spark: SparkSession, source: str) -> DataFrame:
+def failed_health_checks(
+    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+) -> DataFrame:
     """List the check results of each collection's members that failed their last evaluation."""
     export = Export(spark, source)
-    return health.failed_health_checks(export.devices, export.memberships)
+    members = in_collections(export.memberships, collections)
+    return health.failed_health_checks(export.devices, members)
 
 
 def failed_check_counts(
-    spark: SparkSession, source: str, *, locale: str = site.LOCALE
+    spark: SparkSession,
+    source: str,
+    *,
+    collections: Sequence[str] | None = None,
+    locale: str = site.LOCALE,
 ) -> DataFrame:
     """Count the results of failed evaluations per collection and check.
 
     Args:
         locale: The language in which to name the checks.
     """
-    export = Export(spark, source)
-    results = health.failed_health_checks(export.devices, export.memberships)
-    return health.failed_check_counts(results, export.code_names, locale)
+    results = failed_health_checks(spark, source, collections=collections)
+    return health.failed_check_counts(results, Export(spark, source).code_names, locale)
 
 
 def recent_installs(
-    spark: SparkSession, source: str, *, run_time: datetime = site.EXPORT_TIME, hours: int = 24
+    spark: SparkSession,
+    source: str,
+    *,
+    collections: Sequence[str] | None = None,
+    run_time: datetime = site.EXPORT_TIME,
+    hours: int = 24,
 ) -> DataFrame:
     """Count the agents that were installed lately, in every collection.
 
@@ -46,13 +61,17 @@ def recent_installs(
         hours: How many full-hour marks ago an installation may lie.
     """
     export = Export(spark, source)
-    return health.recent_installs(
-        export.collections, export.memberships, export.devices, run_time, hours
-    )
+    wanted = in_collections(export.collections, collections)
+    return health.recent_installs(wanted, export.memberships, export.devices, run_time, hours)
 
 
 def stale_clients(
-    spark: SparkSession, source: str, *, run_time: datetime = site.EXPORT_TIME, days: int = 14
+    spark: SparkSession,
+    source: str,
+    *,
+    collections: Sequence[str] | None = None,
+    run_time: datetime = site.EXPORT_TIME,
+    days: int = 14,
 ) -> DataFrame:
     """List the clients that have stopped sending discovery, hardware or software data.
 
@@ -60,27 +79,33 @@ def stale_clients(
         days: How long a client may stay silent.
     """
     export = Export(spark, source)
-    return health.stale_clients(export.devices, export.memberships, run_time, days)
+    members = in_collections(export.memberships, collections)
+    return health.stale_clients(export.devices, members, run_time, days)
 
 
-def fatal_errors(spark: SparkSession, source: str) -> DataFrame:
+def fatal_errors(
+    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+) -> DataFrame:
     """Count the fatal errors that each collection's clients have ever logged."""
     export = Export(spark, source)
-    return health.fatal_errors(
-        export.collections, export.memberships, export.devices, export.status_messages
-    )
+    wanted = in_collections(export.collections, collections)
+    return health.fatal_errors(wanted, export.memberships, export.devices, export.status_messages)
 
 
-def duplicate_macs(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_macs(
+    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+) -> DataFrame:
     """List the members whose MAC address is listed more than once anywhere in the fleet."""
     export = Export(spark, source)
-    return identity.duplicate_macs(export.devices, export.memberships)
+    return identity.duplicate_macs(export.devices, in_collections(export.memberships, collections))
 
 
-def identity_drift(spark: SparkSession, source: str) -> DataFrame:
+def identity_drift(
+    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+) -> DataFrame:
     """List the clients whose one id has gone by several names, a sign of cloned machines."""
     export = Export(spark, source)
-    return identity.identity_drift(export.devices, export.memberships)
+    return identity.identity_drift(export.devices, in_collections(export.memberships, collections))
 
 
 def duplicate_device_clusters(spark: SparkSession, source: str) -> DataFrame:
@@ -125,6 +150,12 @@ def fatal_error_last_download(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def suspect_packages(spark: SparkSession, source: str) -> DataFrame:
+    """Rate packages by how many of their devices logged a fatal error right after fetching them."""
+    last_downloads = fatal_error_last_download(spark, source)
+    return triage.suspect_packages(last_downloads, Export(spark, source).downloads)
+
+
 def client_health_segments(
     spark: SparkSession,
     source: str,

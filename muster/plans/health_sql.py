@@ -163,6 +163,15 @@ FATAL_ERROR_LAST_DOWNLOAD = f"""
         ORDER BY started_at DESC, download_id DESC, package_id NULLS LAST)
 """
 
+SUSPECT_PACKAGES = f"""
+    SELECT package_id, n_devices, count(DISTINCT device_id) AS n_failed_devices,
+           count(*) AS n_errors, n_failed_devices / n_devices AS failed_share
+    FROM ({FATAL_ERROR_LAST_DOWNLOAD})
+    JOIN (SELECT package_id, count(DISTINCT device_id) AS n_devices FROM downloads GROUP BY ALL)
+        USING (package_id)
+    GROUP BY package_id, n_devices
+"""
+
 # The features from which the health segments are formed.
 CLIENT_HEALTH_FEATURES = f"""
     SELECT device_id,

@@ -15,8 +15,9 @@ from muster.plans.compliance import compliance_snapshot_refresh
 from muster.plans.maintenance import upcoming_windows_refresh
 from muster.sources.export import Export
 from muster.sources.settings import exported_settings, read_settings
+from muster.storage.lines import line_table
 from muster.storage.scratch import scratch_folder
-from muster.storage.tables import LabelledTable, LineTable
+from muster.storage.tables import LabelledTable, StoredTable
 from muster.streaming.clients import ClientMetricsStream
 
 # The names in a device's line, and the columns that supply them.
@@ -26,7 +27,7 @@ DEVICE_FIELDS = {"Client": "is_client", "Online": "is_online", "Evaluation": "la
 
 def _publish(lines: DataFrame, output: str, run_time: datetime) -> DataFrame:
     """Store the lines under their run time, so that a failed run never passes for the last one."""
-    table = LineTable(lines.sparkSession, f"{output}/lines/{run_time:%Y-%m-%dT%H-%M-%S}")
+    table = line_table(lines.sparkSession, f"{output}/lines/{run_time:%Y-%m-%dT%H-%M-%S}")
     return table.replace(lines)
 
 
@@ -116,7 +117,8 @@ def metric_lines_export(
         fields: The same for the fields, which must be whole numbers or booleans.
     """
     lines = metric_lines.with_line(Export(spark, source).devices, measurement, fields, tags)
-    LineTable(spark, output or scratch_folder(spark, "device-lines")).replace(lines.select("line"))
+    table = StoredTable(spark, output or scratch_folder(spark, "device-lines"), file_format="text")
+    table.replace(lines.select("line"))
     return lines.select("device_id", "line")
 
 

@@ -9,7 +9,7 @@ from muster.operators import status_log
 from muster.plans import site
 from muster.sources.export import Export
 from muster.storage.scratch import materialize, scratch_folder
-from muster.streaming.status_log import ComponentErrorStream, ErrorBurstStream, LogIngest
+from muster.streaming.status_log import ComponentErrorStream, ErrorBurstStream, LogIngestStream
 
 
 def component_errors(
@@ -53,7 +53,7 @@ def stream_status_log_ingest(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Store each arriving message once, by day, and set unusable ones aside with the reason."""
-    job = LogIngest(spark, output or scratch_folder(spark, "log-ingest"))
+    job = LogIngestStream(spark, output or scratch_folder(spark, "log-ingest"))
     stored = job.run(Export(spark, source).stream("status_messages", files_per_batch), follow)
     return stored.select("record_id", "outcome", "log_date", "machine", "message_code", "severity")
 

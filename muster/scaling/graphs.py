@@ -7,7 +7,7 @@ pass at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muster.scaling.joins import HOT_KEY_MIN_ROWS, hot_keys, skew_join
+from muster.scaling.joins import MIN_HOT_ROWS, hot_keys, skew_join
 from muster.storage.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _simplified(edges.unionByName(reverse))
     passes = []
     while n_links := links.count():
-        hubs = hot_keys(links, ["node"]) if n_links >= HOT_KEY_MIN_ROWS else []
+        hubs = hot_keys(links, ["node"]) if n_links >= MIN_HOT_ROWS else []
         leaders = _leaders(links, seed=len(passes))
         passes.append((leaders, hubs))
         # Replacing one end and turning the link around, twice, replaces both ends.

@@ -9,16 +9,18 @@ from muster.scaling.ranking import frequent_values
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
-# A key is hot if it holds this share of the rows, and enough rows to be worth a detour.
-HOT_KEY_SHARE = 0.005
-HOT_KEY_MIN_ROWS = 5_000
+# A key is hot if it alone would fill a shuffle partition, but that share of the rows is kept
+# within these bounds. It must also have enough rows to be worth a detour.
+MIN_HOT_SHARE = 0.0002
+MAX_HOT_SHARE = 0.01
+MIN_HOT_ROWS = 2_000
 
 # The most rows that are broadcast as the partners of hot keys.
 MAX_HOT_PARTNERS = 50_000
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are small enough to broadcast, judged by the files or cache behind them.
+    """Whether the rows are small enough to broadcast, judged by the size of the files behind them.
 
     The optimizer's figure takes no credit for filters, and multiplies the sizes of joined inputs
     unless it knows that one of them is unique on the key.
@@ -34,42 +36,59 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with a row of ``keys`` in all its columns."""
-    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*rows.columns)
+    wanted = broadcast_if_small(keys.distinct())
+    return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, at most ``1 / HOT_KEY_SHARE``, from one pass over the keys."""
-    frequent = frequent_values(rows, F.xxhash64(*keys), HOT_KEY_SHARE)
-    return [row.value for row in frequent.where(F.col("n") >= HOT_KEY_MIN_ROWS).collect()]
+    """The hashes of the hot keys, at most ``1 / MIN_HOT_SHARE``, from one pass over the keys."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(max(1 / n_partitions, MIN_HOT_SHARE), MAX_HOT_SHARE)
+    frequent = frequent_values(rows, F.xxhash64(*keys), share, max_error=share / 2)
+    return [row.value for row in frequent.where(F.col("n") >= MIN_HOT_ROWS).collect()]
 
 
 def skew_join(
     rows: DataFrame,
     partners: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Equi-join, leaving the rows of hot keys where they are and bringing their partners to them.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    rules out the usual join to an aggregate on the same key. Here the few partners of hot keys
-    are counted and broadcast. Should they be too many, they are shuffled like the rest.
+    rules out the usual join to an aggregate on the same key. Without hot keys this is a plain join.
 
     Args:
         rows: The side that may be skewed; null counts as a key like any other.
         partners: The other side, with keys of the same names and types.
         keys: The join columns.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        hot: The result of :func:`hot_keys`, if it is known or cheaper to get from other rows.
-            It affects only the speed of the join, never its result.
+        hot: The result of :func:`hot_keys`, if it is already known. It affects only the speed of
+            the join, never its result.
     """
-    keys = list(keys)
+    if rows.select(*keys).dtypes != partners.select(*keys).dtypes:
+        raise TypeError(f"the keys {keys} would hash differently, as their types differ")
     hot = hot_keys(rows, keys) if hot is None else hot
-    if hot:
-        is_hot = F.xxhash64(*keys).isin(hot)
-        hot_partners = partners.where(is_hot)
-        if hot_partners.count() <= MAX_HOT_PARTNERS:
-            in_place = rows.where(is_hot).join(F.broadcast(hot_partners), keys, how)
-            return rows.where(~is_hot).join(partners, keys, how).unionByName(in_place)
-    return rows.join(partners, keys, how)
+    if not hot:
+        return rows.join(partners, keys, how)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    shuffled = rows.where(~is_hot).join(partners.where(~is_hot), keys, how)
+    return shuffled.unionByName(_in_place(rows.where(is_hot), partners.where(is_hot), keys, how))
+
+
+def two_way_skew_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner :func:`skew_join` for keys, such as names, that may be hot on either side."""
+    hot = hot_keys(right, keys)
+    if not hot:
+        return skew_join(left, right, keys)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    rest = skew_join(left.where(~is_hot), right.where(~is_hot), keys)
+    return rest.unionByName(_in_place(right.where(is_hot), left.where(is_hot), keys, "inner"))
+
+
+def _in_place(rows: DataFrame, partners: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Broadcast the partners if they are few, and else leave the join to adaptive execution."""
+    are_few = partners.count() <= MAX_HOT_PARTNERS
+    return rows.join(F.broadcast(partners) if are_few else partners, keys, how)

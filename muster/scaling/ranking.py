@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 # Sketches of input partitions are merged in this many tasks before the last merge.
 _MERGE_TASKS = 64
 
-# A frequent-items sketch that tracks k values is off by at most 3.5 / k of all rows. This many
-# tracked values per value that can be reported keeps the error under a ninth of the threshold.
-_TRACKED_PER_REPORTED = 32
+# A frequent-items sketch that tracks k values is off by at most this share of all rows, over k.
+_SKETCH_ERROR = 3.5
 
 
 def top_per_group(
@@ -25,13 +24,16 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
+def frequent_values(
+    rows: DataFrame, value: Column, min_share: float, max_error: float
+) -> DataFrame:
     """Estimate which values hold at least ``min_share`` of the rows, as ``(value, n)``.
 
-    Makes one pass and shuffles only sketches of fixed size, however many values there are.
+    Makes one pass and shuffles only sketches of fixed size, however many values there are. Each
+    ``n`` is off by at most ``max_error`` times the number of rows.
     """
     most = math.ceil(1 / min_share)
-    tracked = F.lit(most * _TRACKED_PER_REPORTED)
+    tracked = F.lit(math.ceil(_SKETCH_ERROR / max_error))
     summary = [
         F.call_function("approx_top_k_accumulate", "value", tracked).alias("sketch"),
         F.count("*").alias("n_rows"),

@@ -1,18 +1,21 @@
-"""A folder of tables exported from the management database."""
+"""The tables exported from the management database."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.sources.schemas import SCHEMAS, declared_schema, require_schema
+from muster.sources.schemas import SCHEMAS, conformed
 from muster.storage.files import SharedPath
 from muster.storage.tables import StoredTable
 
+CATALOG_PREFIX = "catalog:"
+
 
 class Export:
-    """The source tables under one folder, as attributes.
+    """The source tables of one export, as attributes.
 
-    A table is either plain Parquet at ``<folder>/<name>.parquet`` (a file or a folder), or a
-    stored table at ``<folder>/<name>`` as the database extract and the load audit write it. On
-    first use it is checked against its declared schema, so a job fails before it does any work.
+    ``location`` is a folder or ``catalog:<database>``. In a folder, a table is either plain
+    Parquet at ``<name>.parquet`` (a file or a folder), or a stored table at ``<name>`` as the
+    database extract and the load audit write it. On first use a table is checked against its
+    declared schema, so a job fails before it does any work.
     """
 
     app_assets: DataFrame
@@ -28,9 +31,9 @@ class Export:
     update_catalog: DataFrame
     update_status: DataFrame
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.location = str(location).rstrip("/")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -39,6 +42,10 @@ class Export:
         setattr(self, name, table)
         return table
 
+    def load(self, *names: str) -> dict[str, DataFrame]:
+        """Open and check several tables at once, as a job should before its first write."""
+        return {name: getattr(self, name) for name in names}
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a plain Parquet table as a stream that also picks up files added to it later."""
         reader = self.spark.readStream.schema(getattr(self, name).schema)
@@ -46,19 +53,16 @@ class Export:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream rejects the path of a single file, but accepts a pattern that matches it.
         suffix = "{parquet}" if self._plain_path(name).is_file() else "parquet"
-        return reader.parquet(f"{self.folder}/{name}.{suffix}")
+        return reader.parquet(f"{self.location}/{name}.{suffix}")
 
     def _plain_path(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder}/{name}.parquet")
+        return SharedPath(self.spark, f"{self.location}/{name}.parquet")
 
     def _read(self, name: str) -> DataFrame:
-        plain, stored = self._plain_path(name), StoredTable(self.spark, f"{self.folder}/{name}")
-        paths = [str(plain)] if plain.exists() else stored.folders()
-        if not paths:
-            raise FileNotFoundError(f"{self.folder} holds no table {name}")
-        rows, declared = self.spark.read.parquet(*paths), declared_schema(name)
-        if rows.schema == declared:
-            return rows
-        # Widening in the reader, rather than by casts, keeps filters pushed down to the files.
-        require_schema(name, rows.schema, declared)
-        return self.spark.read.schema(declared).parquet(*paths)
+        if self.location.startswith(CATALOG_PREFIX):
+            rows = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
+        elif (plain := self._plain_path(name)).exists():
+            rows = self.spark.read.parquet(str(plain))
+        else:
+            rows = StoredTable(self.spark, f"{self.location}/{name}").read()
+        return conformed(rows, name)

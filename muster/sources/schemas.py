@@ -6,6 +6,7 @@ struct means that the view has no row for it.
 
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 SCHEMAS = {
@@ -110,7 +111,7 @@ SCHEMAS = {
     """,
 }
 
-# Stored types that can be read as a declared type without loss. Instants read as UTC.
+# Other types that can stand for a declared type. Instants become times of the session's zone.
 _READABLE_AS = {
     "int": {"tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
@@ -127,11 +128,18 @@ def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
-def require_schema(table: str, found: StructType, declared: StructType) -> None:
-    """Raise unless ``found`` can be read as ``declared``. Extra columns and order do not matter."""
-    faults = list(_faults(table, found, declared))
+def conformed(rows: DataFrame, table: str) -> DataFrame:
+    """The rows under the table's declared schema, or an error that names every mismatch.
+
+    Extra columns and the order of columns do not matter.
+    """
+    declared = declared_schema(table)
+    if rows.schema == declared:
+        return rows
+    faults = list(_faults(table, rows.schema, declared))
     if faults:
         raise SchemaMismatchError("; ".join(faults))
+    return rows.to(declared)
 
 
 def _faults(path: str, found: DataType | None, declared: DataType) -> Iterator[str]:

@@ -1,9 +1,9 @@
 """Output tables on plain files whose every change appears whole or not at all.
 
 Overwriting a folder in place leaves readers with half a table when a job stops. Here each write
-goes to a new folder under ``data/``, and only then is a small file added to ``versions/`` that
-lists the folders which now make up the table. Nothing is ever overwritten or deleted, so a job
-may read the table that it is replacing.
+goes to a new folder under ``data/``, and only then is an entry added to ``versions/`` that lists
+the folders which now make up the table. Nothing is ever overwritten or deleted, so a job may read
+the table that it is replacing.
 """
 
 import hashlib
@@ -44,24 +44,34 @@ class Version:
 
 
 class StoredTable:
-    """A versioned table that is replaced whole or appended to."""
-
-    file_format = "parquet"
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    """A versioned table that is replaced whole, or appended to by one writer."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ) -> None:
         self.spark = spark
         self.path = SharedPath(spark, path)
+        self.partition_by = partition_by
+        self.file_format = file_format
+        self._number = 0
 
     def current(self) -> Version:
         """The latest published version."""
-        number = (self.path / "versions").count("[0-9]" * _VERSION_DIGITS)
+        number = self._number or (self.path / "versions").count("[0-9]" * _VERSION_DIGITS)
+        while self._version_folder(number + 1).exists():
+            number += 1
+        self._number = number
         if not number:
             return Version()
         return Version(**json.loads((self._version_folder(number) / _VERSION_FILE).read_text()))
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self.current().number > 0
+        return self._version_folder(1).exists()
 
     def folders(self) -> list[str]:
         """Where the current rows lie, for readers other than Spark."""
@@ -82,24 +92,18 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, creating the table if it is absent, and return them read back."""
-        folder = self._write(rows)
-        return self._load(self._publish(rows.schema, lambda _: [folder]))
-
-    def has_step(self, step: int) -> bool:
-        """Whether a numbered step, such as a micro-batch, is already in the table."""
-        return step <= self.current().last_step
+        written = self._write(rows)
+        return self._load(self._publish(rows.schema, lambda _: written))
 
     def append(self, rows: DataFrame, step: int) -> None:
         """Add the rows of a numbered step. Repeating a step, as a restart may, does nothing."""
-        if self.has_step(step):
-            return
-        folder = self._write(rows)
-        version = self._publish(rows.schema, lambda folders: [*folders, folder], step)
-        self._compact(version, generation=0)
+        if step > self.current().last_step:
+            written = self._write(rows)
+            self._compact(self._publish(rows.schema, lambda folders: folders + written, step))
 
     def draft(self) -> "StoredTable":
         """A side table in which this one's content can be put together out of readers' sight."""
-        return StoredTable(self.spark, f"{self.path}/draft")
+        return StoredTable(self.spark, f"{self.path}/draft", self.partition_by, self.file_format)
 
     def publish_draft(self) -> DataFrame:
         """Make the draft's rows those of this table, without copying them, and return them."""
@@ -107,16 +111,15 @@ class StoredTable:
         folders = [f"draft/{folder}" for folder in draft.folders]
         return self._load(self._publish(StructType.fromJson(draft.schema), lambda _: folders))
 
-    def _compact(self, version: Version, generation: int) -> None:
-        peers = [name for name in version.folders[1:] if name.startswith(f"data/{generation}-")]
-        if len(peers) < MERGE_FAN_IN:
-            return
-        merged = self._write(self._merge(self._load(version, peers)), generation=generation + 1)
-        version = self._publish(
-            StructType.fromJson(version.schema),
-            lambda folders: [name for name in folders if name not in peers] + [merged],
-        )
-        self._compact(version, generation + 1)
+    def _compact(self, version: Version, generation: int = 0) -> None:
+        peers = [name for name in version.folders[1:] if f"/write={generation}-" in name]
+        if len(peers) >= MERGE_FAN_IN:
+            merged = self._write(self._merge(self._load(version, peers)), generation + 1)
+            version = self._publish(
+                StructType.fromJson(version.schema),
+                lambda folders: [name for name in folders if name not in peers] + merged,
+            )
+            self._compact(version, generation + 1)
 
     def _merge(self, increments: DataFrame) -> DataFrame:
         return increments
@@ -124,7 +127,7 @@ class StoredTable:
     def _published(self) -> Version:
         version = self.current()
         if not version.number:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
+            raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
     def _version_folder(self, number: int) -> SharedPath:
@@ -136,12 +139,14 @@ class StoredTable:
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self.file_format, schema).select(*schema.names)
+        reader = self.spark.read.option("basePath", paths[0].rpartition("/write=")[0])
+        return reader.load(paths, self.file_format, schema).select(*schema.names)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), generation: int = 0) -> str:
-        folder = f"data/{generation}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).save(f"{self.path}/{folder}", self.file_format)
-        return folder
+    def _write(self, rows: DataFrame, generation: int = 0) -> list[str]:
+        """Write the rows where no reader looks yet, and return the folders to publish."""
+        folder = f"data/write={generation}-{uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).save(f"{self.path}/{folder}", self.file_format)
+        return [folder] if (self.path / folder).count("[!_.]*") else []
 
     def _publish(
         self, schema: StructType, edit: Callable[[list[str]], list[str]], step: int = -1
@@ -158,38 +163,44 @@ class StoredTable:
 
 
 class LabelledTable(StoredTable):
-    """A table partitioned by its ``label`` column, in which labels are replaced one by one."""
+    """A table partitioned by its ``label`` column, in which labels are replaced one by one.
+
+    A partition is named by the label's digest. That makes a safe name of any label, and keeps the
+    null label apart from the empty one, which Spark would put into the same folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, ["label_digest"])
 
     def read(self, labels: Iterable[str | None] | None = None) -> DataFrame:
         """The current rows of all labels, or of the given ones without opening the others."""
-        version = self._published()
         if labels is None:
-            return self._load(version)
-        wanted = self._partitions(labels)
+            return super().read()
+        version, wanted = self._published(), self._partitions(labels)
         return self._load(version, [name for name in version.folders if name.endswith(wanted)])
 
-    def replace(self, rows: DataFrame, labels: Iterable[str | None] | None = None) -> DataFrame:
-        """Replace the rows of ``labels`` in one step and return the whole table read back.
+    def replace_labels(self, rows: DataFrame, labels: Iterable[str | None]) -> DataFrame:
+        """Replace the rows of the labels in one step and return the whole table read back.
 
         A label without new rows is cleared, and the files of other labels are left alone.
-        Without ``labels`` the whole table is replaced.
         """
-        # A digest makes a safe folder name of any label, and keeps null apart from empty text.
-        digest = F.coalesce(F.sha2("label", 256), F.lit("none"))
-        folder = self._write(rows.withColumn("label_digest", digest), ["label_digest"])
-        written = [f"{folder}/{name}" for name in (self.path / folder).names("label_digest=*")]
-        if labels is None:
-            version = self._publish(rows.schema, lambda _: written)
-        else:
-            replaced = self._partitions(labels)
-            if not all(name.endswith(replaced) for name in written):
-                raise ValueError("the rows carry a label that is not being replaced")
-            version = self._publish(
-                rows.schema,
-                lambda folders: [name for name in folders if not name.endswith(replaced)] + written,
-            )
+        written, replaced = self._write(rows), self._partitions(labels)
+        if not all(name.endswith(replaced) for name in written):
+            raise ValueError("the rows carry a label that is not being replaced")
+        version = self._publish(
+            rows.schema,
+            lambda folders: [name for name in folders if not name.endswith(replaced)] + written,
+        )
         return self._load(version)
 
+    def _write(self, rows: DataFrame, generation: int = 0) -> list[str]:
+        digest = F.coalesce(F.sha2("label", 256), F.lit("none"))
+        return [
+            f"{folder}/{partition}"
+            for folder in super()._write(rows.withColumn("label_digest", digest), generation)
+            for partition in (self.path / folder).names("label_digest=*")
+        ]
+
     @staticmethod
     def _partitions(labels: Iterable[str | None]) -> tuple[str, ...]:
         digests = (
@@ -199,18 +210,6 @@ class LabelledTable(StoredTable):
         return tuple(f"/label_digest={digest}" for digest in digests)
 
 
-class LineTable(StoredTable):
-    """Text files that hold a ``line`` column, with a subfolder per value of any other column."""
-
-    file_format = "text"
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace all lines and return them read back."""
-        folder = self._write(rows, [name for name in rows.columns if name != "line"])
-        has_lines = (self.path / folder).count("[!_.]*") > 0
-        return self._load(self._publish(rows.schema, lambda _: [folder] if has_lines else []))
-
-
 class KeyedTable(StoredTable):
     """A table in which one writer replaces the rows of single keys, at the cost of those rows.
 
@@ -225,12 +224,11 @@ class KeyedTable(StoredTable):
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or ``only`` those that match a frame of some or all key columns."""
         version = self._published()
-        rows = self._load(version)
-        increments = self._load(version, version.folders[1:])
+        rows, increments = self._load(version), self._load(version, version.folders[1:])
         if only is not None:
             rows, increments = matching(rows, only), matching(increments, only)
         live = self._without_superseded(rows, increments).where(~F.col("_is_marker"))
-        return live.select(*StructType.fromJson(version.schema).names).drop("_step", "_is_marker")
+        return live.drop("_step", "_is_marker")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and return them read back; ``replace(read())`` compacts the table."""
@@ -253,7 +251,7 @@ class KeyedTable(StoredTable):
         return (
             rows.join(broadcast_if_small(newest), self.keys, "left")
             .where(F.col("_newest").isNull() | (F.col("_step") == F.col("_newest")))
-            .drop("_newest")
+            .select(*rows.columns)
         )
 
     @staticmethod

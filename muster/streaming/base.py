@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from muster.storage.scratch import staged
 from muster.storage.tables import StoredTable, no_rows
@@ -11,14 +11,6 @@ from muster.storage.tables import StoredTable, no_rows
 POLL_INTERVAL = "20 seconds"
 
 
-def stream_writer(rows: DataFrame, checkpoint: str, follow: bool) -> DataStreamWriter:
-    """A writer that polls for ever if ``follow``, and otherwise drains the source once."""
-    writer = rows.writeStream.option("checkpointLocation", checkpoint)
-    if follow:
-        return writer.trigger(processingTime=POLL_INTERVAL)
-    return writer.trigger(availableNow=True)
-
-
 class StreamJob(ABC):
     """A stream whose tables and checkpoint lie in one folder, from which it resumes.
 
@@ -45,9 +37,16 @@ class StreamJob(ABC):
         return self.result.read()
 
     def start(self, source: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Start the stream in the background."""
-        writer = stream_writer(self.transform(source), f"{self.folder}/checkpoint", follow)
-        return writer.outputMode("update").foreachBatch(self._process).start()
+        """Start the stream, to poll for ever if ``follow`` and else to drain the source once."""
+        trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
+        return (
+            self.transform(source)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(self._process)
+            .start()
+        )
 
     def run(self, source: DataFrame, follow: bool = False) -> DataFrame:
         """Run the stream until it ends and return the result, even if no row ever came."""

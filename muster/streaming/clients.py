@@ -10,7 +10,8 @@ from muster.functions.times import moment
 from muster.operators import changes, metric_lines, presence
 from muster.scaling.joins import matching
 from muster.sources.export import Export
-from muster.storage.tables import KeyedTable, LineTable, StoredTable
+from muster.storage.lines import line_table
+from muster.storage.tables import KeyedTable, StoredTable
 from muster.streaming.base import StreamJob
 
 
@@ -36,7 +37,7 @@ class ClientMetricsStream(StreamJob):
         self.classes = classes
         self.clock = clock
         self.latest = KeyedTable(self.spark, f"{folder}/latest_changes", ["device_id"])
-        self.result = LineTable(self.spark, f"{folder}/lines")
+        self.result = line_table(self.spark, f"{folder}/lines")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return changes.latest_changes(changes.device_changes(source), ["device_id"])
@@ -49,11 +50,18 @@ class ClientMetricsStream(StreamJob):
         devices = changes.merge_devices(exported, self.latest.read()).persist()
         try:
             lines = metric_lines.device_lines(devices, export.memberships, self.classes, run_time)
-            content = metric_lines.content_lines(export.site_systems, export.downloads, run_time)
-            self.result.replace(lines.unionByName(content))
+            self.result.replace(lines.unionByName(self._content_lines(run_time)))
         finally:
             devices.unpersist()
 
+    def _content_lines(self, run_time: datetime) -> DataFrame:
+        """The lines that depend on the day but not on the feed, computed once for each day."""
+        table = StoredTable(self.spark, f"{self.folder}/content_lines/{run_time.date()}")
+        if table.exists():
+            return table.read()
+        site_systems, downloads = self.export.site_systems, self.export.downloads
+        return table.replace(metric_lines.content_lines(site_systems, downloads, run_time))
+
 
 class UptimeStream(StreamJob):
     """Keeps each device's time online. A batch redoes only the hours that it touches.

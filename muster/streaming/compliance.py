@@ -25,16 +25,15 @@ class ComplianceStream(StreamJob):
         self.export = export
         self.profiles = load_profiles(export.collections)
         self.baseline = Baseline(self.profiles, export.update_catalog, export.code_names)
-        self.open_states = KeyedTable(self.spark, f"{folder}/open_states", UPDATE_KEY)
+        self.reports = KeyedTable(self.spark, f"{folder}/open_reports", UPDATE_KEY)
         self.result = KeyedTable(self.spark, f"{folder}/snapshot", ["device_id"])
 
     def start(self, source: DataFrame, follow: bool = False) -> StreamingQuery:
         """Store the export's snapshot, unless an earlier run did, and start the stream."""
         if not self.result.exists():
             export = self.export
-            states = self.baseline.open_states(export.update_status).distinct()
-            states = self.open_states.replace(states)
-            self.result.replace(self._snapshot(export.memberships, export.devices, states))
+            reports = self.reports.replace(self.baseline.open_reports(export.update_status))
+            self.result.replace(self._snapshot(export.memberships, export.devices, reports))
         return super().start(source, follow)
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -42,19 +41,22 @@ class ComplianceStream(StreamJob):
         return changes.latest_changes(relevant, UPDATE_KEY)
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        states = self.baseline.open_states(batch.where(~F.col("is_deleted")))
-        self.open_states.upsert(states, step, cleared=batch)
+        still_open = self.baseline.open_reports(batch.where(~F.col("is_deleted")))
+        self.reports.upsert(still_open, step, cleared=batch)
         touched = batch.select("device_id")
         snapshot = self._snapshot(
             matching(self.export.memberships, touched),
             matching(self.export.devices, touched),
-            self.open_states.read(only=touched),
+            self.reports.read(only=touched),
         )
         self.result.upsert(snapshot, step)
 
-    def _snapshot(self, memberships: DataFrame, devices: DataFrame, states: DataFrame) -> DataFrame:
+    def _snapshot(
+        self, memberships: DataFrame, devices: DataFrame, reports: DataFrame
+    ) -> DataFrame:
         members = profile_members(self.profiles, memberships, devices)
-        return compliance.snapshot_rows(compliance.judge(members, states))
+        judged = compliance.judge(members, self.baseline.open_states(reports))
+        return compliance.snapshot_rows(judged)
 
 
 class FailureAlertStream(StreamJob):

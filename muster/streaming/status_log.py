@@ -8,9 +8,46 @@ from pyspark.sql import functions as F
 from muster.operators import status_log
 from muster.operators.status_log import BURST_KEY, COMPONENT_KEY, STORED
 from muster.scaling.joins import is_small, matching
-from muster.sources.schemas import declared_schema
-from muster.storage.tables import KeyedTable
-from muster.streaming.base import StreamJob, stream_writer
+from muster.storage.tables import KeyedTable, StoredTable
+from muster.streaming.base import StreamJob
+
+
+def _first_deliveries(messages: DataFrame, seen: StoredTable) -> DataFrame:
+    """One copy of each message whose ``record_id`` is not yet in the table.
+
+    Without a watermark, ``dropDuplicates`` on the stream would hold every id in state for ever and
+    send all copies of a message to one task. Here copies collapse before the shuffle, and as ids
+    grow with time, the lookup skips the table's older files.
+    """
+    if not seen.exists():
+        return messages.distinct()
+    ids = messages.select("record_id")
+    low, high = ids.agg(F.min("record_id"), F.max("record_id")).first()
+    candidates = seen.read().select("record_id").where(F.col("record_id").between(low, high))
+    fresh = messages.distinct().join(matching(candidates, ids), "record_id", "left_anti")
+    return fresh.select(*messages.columns)
+
+
+class LogIngestStream(StreamJob):
+    """Appends each message once: to ``messages``, by day, or if unusable to ``quarantine``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.result = self.messages = StoredTable(spark, f"{folder}/messages", ["log_date"])
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return status_log.with_outcome(source)
+
+    def apply(self, batch: DataFrame, step: int) -> None:
+        is_usable = F.col("outcome") == STORED
+        self.quarantine.append(_first_deliveries(batch.where(~is_usable), self.quarantine), step)
+        usable = _first_deliveries(batch.where(is_usable).drop("outcome"), self.messages)
+        self.messages.append(usable.withColumn("log_date", F.col("logged_at").cast("date")), step)
+
+    def read(self) -> DataFrame:
+        stored = self.messages.read().withColumn("outcome", F.lit(STORED))
+        return stored.unionByName(self.quarantine.read(), allowMissingColumns=True)
 
 
 class ComponentErrorStream(StreamJob):
@@ -54,65 +91,20 @@ class ErrorBurstStream(StreamJob):
         super().__init__(spark, folder)
         self.max_gap = max_gap
         self.min_messages = min_messages
+        self.counted = StoredTable(spark, f"{folder}/counted_records")
         self.result = KeyedTable(spark, f"{folder}/bursts", BURST_KEY)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return status_log.errors(source).dropDuplicates(["record_id"])
+        return status_log.errors(source).select("record_id", "logged_at", *BURST_KEY)
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        fragments = status_log.burst_fragments(batch, self.max_gap)
+        errors = _first_deliveries(batch, self.counted)
+        fragments = status_log.burst_fragments(errors, self.max_gap)
         if self.result.exists():
             fragments = self.result.read(only=batch.select(*BURST_KEY)).unionByName(fragments)
+        # The ids go last: were they stored first, a replay would take the batch for redeliveries.
         self.result.upsert(status_log.merge_bursts(fragments, self.max_gap), step)
+        self.counted.append(errors.select("record_id"), step)
 
     def read(self) -> DataFrame:
         return self.result.read().where(F.col("n_messages") >= self.min_messages)
-
-
-class LogIngest:
-    """Appends each message once, to a table partitioned by day or, if unusable, to a quarantine.
-
-    Both are plain Parquet file sinks, which record their own batches and so write exactly once.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-
-    def run(self, source: DataFrame, follow: bool = False) -> DataFrame:
-        """Run both streams until they end, or one of them fails, and return :meth:`read`."""
-        judged = status_log.with_outcome(source)
-        is_usable = F.col("outcome") == STORED
-        usable = judged.where(is_usable).withColumn("log_date", F.col("logged_at").cast("date"))
-        outputs = {
-            "messages": (usable.drop("outcome"), "log_date"),
-            "quarantine": (judged.where(~is_usable), "outcome"),
-        }
-        queries = []
-        try:
-            for name, (rows, partition) in outputs.items():
-                first_copies = rows.dropDuplicates(["record_id"])
-                writer = stream_writer(first_copies, f"{self.folder}/checkpoint/{name}", follow)
-                path = f"{self.folder}/{name}"
-                queries.append(writer.start(path, format="parquet", partitionBy=partition))
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
-        finally:
-            for query in queries:
-                query.stop()
-        return self.read()
-
-    def messages(self) -> DataFrame:
-        """The usable messages with their ``log_date``."""
-        schema = declared_schema("status_messages").add("log_date", "date")
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/messages")
-
-    def quarantine(self) -> DataFrame:
-        """The unusable messages with their ``outcome``."""
-        schema = declared_schema("status_messages").add("outcome", "string")
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/quarantine")
-
-    def read(self) -> DataFrame:
-        """Both outputs together."""
-        stored = self.messages().withColumn("outcome", F.lit(STORED))
-        return stored.unionByName(self.quarantine(), allowMissingColumns=True)

@@ -24,6 +24,8 @@ def test_a_point_counts_once_for_each_of_its_states(spark, make_export):
     assert_rows(content.distribution_totals(spark, source), [(1, 3, 1, 1, 2)])
     names = content.distribution_status(spark, source).select("dp_name").distinct()
     assert_rows(names, [("DP1",), (None,)])
+    failing = content.distribution_breakdown(spark, source, failing_only=True)
+    assert_rows(failing, [("In Progress", 1, 1, 0), ("Error", 2, 0, 3)])
 
 
 def test_volume_includes_both_midnights_and_truncates_after_summing(spark, make_export):

@@ -7,13 +7,13 @@ import pytest
 from muster.plans import metrics
 from muster.plans.compliance import compliance_snapshot_refresh
 from muster.plans.maintenance_sql import UPCOMING_WINDOWS_REFRESH
-from muster.storage.tables import LineTable, StoredTable
+from muster.storage.tables import StoredTable
 from tests.support.exports import ahead, members
 from tests.support.results import assert_matches_sql, assert_rows
 
 
 def lines_on_disk(spark, table):
-    (folder,) = LineTable(spark, str(table)).folders()
+    (folder,) = StoredTable(spark, str(table)).folders()
     files = Path(folder).rglob("part-*.txt")
     return sorted(line for file in files for line in file.read_text().splitlines())
 
@@ -47,7 +47,7 @@ def test_failed_query_publishes_nothing(spark, make_export, tmp_path):
 
     with pytest.raises(Exception, match="second.parquet"):
         metrics.client_metrics_poll(spark, source, output=str(tmp_path), run_time=ahead(minutes=1))
-    assert not LineTable(spark, f"{tmp_path}/lines/2024-01-30T12-31-00").exists()
+    assert not StoredTable(spark, f"{tmp_path}/lines/2024-01-30T12-31-00").exists()
 
 
 def test_update_poll_obeys_a_settings_file_and_a_stored_snapshot(spark, sample, tmp_path):

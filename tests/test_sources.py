@@ -5,12 +5,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import StructType
 
 from muster import Export
 from muster.plans.loading import source_load_audit
-from muster.sources.schemas import SchemaMismatchError, declared_schema, require_schema
+from muster.sources.schemas import SCHEMAS, SchemaMismatchError, conformed, declared_schema
 from muster.sources.settings import HEADER, read_settings, write_settings
+from tests.support.exports import frame
 from tests.support.results import assert_rows
 
 MEMBERSHIP = {
@@ -42,11 +42,9 @@ def test_all_mismatches_are_named(spark, tmp_path):
 
 
 def test_mismatch_inside_a_list_of_structs_is_found(spark):
-    found, declared = (
-        StructType.fromDDL(f"links array<struct<n: {kind}>>") for kind in ("bigint", "int")
-    )
-    with pytest.raises(SchemaMismatchError, match=r"users.links\[\].n is bigint, expected int"):
-        require_schema("users", found, declared)
+    users = frame(spark, SCHEMAS["directory_users"].replace("boolean", "int"), [])
+    with pytest.raises(SchemaMismatchError, match=r"device_links\[\].is_active is int"):
+        conformed(users, "directory_users")
 
 
 def test_missing_table_is_named(spark, tmp_path):

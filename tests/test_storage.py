@@ -60,20 +60,20 @@ def test_null_empty_and_awkward_labels_stay_apart(spark, rows, tmp_path):
     table = LabelledTable(spark, str(tmp_path))
     table.replace(rows(*((label, 1) for label in labels)))
 
-    stored = table.replace(rows(("", 2)), labels=["", "a"])
+    stored = table.replace_labels(rows(("", 2)), labels=["", "a"])
     assert_rows(stored, [(None, 1), ("", 2), ("A", 1), ("a/b=%41", 1), ("x" * 500, 1)])
 
 
 def test_rows_of_another_label_are_refused(spark, rows, tmp_path):
     table = LabelledTable(spark, str(tmp_path))
     with pytest.raises(ValueError, match="label"):
-        table.replace(rows(("b", 1)), labels=["a"])
+        table.replace_labels(rows(("b", 1)), labels=["a"])
     assert not table.exists()
 
 
 def test_concurrent_runs_keep_each_others_labels(spark, rows, tmp_path):
     def refresh(label):
-        LabelledTable(spark, str(tmp_path)).replace(rows((label, 1)), [label])
+        LabelledTable(spark, str(tmp_path)).replace_labels(rows((label, 1)), [label])
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(refresh, "abcdef"))
@@ -93,7 +93,7 @@ def test_upserts_replace_and_clear_whole_keys(spark, rows, tmp_path, monkeypatch
     assert_rows(table.read(), expected)
     assert_rows(table.read(only=rows(("a", 0), ("b", 0)).select("label")), [("a", 3)])
     assert_rows(table.replace(table.read()), expected)
-    assert table.has_step(2) and len(table.folders()) == 1
+    assert (table.current().last_step, len(table.folders())) == (2, 1)
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):

@@ -12,7 +12,7 @@ from muster.plans.registry import PLANS
 from muster.sources.schemas import declared_schema
 from muster.storage import tables
 from muster.streaming.downloads import DownloadVolumeStream
-from muster.streaming.status_log import LogIngest
+from muster.streaming.status_log import LogIngestStream
 from tests.support.exports import ago, ahead, write_rows
 from tests.support.messy import messy_tables
 from tests.support.results import STATEMENTS, assert_matches_sql, assert_rows
@@ -46,10 +46,9 @@ def test_shuffled_deliveries_and_a_stop(spark, make_export, tmp_path, monkeypatc
     run()
     deliver(source, table, rows[table][1::3])
     deliver(source, table, rows[table][2::3])
-    if name != "stream_status_log_ingest":
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
-            patch.setattr(tables.StoredTable, "append", stopping_after(tables.StoredTable.append))
-            run()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(tables.StoredTable, "append", stopping_after(tables.StoredTable.append))
+        run()
     assert assert_matches_sql(run(), source, STATEMENTS[name]) > 0
 
 
@@ -94,13 +93,14 @@ def test_late_message_joins_two_small_bursts(spark, make_export, tmp_path):
 def test_ingested_log_is_partitioned_by_day_with_all_columns(spark, make_export, tmp_path):
     message = dict(record_id=1, logged_at=ago(), machine="PC", message_code=1, detail="d")
     source = make_export(status_messages=[message, {**message, "record_id": 2, "machine": " "}])
-    job = LogIngest(spark, str(tmp_path))
+    job = LogIngestStream(spark, str(tmp_path))
     job.run(Export(spark, source).stream("status_messages"))
 
-    assert (tmp_path / "messages" / "log_date=2024-01-30").is_dir()
-    assert job.messages().columns == [*declared_schema("status_messages").names, "log_date"]
-    assert_rows(job.messages(), [(1, "d")], "record_id detail")
-    assert_rows(job.quarantine(), [(2, "no_machine")], "record_id outcome")
+    (file,) = job.messages.read().inputFiles()
+    assert "/log_date=2024-01-30/" in file
+    assert job.messages.read().columns == [*declared_schema("status_messages").names, "log_date"]
+    assert_rows(job.messages.read(), [(1, "d")], "record_id detail")
+    assert_rows(job.quarantine.read(), [(2, "no_machine")], "record_id outcome")
 
 
 def test_following_stream_stays_up_after_its_first_batch(spark, messy, tmp_path):
