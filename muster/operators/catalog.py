@@ -81,11 +81,15 @@ def related_updates(items: DataFrame, catalog: DataFrame, relation_type: int) ->
         .where(F.col("relation.relation_type") == relation_type)
         .withColumn("to_uid", F.col("relation.to_uid"))
     )
-    # Uids are unique; grouping shows that to the optimizer, which can then size the join.
+    # With one row per uid, the optimizer can tell that the join stays as small as the catalog.
     ids = catalog.groupBy(F.col("item_uid").alias("to_uid")).agg(
-        F.min("item_id").alias("update_id")
+        F.collect_list("item_id").alias("update_id")
+    )
+    return (
+        targets.join(broadcast_if_small(ids), "to_uid")
+        .withColumn("update_id", F.explode("update_id"))
+        .drop("relations", "relation", "to_uid")
     )
-    return targets.join(broadcast_if_small(ids), "to_uid").drop("relations", "relation", "to_uid")
 
 
 def of_severity(reports: DataFrame, catalog: DataFrame, *severities: int) -> DataFrame:

@@ -20,11 +20,21 @@ from muster.sources.settings import exported_settings
 from muster.storage.scratch import materialize, scratch_folder
 from muster.storage.tables import LabelledTable
 
+COMPLIANCE_TABLES = (
+    "collections",
+    "memberships",
+    "devices",
+    "update_catalog",
+    "update_status",
+    "code_names",
+)
+
 
 class _Assessment:
     """The members of some profiles, judged on the tables of an export."""
 
     def __init__(self, export: Export, profiles: Sequence[Profile] | None = None) -> None:
+        export.load(*COMPLIANCE_TABLES)
         profiles = load_profiles(export.collections) if profiles is None else profiles
         self.members = profile_members(profiles, export.memberships, export.devices)
         self.baseline = Baseline(profiles, export.update_catalog, export.code_names)

@@ -9,6 +9,7 @@ from muster.operators import clients, distribution, health, patching, status_log
 from muster.operators.dashboard import dashboard_figures
 from muster.operators.scoping import in_collections, visible_to
 from muster.plans import site
+from muster.plans.compliance import COMPLIANCE_TABLES
 from muster.scaling.concurrency import for_each
 from muster.sources.export import Export
 from muster.storage.scratch import scratch_folder
@@ -34,7 +35,7 @@ def operations_dashboard(
         locale: The language in which to name the health checks.
     """
     export = Export(spark, source)
-    export.load("status_messages", "site_systems", "update_status", "update_catalog", "code_names")
+    export.load("status_messages", "site_systems", *COMPLIANCE_TABLES)
     output = output or scratch_folder(spark, "dashboard")
     classes = site.device_classes(servers, workstations)
     devices = visible_to(export.devices, export.collections, export.memberships, principals)

@@ -52,6 +52,7 @@ def deployment_report(
         principals: Report only on the devices that one of these may see.
     """
     export = Export(spark, source)
+    export.load("app_assets", "collections", "devices", "memberships")
     output = output or scratch_folder(spark, "deployment-report")
     catalog = deployments.deployment_catalog(export.collections, application, collection)
     reports = deployments.current_reports(export.app_assets, catalog)

@@ -62,6 +62,7 @@ def client_metrics_poll(
         output: Receives the text files in ``lines/<run time>``; a rerun replaces them.
     """
     export = Export(spark, source)
+    export.load("devices", "memberships", "site_systems", "downloads")
     classes = site.device_classes(servers, workstations)
     lines = metric_lines.device_lines(export.devices, export.memberships, classes, run_time)
     content = metric_lines.content_lines(export.site_systems, export.downloads, run_time)

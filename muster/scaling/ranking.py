@@ -34,21 +34,17 @@ def frequent_values(
     """
     most = math.ceil(1 / min_share)
     tracked = F.lit(math.ceil(_SKETCH_ERROR / max_error))
-    summary = [
-        F.call_function("approx_top_k_accumulate", "value", tracked).alias("sketch"),
-        F.count("*").alias("n_rows"),
-    ]
     task = F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS))
-    values = rows.select(value.alias("value"), task.alias("task"))
-    # Combining fails on no input at all, so it always gets one empty sketch.
-    sketches = values.groupBy("task").agg(*summary).drop("task")
-    sketches = sketches.unionByName(values.limit(0).agg(*summary))
+    sketch = F.call_function("approx_top_k_accumulate", "value", tracked)
     combined = F.call_function("approx_top_k_combine", "sketch", tracked)
+    top = F.call_function("approx_top_k_estimate", combined, F.lit(most))
     return (
-        sketches.agg(
-            F.call_function("approx_top_k_estimate", combined, F.lit(most)).alias("top"),
-            F.sum("n_rows").alias("n_rows"),
-        )
+        rows.select(value.alias("value"), task.alias("task"))
+        .groupBy("task")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # An ungrouped aggregate would also run on empty partitions, where combining fails.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n_rows").alias("n_rows"))
         .select(F.inline("top").alias("value", "n"), "n_rows")
         .where(F.col("n") >= F.col("n_rows") * min_share)
         .drop("n_rows")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from muster.scaling.concurrency import for_each
 from muster.sources.schemas import SCHEMAS, conformed
 from muster.storage.files import SharedPath
 from muster.storage.tables import StoredTable
@@ -43,8 +44,8 @@ class Export:
         return table
 
     def load(self, *names: str) -> dict[str, DataFrame]:
-        """Open and check several tables at once, as a job should before its first write."""
-        return {name: getattr(self, name) for name in names}
+        """List and check several tables side by side, as a job should before its first write."""
+        return for_each(self.spark, names, lambda name: getattr(self, name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a plain Parquet table as a stream that also picks up files added to it later."""

@@ -54,7 +54,7 @@ SCHEMAS = {
         granted_to array<string>,
         deployments array<struct<assignment_id: string, application: string, policy_id: string>>
     """,
-    # One row per update or update group; item_id and item_uid are unique.
+    # One row per update or update group; item_id is unique.
     "update_catalog": """
         item_id bigint, item_uid string, item_kind string, title string, created_at timestamp_ntz,
         bulletin_id string, article_id string, description string, revised_at timestamp_ntz,

@@ -97,7 +97,7 @@ _VALUES = {
         "Servers Required Monthly Critical C:\\x",
         "Pilot Baseline",
     ],
-    "to_uid": [f"uid{n}" for n in range(N_ITEMS + 2)],
+    "to_uid": [f"uid{n}" for n in range(N_ITEMS - 4)],
     "relation_type": [1, 1, 1, 1, 6, 2],
     "status": [0, 1, 2, 2, 2, 3, 3],
     "topic": [402, 500],
@@ -229,7 +229,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             N_ITEMS,
             "item_kind",
             item_id=range(N_ITEMS),
-            item_uid=[f"uid{n}" for n in range(N_ITEMS)],
+            item_uid=[f"uid{n % (N_ITEMS - 6)}" for n in range(N_ITEMS)],
         ),
         "update_status": make.with_copies(make.rows("update_status", 1200, "device_id update_id")),
         "change_feed": make.with_copies(make.rows("change_feed", 900, feed_keys, seq=range(900))),

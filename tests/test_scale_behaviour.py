@@ -22,12 +22,9 @@ SKEWED_KEYS = {"collection_id", "update_id", "assignment_id", "boundary_group",
 
 
 @pytest.fixture
-def no_automatic_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+def no_automatic_broadcast(configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.maxMetadataStringLength", "1000")
 
 
 def physical_plan(rows):

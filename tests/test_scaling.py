@@ -117,7 +117,10 @@ def skewed(spark):
     return spark.range(18_000).select(key.alias("key"), "id")
 
 
-def test_common_and_null_keys_are_hot(skewed):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_common_and_null_keys_are_hot(skewed, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    configure("spark.sql.shuffle.partitions", "200")
     hashes = skewed.where("id in (0, 2)").select(F.xxhash64("key")).collect()
     assert sorted(joins.hot_keys(skewed, ["key"])) == sorted(row[0] for row in hashes)
 
