@@ -95,7 +95,8 @@ def related_updates(items: DataFrame, catalog: DataFrame, relation_type: int) ->
 def of_severity(reports: DataFrame, catalog: DataFrame, *severities: int) -> DataFrame:
     """Keep the rows whose ``update_id`` has one of the severities."""
     updates = catalog.where(F.col("severity").isin(*severities))
-    return matching(reports, updates.select(F.col("item_id").alias("update_id")))
+    update_ids = updates.select(F.col("item_id").alias("update_id"))
+    return matching(reports, broadcast_if_small(update_ids))
 
 
 def with_state_traits(reports: DataFrame, code_names: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def device_summaries(hourly: DataFrame) -> DataFrame:
 
 def uptime(summaries: DataFrame, end_time: datetime) -> DataFrame:
     """Whole seconds online per device, taking its last change to last until ``end_time``."""
-    tail = F.greatest(elapsed(F.col("last.changed_at"), moment(end_time)), F.lit(0))
+    tail = elapsed(F.col("last.changed_at"), moment(end_time))
 
     def seconds(micros: str, state: str) -> Column:
         in_state = F.col(micros) + F.when(F.col("last")[state], tail).otherwise(0)

@@ -26,7 +26,7 @@ def in_collections(rows: DataFrame, collection_ids: Iterable[str] | None) -> Dat
 
 def members_of(memberships: DataFrame, collections: DataFrame) -> DataFrame:
     """The memberships of the given collections."""
-    return matching(memberships, collections.select("collection_id"))
+    return matching(memberships, broadcast_if_small(collections.select("collection_id")))
 
 
 def with_device_class(rows: DataFrame, classes: Mapping[str, str]) -> DataFrame:
@@ -65,7 +65,7 @@ def visible_to(
         return rows
     is_viewer = F.col("principal").isin([name_key(F.lit(name)) for name in principals])
     visible = members_of(memberships, grants(collections).where(is_viewer))
-    return rows.join(visible.select("device_id"), "device_id", "left_semi").select(*rows.columns)
+    return matching(rows, visible.select("device_id"))
 
 
 def per_principal(rows: DataFrame, collections: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -131,5 +131,5 @@ def stream_presence_uptime(
         run_time: The time up to which to measure.
     """
     folder = output or scratch_folder(spark, "uptime")
-    job = UptimeStream(spark, folder, None if follow else run_time)
+    job = UptimeStream(spark, folder, clock=datetime.now if follow else lambda: run_time)
     return job.run(Export(spark, source).stream("change_feed", files_per_batch), follow)

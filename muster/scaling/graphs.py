@@ -35,6 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = links.select("node", F.col("node").alias("component")).limit(0)
     for leaders, hubs in reversed(passes):
+        if hubs:
+            # A join with hot keys reads its partners twice, which must not compound over passes.
+            labels = materialize(labels, "labels")
         followers = leaders.select(F.col("node").alias("follower"), F.col("leader").alias("node"))
         labels = skew_join(followers, labels, ["node"], "left", hot=hubs).select(
             F.col("follower").alias("node"), F.coalesce("component", "node").alias("component")

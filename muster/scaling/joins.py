@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from muster.scaling.ranking import frequent_values
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+MAX_BROADCAST_ROWS = 250_000
 
 # A key is hot if it alone would fill a shuffle partition, but that share of the rows is kept
 # within these bounds. It must also have enough rows to be worth a detour.
@@ -15,29 +16,35 @@ MIN_HOT_SHARE = 0.0002
 MAX_HOT_SHARE = 0.01
 MIN_HOT_ROWS = 2_000
 
-# The most rows that are broadcast as the partners of hot keys.
-MAX_HOT_PARTNERS = 50_000
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Broadcast a lookup drawn from the settings tables if their files are small; else shuffle it.
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are small enough to broadcast, judged by the size of the files behind them.
-
-    The optimizer's figure takes no credit for filters, and multiplies the sizes of joined inputs
-    unless it knows that one of them is unique on the key.
+    The check runs no job. The optimizer's figure takes no credit for filters, and multiplies the
+    sizes of joined inputs unless it knows that one of them is unique on the key.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= MAX_BROADCAST_BYTES
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if int(str(size)) <= MAX_BROADCAST_BYTES else lookup
+
+
+def are_few(rows: DataFrame) -> bool:
+    """Whether narrow rows whose number grows with the data can be broadcast, by counting them."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Broadcast the rows if they :func:`are_few`; else leave the join to adaptive execution."""
+    return F.broadcast(rows) if are_few(rows) else rows
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the rows for broadcast if :func:`is_small`; otherwise they join through a shuffle."""
-    return F.broadcast(rows) if is_small(rows) else rows
+
+def key_set(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct keys of the rows, ready for :func:`matching`."""
+    return broadcast_if_few(rows.select(*keys).distinct())
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with a row of ``keys`` in all its columns."""
-    wanted = broadcast_if_small(keys.distinct())
-    return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -75,7 +82,8 @@ def skew_join(
         return rows.join(partners, keys, how)
     is_hot = F.xxhash64(*keys).isin(hot)
     shuffled = rows.where(~is_hot).join(partners.where(~is_hot), keys, how)
-    return shuffled.unionByName(_in_place(rows.where(is_hot), partners.where(is_hot), keys, how))
+    in_place = rows.where(is_hot).join(broadcast_if_few(partners.where(is_hot)), keys, how)
+    return shuffled.unionByName(in_place)
 
 
 def two_way_skew_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,10 +93,4 @@ def two_way_skew_join(left: DataFrame, right: DataFrame, keys: list[str]) -> Dat
         return skew_join(left, right, keys)
     is_hot = F.xxhash64(*keys).isin(hot)
     rest = skew_join(left.where(~is_hot), right.where(~is_hot), keys)
-    return rest.unionByName(_in_place(right.where(is_hot), left.where(is_hot), keys, "inner"))
-
-
-def _in_place(rows: DataFrame, partners: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Broadcast the partners if they are few, and else leave the join to adaptive execution."""
-    are_few = partners.count() <= MAX_HOT_PARTNERS
-    return rows.join(F.broadcast(partners) if are_few else partners, keys, how)
+    return rest.unionByName(right.where(is_hot).join(broadcast_if_few(left.where(is_hot)), keys))

@@ -50,6 +50,8 @@ class Export:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a plain Parquet table as a stream that also picks up files added to it later."""
         reader = self.spark.readStream.schema(getattr(self, name).schema)
+        # By default Spark would skip a file that is a week older than the newest that it has seen.
+        reader = reader.option("maxFileAge", "3650d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream rejects the path of a single file, but accepts a pattern that matches it.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from muster.scaling.joins import broadcast_if_small, matching
+from muster.scaling.joins import broadcast_if_few, matching
 from muster.storage.files import SharedPath
 
 # This many appended folders are rewritten as one, then this many of those, and so on. Readers thus
@@ -222,13 +222,14 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that match a frame of some or all key columns."""
+        """The current rows, or ``only`` those that match a key set of some or all key columns."""
         version = self._published()
         rows, increments = self._load(version), self._load(version, version.folders[1:])
         if only is not None:
             rows, increments = matching(rows, only), matching(increments, only)
-        live = self._without_superseded(rows, increments).where(~F.col("_is_marker"))
-        return live.drop("_step", "_is_marker")
+        if len(version.folders) > 1:
+            rows = self._without_superseded(rows, increments)
+        return rows.where(~F.col("_is_marker")).drop("_step", "_is_marker")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and return them read back; ``replace(read())`` compacts the table."""
@@ -249,7 +250,7 @@ class KeyedTable(StoredTable):
     def _without_superseded(self, rows: DataFrame, increments: DataFrame) -> DataFrame:
         newest = increments.groupBy(*self.keys).agg(F.max("_step").alias("_newest"))
         return (
-            rows.join(broadcast_if_small(newest), self.keys, "left")
+            rows.join(broadcast_if_few(newest), self.keys, "left")
             .where(F.col("_newest").isNull() | (F.col("_step") == F.col("_newest")))
             .select(*rows.columns)
         )

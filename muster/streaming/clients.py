@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.times import moment
 from muster.operators import changes, metric_lines, presence
-from muster.scaling.joins import matching
+from muster.scaling.joins import key_set, matching
 from muster.sources.export import Export
 from muster.storage.lines import line_table
 from muster.storage.tables import KeyedTable, StoredTable
@@ -66,29 +66,36 @@ class ClientMetricsStream(StreamJob):
 class UptimeStream(StreamJob):
     """Keeps each device's time online. A batch redoes only the hours that it touches.
 
-    Changes after ``end_time`` are ignored. Without one, all count and times run up to each read.
+    ``clock`` gives the time up to which a read measures.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, end_time: datetime | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, clock: Callable[[], datetime] = datetime.now
+    ) -> None:
         super().__init__(spark, folder)
-        self.end_time = end_time
+        self.clock = clock
         self.history = StoredTable(spark, f"{folder}/history")
         self.hours = KeyedTable(spark, f"{folder}/hours", presence.SUMMARY_KEY)
         self.result = KeyedTable(spark, f"{folder}/totals", ["device_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        rows = presence.presence_changes(changes.device_changes(source))
-        return rows.where(F.col("changed_at") <= moment(self.end_time)) if self.end_time else rows
+        return presence.presence_changes(changes.device_changes(source))
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.history.append(batch, step)
         # The bound lets the scan skip the files of all hours before the batch's earliest.
         (first_hour,) = batch.agg(F.min("hour")).first()
         recent = self.history.read().where(F.col("hour") >= F.lit(first_hour))
-        touched_hours = matching(recent, batch.select(*presence.SUMMARY_KEY))
+        touched_hours = matching(recent, key_set(batch, *presence.SUMMARY_KEY))
         self.hours.upsert(presence.hourly_summaries(touched_hours), step)
-        touched_devices = self.hours.read(only=batch.select("device_id"))
+        touched_devices = self.hours.read(only=key_set(batch, "device_id"))
         self.result.upsert(presence.device_summaries(touched_devices), step)
 
     def read(self) -> DataFrame:
-        return presence.uptime(self.result.read(), self.end_time or datetime.now())
+        end_time, totals = self.clock(), self.result.read()
+        # The few devices with changes dated after the end are summed up again without those.
+        is_ahead = F.col("last.changed_at") > moment(end_time)
+        until_end = self.history.read().where(F.col("changed_at") <= moment(end_time))
+        cut_short = matching(until_end, key_set(totals.where(is_ahead), "device_id"))
+        redone = presence.device_summaries(presence.hourly_summaries(cut_short))
+        return presence.uptime(totals.where(~is_ahead).unionByName(redone), end_time)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from muster.operators import changes, compliance
 from muster.operators.changes import UPDATE_KEY
 from muster.operators.profiles import Baseline, load_profiles, profile_members
-from muster.scaling.joins import matching
+from muster.scaling.joins import key_set, matching
 from muster.sources.export import Export
 from muster.storage.tables import KeyedTable, StoredTable
 from muster.streaming.base import StreamJob
@@ -43,7 +43,7 @@ class ComplianceStream(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         still_open = self.baseline.open_reports(batch.where(~F.col("is_deleted")))
         self.reports.upsert(still_open, step, cleared=batch)
-        touched = batch.select("device_id")
+        touched = key_set(batch, "device_id")
         snapshot = self._snapshot(
             matching(self.export.memberships, touched),
             matching(self.export.devices, touched),
@@ -80,7 +80,7 @@ class FailureAlertStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.history.append(batch, step)
-        touched = batch.select(*UPDATE_KEY)
+        touched = key_set(batch, *UPDATE_KEY)
         alerts = changes.failure_streaks(matching(self.history.read(), touched), self.min_failures)
         raised_before = self.result.read(only=touched) if self.result.exists() else None
         self.result.upsert(alerts, step, cleared=raised_before)

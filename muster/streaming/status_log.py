@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from muster.operators import status_log
 from muster.operators.status_log import BURST_KEY, COMPONENT_KEY, STORED
-from muster.scaling.joins import is_small, matching
+from muster.scaling.joins import are_few, key_set, matching
 from muster.storage.tables import KeyedTable, StoredTable
 from muster.streaming.base import StreamJob
 
@@ -21,11 +21,10 @@ def _first_deliveries(messages: DataFrame, seen: StoredTable) -> DataFrame:
     """
     if not seen.exists():
         return messages.distinct()
-    ids = messages.select("record_id")
-    low, high = ids.agg(F.min("record_id"), F.max("record_id")).first()
+    low, high = messages.agg(F.min("record_id"), F.max("record_id")).first()
     candidates = seen.read().select("record_id").where(F.col("record_id").between(low, high))
-    fresh = messages.distinct().join(matching(candidates, ids), "record_id", "left_anti")
-    return fresh.select(*messages.columns)
+    redelivered = matching(candidates, key_set(messages, "record_id"))
+    return messages.distinct().join(redelivered, "record_id", "left_anti").select(*messages.columns)
 
 
 class LogIngestStream(StreamJob):
@@ -63,8 +62,8 @@ class ComponentErrorStream(StreamJob):
         # Dropping unregistered components here keeps the state small. It is not worth a shuffle of
         # raw messages, in which one server would dominate; the join after counting drops them too.
         registered = self.registered.select(*COMPONENT_KEY)
-        if is_small(registered):
-            errors = matching(errors, registered)
+        if are_few(registered):
+            errors = matching(errors, F.broadcast(registered))
         return (
             errors.groupBy(F.window("logged_at", "24 hours", "6 hours"), *COMPONENT_KEY)
             .agg(F.count("*").alias("n"))
@@ -101,7 +100,7 @@ class ErrorBurstStream(StreamJob):
         errors = _first_deliveries(batch, self.counted)
         fragments = status_log.burst_fragments(errors, self.max_gap)
         if self.result.exists():
-            fragments = self.result.read(only=batch.select(*BURST_KEY)).unionByName(fragments)
+            fragments = self.result.read(only=key_set(batch, *BURST_KEY)).unionByName(fragments)
         # The ids go last: were they stored first, a replay would take the batch for redeliveries.
         self.result.upsert(status_log.merge_bursts(fragments, self.max_gap), step)
         self.counted.append(errors.select("record_id"), step)

@@ -106,6 +106,15 @@ def test_result_is_the_same_when_keys_count_as_hot(spark, messy, monkeypatch, na
     assert_matches_sql(PLANS[name](spark, messy), messy, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", ["stream_compliance", "stream_component_errors", "scoped_devices"])
+def test_result_is_the_same_when_nothing_fits_a_broadcast(
+    spark, messy, no_automatic_broadcast, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(PLANS[name](spark, messy), messy, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", PER_COLLECTION)
 def test_narrowing_to_collections_reaches_the_scan(spark, messy, no_automatic_broadcast, name):
     result = PLANS[name](spark, messy, collections=["FLT00001", "FLT00005"])

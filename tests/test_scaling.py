@@ -140,8 +140,8 @@ def test_too_many_partners_of_a_hot_key_are_not_broadcast(spark, skewed):
     def partners(n):
         return spark.range(n).select(F.lit(7).cast("long").alias("key"))
 
-    assert is_hinted(joins.skew_join(skewed, partners(joins.MAX_HOT_PARTNERS), ["key"]))
-    assert not is_hinted(joins.skew_join(skewed, partners(joins.MAX_HOT_PARTNERS + 1), ["key"]))
+    assert is_hinted(joins.skew_join(skewed, partners(joins.MAX_BROADCAST_ROWS), ["key"]))
+    assert not is_hinted(joins.skew_join(skewed, partners(joins.MAX_BROADCAST_ROWS + 1), ["key"]))
 
 
 def test_only_small_frames_are_broadcast(spark):

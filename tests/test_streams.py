@@ -1,5 +1,6 @@
 """Each stream ends with the batch result, whatever the order, batching, stops and replays."""
 
+import os
 import time
 from pathlib import Path
 
@@ -31,7 +32,9 @@ STREAMED_TABLES = {
 
 def deliver(source, table, rows):
     folder = Path(source) / f"{table}.parquet"
-    write_rows(folder / f"delivery-{len(list(folder.iterdir()))}.parquet", table, rows)
+    file = folder / f"delivery-{len(list(folder.iterdir()))}.parquet"
+    write_rows(file, table, rows)
+    return file
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -90,6 +93,30 @@ def test_late_message_joins_two_small_bursts(spark, make_export, tmp_path):
     assert_rows(bursts_after(16, 0), [(ago(minutes=32), ago(), 5)])
 
 
+def test_change_dated_after_the_end_counts_once_its_time_has_come(spark, make_export, tmp_path):
+    def presence(hour, is_online):
+        change = {"seq": hour, "entity": "device", "device_id": 1, "is_deleted": False}
+        return {**change, "changed_at": ahead(hours=hour), "device": {"is_online": is_online}}
+
+    source = make_export(change_feed=[presence(1, True), presence(3, False)])
+    for hour, expected in [(0, []), (2, [(1, 3600, 0, 0)]), (9, [(1, 7200, 0, 1)])]:
+        uptime = PLANS["stream_presence_uptime"](
+            spark, source, output=str(tmp_path), run_time=ahead(hours=hour)
+        )
+        assert_rows(uptime, expected)
+
+
+def test_file_that_was_written_weeks_before_its_delivery_is_read(spark, make_export, tmp_path):
+    download = {"download_id": 1, "download_type": 0, "boundary_group": "Lyon", "started_at": ago()}
+    source = make_export(downloads=[download])
+    PLANS["stream_download_volume"](spark, source, output=str(tmp_path))
+    month_ago = time.time() - 30 * 86_400
+    os.utime(deliver(source, "downloads", [download]), (month_ago, month_ago))
+
+    volume = PLANS["stream_download_volume"](spark, source, output=str(tmp_path))
+    assert_rows(volume, [(2,)], "n_rows")
+
+
 def test_ingested_log_is_partitioned_by_day_with_all_columns(spark, make_export, tmp_path):
     message = dict(record_id=1, logged_at=ago(), machine="PC", message_code=1, detail="d")
     source = make_export(status_messages=[message, {**message, "record_id": 2, "machine": " "}])
