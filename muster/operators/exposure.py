@@ -107,12 +107,17 @@ def user_group_exposure(
 
     # Each use yields a fact about the device name and one about the account. Both kinds are made
     # distinct in the same shuffle, whose key spreads even the largest group over all tasks.
-    facts = uses.selectExpr(
-        "user_group",
-        """stack(2, name, n_devices, n_exposed, null,
-                    null, null, null, if(n_exposed > 0, account_id, null))
-           as (name, n_devices, n_exposed, exposed_account)""",
-    ).distinct()
+    is_about_name = F.col("is_about_name")
+    exposed_account = F.when(~is_about_name & (F.col("n_exposed") > 0), F.col("account_id"))
+    facts = (
+        uses.withColumn("is_about_name", F.explode(F.lit([True, False])))
+        .select(
+            "user_group",
+            *(F.when(is_about_name, F.col(name)).alias(name) for name in per_name.columns),
+            exposed_account.alias("exposed_account"),
+        )
+        .distinct()
+    )
     accounts = users.select(F.explode(group_keys()).alias("user_group"), "account_id")
     return (
         facts.unionByName(accounts, allowMissingColumns=True)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from muster.operators.catalog import (
 )
 from muster.operators.scoping import in_collections
 from muster.scaling.joins import broadcast_if_small
+from muster.storage.scratch import materialize
 
 UP_TO_DATE = "Up To Date"
 
@@ -136,18 +136,14 @@ class Baseline:
         self, profiles: Sequence[Profile], catalog: DataFrame, code_names: DataFrame
     ) -> None:
         self.groups = picked_groups(profiles, catalog)
-        self._catalog = catalog
-        self._code_names = code_names
-
-    @cached_property
-    def _demands(self) -> DataFrame:
-        demands = related_updates(self.groups, self._catalog, CONTAINS)
-        return broadcast_if_small(demands.select("collection_id", "update_id").distinct())
-
-    @cached_property
-    def _states(self) -> DataFrame:
+        demands = related_updates(self.groups, catalog, CONTAINS)
+        self._demands = broadcast_if_small(demands.select("collection_id", "update_id").distinct())
         state_name = F.coalesce("state_name", F.lit(UP_TO_DATE)).alias("state_name")
-        return broadcast_if_small(self._code_names.select(*STATE_KEY, state_name, "flag"))
+        self._states = broadcast_if_small(code_names.select(*STATE_KEY, state_name, "flag"))
+
+    def precompute(self) -> None:
+        """Work out the demanded updates now, to spare each of many later uses from doing so."""
+        self._demands = broadcast_if_small(materialize(self._demands, "demanded-updates"))
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose ``update_id`` some profile demands."""

@@ -25,6 +25,7 @@ class ComplianceStream(StreamJob):
         self.export = export
         self.profiles = load_profiles(export.collections)
         self.baseline = Baseline(self.profiles, export.update_catalog, export.code_names)
+        self.baseline.precompute()
         self.reports = KeyedTable(self.spark, f"{folder}/open_reports", UPDATE_KEY)
         self.result = KeyedTable(self.spark, f"{folder}/snapshot", ["device_id"])
 
@@ -80,7 +81,9 @@ class FailureAlertStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.history.append(batch, step)
-        touched = key_set(batch, *UPDATE_KEY)
-        alerts = changes.failure_streaks(matching(self.history.read(), touched), self.min_failures)
-        raised_before = self.result.read(only=touched) if self.result.exists() else None
-        self.result.upsert(alerts, step, cleared=raised_before)
+        history = self.history.read()
+        # Most touched pairs have never failed, and so neither have an alert nor can get one.
+        failures = matching(history.where("is_failure"), key_set(batch, *UPDATE_KEY))
+        affected = key_set(failures, *UPDATE_KEY)
+        alerts = changes.failure_streaks(matching(history, affected), self.min_failures)
+        self.result.upsert(alerts, step, cleared=affected)
