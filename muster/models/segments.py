@@ -2,18 +2,23 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.update_codes import is_required
+from muster.scaling.concurrency import for_each
+from muster.storage.scratch import staged
 
 FEATURES = ["n_required", "n_results", "hardware_age", "scan_age"]
 
 # Ages are capped at this many days, which also stands for "never".
 MAX_AGE_DAYS = 365
 
+# A single start of k-means often spends a segment on a few outliers, so the best of several counts.
+N_STARTS = 6
+
 
 def health_features(devices: DataFrame, update_status: DataFrame, today: date) -> DataFrame:
     """Per client: its required updates, its check results, and the ages of its last scans."""
@@ -36,32 +41,45 @@ def health_features(devices: DataFrame, update_status: DataFrame, today: date) -
     return clients.join(backlog, "device_id", "left").select("device_id", *FEATURES).fillna(0)
 
 
-def assign_segments(features: DataFrame, n_segments: int = 6, seed: int = 1) -> DataFrame:
+def assign_segments(features: DataFrame, n_segments: int = 6, seed: int = 0) -> DataFrame:
     """Add each client's standardised ``point`` and its ``segment``.
 
     The features are read several times, so pass rows that are cheap to read. Clients with equal
     features are one weighted point in training, which keeps its iterations small.
     """
+    points = _with_point(features)
+    distinct_points = points.groupBy("point").agg(F.count("*").alias("weight"))
+    with staged(features.sparkSession, distinct_points, "points") as weighted:
+        k = min(n_segments, weighted.count())
+        if k < 2:
+            return points.withColumn("segment", F.lit(0))
+        model = _best_fit(_with_vector(weighted), k, seed)
+    return model.transform(_with_vector(points)).drop("features")
+
+
+def _with_point(features: DataFrame) -> DataFrame:
+    """The logarithms of the features, each scaled to mean 0 and variance 1, or 0 if constant."""
     logs = [F.log1p(name) for name in FEATURES]
     means, spreads = features.agg(
         F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    point = F.array(
-        *(
-            (log - mean) / spread if spread else F.lit(0.0)
-            for log, mean, spread in zip(logs, means, spreads)
-        )
+    axes = (
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, mean, spread in zip(logs, means, spreads)
     )
-    points = features.withColumn("point", point)
-    weighted = points.groupBy("point").agg(F.count("*").alias("weight"))
-    k = min(n_segments, weighted.count())
-    if k < 2:
-        return points.withColumn("segment", F.lit(0))
-
-    vector = array_to_vector(F.col("point"))
-    k_means = KMeans(k=k, seed=seed, weightCol="weight", predictionCol="segment")
-    model = k_means.fit(weighted.withColumn("features", vector))
-    return model.transform(points.withColumn("features", vector)).drop("features")
+    return features.withColumn("point", F.array(*axes))
+
+
+def _with_vector(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.col("point")))
+
+
+def _best_fit(weighted: DataFrame, k: int, first_seed: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, weightCol="weight", predictionCol="segment").fit(weighted)
+
+    models = for_each(weighted.sparkSession, range(first_seed, first_seed + N_STARTS), fit)
+    return min(models.values(), key=lambda model: model.summary.trainingCost)
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from muster.scaling.joins import broadcast_if_small, skew_join
 LATENCY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 # The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 
 def _labelled_updates(catalog: DataFrame, *columns: str) -> DataFrame:

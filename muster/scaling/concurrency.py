@@ -7,14 +7,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
 def for_each(
-    spark: SparkSession, names: Iterable[str], work: Callable[[str], Result]
-) -> dict[str, Result]:
-    """Call ``work`` for all names at once. If one call fails, raise after all have ended."""
-    names = list(names)
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), name) for name in names]
-        return {name: future.result() for name, future in zip(names, futures)}
+    spark: SparkSession, keys: Iterable[Key], work: Callable[[Key], Result]
+) -> dict[Key, Result]:
+    """Call ``work`` for a handful of keys at once. If a call fails, raise after all have ended."""
+    keys = list(keys)
+    with ThreadPoolExecutor(max_workers=len(keys)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), key) for key in keys]
+        return {key: future.result() for key, future in zip(keys, futures)}
