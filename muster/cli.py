@@ -56,6 +56,7 @@ def _add_plan_arguments(command: argparse.ArgumentParser, plan: Plan) -> None:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 help=texts[name],
+                required=name == "output",
                 default=datetime.now() if name == "run_time" else parameter.default,
                 **_parsing(parameter.annotation),
             )

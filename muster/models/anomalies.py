@@ -18,7 +18,7 @@ PRIOR_ERRORS = 0.5
 
 
 def hourly_errors(
-    status_messages: DataFrame, site_systems: DataFrame, run_time: datetime, days: int = 35
+    status_messages: DataFrame, site_systems: DataFrame, run_time: datetime, days: int
 ) -> DataFrame:
     """``n_errors``, redeliveries aside, per registered component and complete ``hour``."""
     end = full_hour(run_time)

@@ -20,14 +20,22 @@ def test_every_plan_has_help(capsys):
 
 
 def test_options_are_parsed_by_their_type():
-    parse = cli.build_parser().parse_args
-    refresh = parse(["compliance_snapshot_refresh", "in", "--labels", "a", "b"])
+    def parse(plan, *options):
+        return cli.build_parser().parse_args([plan, "in", "--output", "out", *options])
+
+    refresh = parse("compliance_snapshot_refresh", "--labels", "a", "b")
     assert refresh.labels == ["a", "b"]
     assert abs(refresh.run_time - datetime.now()) < timedelta(minutes=1)
-    assert parse(["metric_lines_export", "in", "--tags", "Host=a=b"]).tags == {"Host": "a=b"}
-    assert parse(["stream_compliance", "in", "--follow"]).follow
+    assert parse("metric_lines_export", "--tags", "Host=a=b").tags == {"Host": "a=b"}
+    assert parse("stream_compliance", "--follow").follow
+    with pytest.raises(SystemExit, match="2"):
+        parse("metric_lines_export", "--tags", "Host")
+
+
+def test_job_must_be_told_where_to_store_its_result(capsys):
     with pytest.raises(SystemExit, match="2"):
-        parse(["metric_lines_export", "in", "--tags", "Host"])
+        cli.build_parser().parse_args(["deployment_report", "in"])
+    assert "--output" in capsys.readouterr().err
 
 
 def test_result_is_saved_and_shown(spark, make_export, tmp_path, capsys, monkeypatch):
