@@ -48,22 +48,31 @@ class Export:
         return for_each(self.spark, names, lambda name: getattr(self, name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a plain Parquet table as a stream that also picks up files added to it later."""
-        reader = self.spark.readStream.schema(getattr(self, name).schema)
+        """Read a plain or catalog table as a stream that also picks up files added to it later."""
+        checked_schema = getattr(self, name).schema
         # By default Spark would skip a file that is a week older than the newest that it has seen.
-        reader = reader.option("maxFileAge", "3650d")
+        reader = self.spark.readStream.option("maxFileAge", "3650d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if catalog_table := self._catalog_table(name):
+            return conformed(reader.table(catalog_table), name)
+        plain = self._plain_path(name)
+        if not plain.exists():
+            raise ValueError(f"a stream cannot follow a stored table; deliver its files to {plain}")
         # A file stream rejects the path of a single file, but accepts a pattern that matches it.
-        suffix = "{parquet}" if self._plain_path(name).is_file() else "parquet"
-        return reader.parquet(f"{self.location}/{name}.{suffix}")
+        suffix = "{parquet}" if plain.is_file() else "parquet"
+        return reader.schema(checked_schema).parquet(f"{self.location}/{name}.{suffix}")
+
+    def _catalog_table(self, name: str) -> str | None:
+        database = self.location.removeprefix(CATALOG_PREFIX)
+        return None if database == self.location else f"{database}.{name}"
 
     def _plain_path(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}.parquet")
 
     def _read(self, name: str) -> DataFrame:
-        if self.location.startswith(CATALOG_PREFIX):
-            rows = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
+        if catalog_table := self._catalog_table(name):
+            rows = self.spark.table(catalog_table)
         elif (plain := self._plain_path(name)).exists():
             rows = self.spark.read.parquet(str(plain))
         else:

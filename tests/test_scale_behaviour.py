@@ -84,6 +84,11 @@ def test_bucketed_export_needs_no_shuffle_by_device(
     assert_matches_sql(result, messy, STATEMENTS[name])
 
 
+def test_stream_follows_a_catalog_table(spark, messy, bucketed):
+    snapshot = PLANS["stream_compliance"](spark, bucketed)
+    assert_matches_sql(snapshot, messy, STATEMENTS["stream_compliance"])
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -54,9 +54,11 @@ def test_missing_table_is_named(spark, tmp_path):
 
 def test_audit_leaves_an_export_with_all_rows(spark, messy, tmp_path):
     source_load_audit(spark, messy, output=str(tmp_path))
-    original, conformed = Export(spark, messy), Export(spark, str(tmp_path))
+    original, copy = Export(spark, messy), Export(spark, str(tmp_path))
     for table in ("memberships", "update_status", "downloads", "app_assets"):
-        assert_rows(getattr(conformed, table), getattr(original, table).collect())
+        assert_rows(getattr(copy, table), getattr(original, table).collect())
+    with pytest.raises(ValueError, match="stored table"):
+        copy.stream("downloads")
 
 
 def test_settings_survive_the_file_exactly(spark, make_export, tmp_path):
