@@ -19,8 +19,11 @@ from muster.scaling.joins import broadcast_if_small
 
 UNKNOWN = "Unknown"
 
-# A device class followed by this is the label that measures it on the latest required updates.
-LATEST_REQUIRED_SUFFIX = ".Patching.Required.Last"
+# For each switch of the settings, what follows the device class in the label that it asks for.
+LABEL_SUFFIXES = {
+    "updates_last": ".Patching.Required.Last",
+    "updates_overall": ".Patching.Required.Overall",
+}
 
 # The labels under which the old tables hold no device id for members that are up to date.
 LEGACY_ANONYMOUS_LABELS = ("Servers.Patching.Required.Overall",)
@@ -221,18 +224,16 @@ def compare_counts(legacy: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def count_by_collection(
-    snapshot: DataFrame, memberships: DataFrame, settings: DataFrame
+    snapshot: DataFrame, memberships: DataFrame, settings: DataFrame, switch: str = "updates_last"
 ) -> DataFrame:
-    """Count the verdicts on the latest required updates in each collection that asks for it."""
-    wanted = settings.where("updates_last").select(
-        "collection_id",
-        "metric_name",
-        F.lower(F.concat("device_class", F.lit(LATEST_REQUIRED_SUFFIX))).alias("label"),
-    )
+    """Count the verdicts under the switch's label in each collection that has the switch on."""
+    suffix = LABEL_SUFFIXES[switch]
+    label = F.lower(F.concat("device_class", F.lit(suffix))).alias("label")
+    wanted = settings.where(switch).select("collection_id", "metric_name", label)
     members = memberships.join(broadcast_if_small(wanted), "collection_id")
     rows = snapshot.select("device_id", F.lower("label").alias("label"), "full_name", "compliance")
     return (
-        rows.where(F.col("label").endswith(LATEST_REQUIRED_SUFFIX.lower()))
+        rows.where(F.col("label").endswith(suffix.lower()))
         .join(members, ["device_id", "label"])
         .groupBy("collection_id", "metric_name", "compliance")
         .agg(*_row_and_device_counts())

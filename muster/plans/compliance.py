@@ -82,12 +82,19 @@ def compliance_counts(spark: SparkSession, source: str) -> DataFrame:
     return compliance.count_by_label(_Assessment(Export(spark, source)).snapshot())
 
 
+def _by_collection(export: Export, switch: str) -> DataFrame:
+    snapshot, settings = _Assessment(export).snapshot(), exported_settings(export.collections)
+    return compliance.count_by_collection(snapshot, export.memberships, settings, switch)
+
+
 def compliance_by_collection(spark: SparkSession, source: str) -> DataFrame:
     """Count the verdicts on the latest required updates in each collection set up for it."""
-    export = Export(spark, source)
-    return compliance.count_by_collection(
-        _Assessment(export).snapshot(), export.memberships, exported_settings(export.collections)
-    )
+    return _by_collection(Export(spark, source), "updates_last")
+
+
+def overall_compliance_by_collection(spark: SparkSession, source: str) -> DataFrame:
+    """Count the verdicts on all required updates, old ones too, in each collection that asks."""
+    return _by_collection(Export(spark, source), "updates_overall")
 
 
 def compliance_evidence_gaps(spark: SparkSession, source: str) -> DataFrame:

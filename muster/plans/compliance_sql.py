@@ -106,16 +106,23 @@ COMPLIANCE_COUNTS = f"""
     FROM ({snapshot_rows()}) GROUP BY ALL
 """
 
-COMPLIANCE_BY_COLLECTION = f"""
+
+def _by_collection(switch: str, label_suffix: str) -> str:
+    return f"""
     SELECT c.collection_id, c.metric_config.metric_name AS metric_name, compliance,
            count(full_name) AS n_rows, count(DISTINCT s.device_id) AS n_devices
     FROM collections c
     JOIN memberships m USING (collection_id)
     JOIN ({snapshot_rows()}) s ON s.device_id = m.device_id
-        AND lower(s.label) = lower(c.metric_config.device_class || '.Patching.Required.Last')
-    WHERE lower(c.metric_config.updates_last) = 'true'
+        AND lower(s.label) = lower(c.metric_config.device_class || '{label_suffix}')
+    WHERE lower(c.metric_config.{switch}) = 'true'
     GROUP BY ALL
-"""
+    """
+
+
+COMPLIANCE_BY_COLLECTION = _by_collection("updates_last", ".Patching.Required.Last")
+
+OVERALL_COMPLIANCE_BY_COLLECTION = _by_collection("updates_overall", ".Patching.Required.Overall")
 
 COMPLIANCE_EVIDENCE_GAPS = f"""{_verdicts()}
     SELECT * FROM (
