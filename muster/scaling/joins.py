@@ -17,14 +17,18 @@ MAX_HOT_SHARE = 0.01
 MIN_HOT_ROWS = 2_000
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup drawn from the settings tables if their files are small; else shuffle it.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's figure for the size of the rows, which takes no job to get.
 
-    The check runs no job. The optimizer's figure takes no credit for filters, and multiplies the
-    sizes of joined inputs unless it knows that one of them is unique on the key.
+    It takes no credit for filters, and multiplies the sizes of joined inputs unless it knows that
+    one of them is unique on the key.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= MAX_BROADCAST_BYTES else lookup
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Broadcast a lookup drawn from the settings tables if their files are small; else shuffle it."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
 def are_few(rows: DataFrame) -> bool:

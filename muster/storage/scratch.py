@@ -1,46 +1,77 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import re
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.storage.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A property of the calling thread, which the threads that it starts through Spark inherit.
+_WORKSPACE_PROPERTY = "muster.workspace"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder under the one that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a session in a single process may leave that setting out. It then works in the folder that
+    Spark keeps for the application and removes when it ends.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="muster-"))
-        shared = context.getCheckpointDir()
+        shared = f"file://{SparkFiles.getRootDirectory()}"
     return f"{shared.rstrip('/')}/{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the scratch space that no other run uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
+    """A path that no other run uses, inside the current :func:`workspace` if there is one."""
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
+
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block puts into the scratch space when it ends.
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    Frames that are built in the block must be used in it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_WORKSPACE_PROPERTY)
+    with SharedPath(spark, _current_folder(spark)).temporary_subfolder("workspace") as folder:
+        context.setLocalProperty(_WORKSPACE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_WORKSPACE_PROPERTY, outer)
+
+
+def materialize(
+    rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute the rows once, into the scratch space, and return them read back.
 
     This cuts their lineage in a way that survives the loss of executors, and tells the optimizer
-    their true size. The files stay, since frames built on them may be evaluated at any time.
+    their true size. Outside a :func:`workspace` the files stay, since frames built on them may be
+    evaluated at any time. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    return _written(spark, rows, scratch_folder(spark, purpose))
+    return _written(spark, rows, scratch_folder(spark, purpose), options)
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and remove what it stored on the way."""
+    folder = scratch_folder(spark, purpose)
+    with workspace(spark):
+        return _written(spark, compute(), folder)
 
 
 @contextmanager
@@ -50,6 +81,12 @@ def staged(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataF
         yield _written(spark, rows, folder)
 
 
-def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _current_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_WORKSPACE_PROPERTY) or scratch_root(spark)
+
+
+def _written(
+    spark: SparkSession, rows: DataFrame, folder: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
