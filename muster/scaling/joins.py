@@ -90,6 +90,15 @@ def skew_join(
     return shuffled.unionByName(in_place)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast a stored lookup if its files are small; else fall back on :func:`skew_join`."""
+    if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys, how)
+    return skew_join(rows, lookup, keys, how)
+
+
 def two_way_skew_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An inner :func:`skew_join` for keys, such as names, that may be hot on either side."""
     hot = hot_keys(right, keys)
