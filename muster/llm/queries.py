@@ -1,14 +1,31 @@
-"""Each corpus operator applied to a folder of tables, summarised as one row per input row.
+"""Each corpus operator applied to a folder of tables, and summarised.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``, each as
 ``<name>.parquet``. The summaries carry digests in place of texts, so that two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.llm import jaccard_join, substring_dedup
+from muster.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    licenses,
+    packing,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+    vector_search,
+    warc,
+)
+from muster.llm.license_templates import FAMILY_NAMES, TEMPLATES
+from muster.llm.support.subwords import tokenizer_path
 from muster.llm.support.tables import read_table
+from muster.storage.scratch import scratch_folder
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
@@ -23,8 +40,93 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group, where documents link from 85% of their 4-word shingles in common."""
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability, under models that never saw a fifth of the documents."""
     docs = read_table(spark, source, "documents")
-    groups = jaccard_join.similarity_groups(docs, n_words=4, threshold=0.85)
-    return groups.select("doc_id", "n_shingles", "component_id")
+    return language_model.score_documents(docs, tokenizer_path(), _is_held_out(n_folds=5))
+
+
+def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    pieces = packing.cut_into_pieces(read_table(spark, source, "documents"), tokenizer_path())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The ten highest inner products among all embeddings, for every hundredth id as a query."""
+    vectors = vector_search.quantize(read_table(spark, source, "embeddings"))
+    return vector_search.search(vector_search.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document lies in 13-word windows of the benchmark, and of which items."""
+    tables = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def license_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's licences. The ``base`` figures cover the four plain family names alone."""
+    found = licenses.find_licenses(read_table(spark, source, "documents"))
+    families = [TEMPLATES.index(name) for name in FAMILY_NAMES]
+    base = F.filter("licenses", lambda match: match.template.isin(families))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.first_word).alias("first_word"),
+        F.array_max(base.first_word).alias("last_word"),
+        _listed(base.label).alias("base_labels"),
+        _listed(F.col("licenses.label")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document has credentials. The counts and the digest cover the generic rules."""
+
+    def of_kinds(kinds: Iterable[str]) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def joined(secrets: Column) -> Column:
+        each = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(each, ",")
+
+    generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return secret_scan.find_secrets(docs).select(
+        "doc_id",
+        *(F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in generic),
+        F.sha2(joined(of_kinds(generic)), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of a third of them."""
+    docs, held_out = read_table(spark, source, "documents"), _is_held_out(n_folds=3)
+    model = toxicity.fit(docs, read_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def archived_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Archive all pages in the scratch space, and describe what reading the archives back gives."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, source, "pages"), folder, datetime.now(UTC))
+    return warc.page_inventory(warc.read_archives(spark, folder))
+
+
+def _is_held_out(n_folds: int) -> Column:
+    """Whether a document is in the second of some folds by id; one without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(1)
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

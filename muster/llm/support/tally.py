@@ -19,7 +19,7 @@ from muster.llm.support.corpus import Block, Corpus
 from muster.llm.support.tasks import Columns, map_groups
 
 _QUESTIONS = "bucket long, block long, keys binary, counts binary, labels binary"
-_ANSWERS = "bucket long, block long, counts binary, labels binary, n_distinct long"
+_ANSWERS = "bucket long, block long, counts binary, labels binary, n_distinct long, n_counted long"
 
 
 class Occurrences(NamedTuple):
@@ -52,7 +52,10 @@ class Tally:
     dtype: type = np.uint32
 
     def answers(self, corpus: Corpus, find: Callable[[Block], Occurrences]) -> DataFrame:
-        """The messages for :meth:`totals`. Their ``n_distinct`` adds up to the keys counted."""
+        """The messages for :meth:`totals`.
+
+        Summed, their ``n_distinct`` and ``n_counted`` are the keys and occurrences that counted.
+        """
         questions = corpus.map(lambda block: self._ask(block.number, find(block)), _QUESTIONS)
         return map_groups(questions, ["bucket"], self._answer, _ANSWERS)
 
@@ -96,14 +99,14 @@ class Tally:
         labels, label_offsets = from_binary(questions["labels"], np.uint32)
         if len(labels):
             labels = _least(labels, places, len(keys))[places]
-        n_distinct = np.zeros(len(questions), np.int64)
-        n_distinct[0] = np.count_nonzero(counts)
+        is_first = np.arange(len(questions)) == 0
         return {
             "bucket": questions["bucket"].to_numpy(),
             "block": questions["block"].to_numpy(),
             "counts": to_binary(counts[places], offsets),
             "labels": to_binary(labels, label_offsets),
-            "n_distinct": n_distinct,
+            "n_distinct": is_first * np.count_nonzero(counts),
+            "n_counted": is_first * int(counts.sum()),
         }
 
 
