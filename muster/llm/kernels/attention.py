@@ -32,7 +32,7 @@ class Shape:
         n_embeddings: The commonest tokens get an embedding each, and the rest share an eighth.
     """
 
-    window: int = 24
+    window: int = 20
     stride: int = 16
     width: int = 16
     n_hidden: int = 16

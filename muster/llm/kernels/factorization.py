@@ -36,15 +36,13 @@ class Fitting:
         n_steps: The steps of the optimiser, over which its rate falls to zero.
         batch_size: The rows per step.
         rate: The first learning rate.
-        weight_spread: The standard deviation of the Gaussian prior on the weights.
-        factor_spread: That on the vectors.
+        factor_spread: The standard deviation of the Gaussian prior on the vectors.
     """
 
     n_factors: int = 4
     n_steps: int = 600
     batch_size: int = 256
     rate: float = 0.2
-    weight_spread: float = 4.0
     factor_spread: float = 0.7
 
 
@@ -56,15 +54,19 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, n_features: int, fitting: Fitting
+        cls, rows: SparseRows, labels: np.ndarray, weight_spreads: np.ndarray, fitting: Fitting
     ) -> "FactorizationMachine":
-        """Minimise the log loss, with both classes counting alike. The result is deterministic."""
-        random = np.random.default_rng(0)
+        """Minimise the log loss, with both classes counting alike. The result is deterministic.
+
+        ``weight_spreads`` has the standard deviation of the prior on each feature's weight.
+        """
+        random, n_features = np.random.default_rng(0), len(weight_spreads)
         machine = cls(np.zeros((n_features + 1, 1 + fitting.n_factors)))
         if not len(labels):
             return machine
         machine.parameters[:-1, 1:] = random.normal(0, 0.05, (n_features, fitting.n_factors))
-        spreads = np.array([fitting.weight_spread, *[fitting.factor_spread] * fitting.n_factors])
+        spreads = np.full_like(machine.parameters, fitting.factor_spread)
+        spreads[:, 0] = np.append(weight_spreads, np.inf)
         importance = len(labels) / 2 / np.bincount(labels)[labels]
         optimiser = Adam(machine.parameters)
         for step in range(fitting.n_steps):

@@ -24,8 +24,11 @@ THRESHOLD = 0.7
 MAX_EXAMPLES = 50_000
 
 _STEM_BYTES = 6
-# A cue's G statistic must be one that chance gives to fewer than one term in 30,000.
-_MIN_EVIDENCE = 17.5
+# A cue's G statistic must be one that chance gives to fewer than one term in 10,000.
+_MIN_EVIDENCE = 15.2
+# How large a weight of its own is expected of a cue, and of a context term.
+_CUE_SPREAD = 8.0
+_CONTEXT_SPREAD = 0.5
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class Terms:
         rows, features = cells >> 32, cells.astype(np.int32)
         is_cue = features < self.n_cues
         cue_totals = np.bincount(rows, counts * is_cue, len(texts)) + np.sqrt(n_words) / 16
-        values = np.sqrt(counts / np.where(is_cue, cue_totals[rows], 8 * n_words[rows]))
+        values = np.sqrt(counts / np.where(is_cue, cue_totals[rows], n_words[rows]))
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         return SparseRows(features, values.astype(np.float32), offsets)
 
@@ -118,7 +121,8 @@ def fit(
         table = map_batches(examples, featurize, schema).toArrow().sort_by("doc_id")
     features, offsets = from_binary(table["features"], np.int32)
     rows = SparseRows(features, from_binary(table["values"], np.float32)[0], offsets)
-    machine = FactorizationMachine.fit(rows, table["toxic"].to_numpy(), len(terms.hashes), fitting)
+    spreads = np.where(np.arange(len(terms.hashes)) < terms.n_cues, _CUE_SPREAD, _CONTEXT_SPREAD)
+    machine = FactorizationMachine.fit(rows, table["toxic"].to_numpy(), spreads, fitting)
     return ToxicityModel(terms, machine)
 
 

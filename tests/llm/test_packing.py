@@ -86,7 +86,9 @@ def test_documents_come_back_from_their_sequences(spark, tokenizer):
         expected += [(doc_id, at // 64, at, *ids[at : at + 64]) for at in range(0, len(ids), 64)]
     assert bag(found) == bag(expected)
     assert max(map(len, sequences.values())) == 64
-    assert len(sequences) <= fewest_bins(np.array([len(piece) - 3 for piece in expected]), 64) + 3
+    # Each of the two districts may cost one sequence over best fit on all pieces at once.
+    (best_fit,) = Island(np.array([len(piece) - 3 for piece in expected]), 64, [0]).founders(1)
+    assert len(sequences) <= len(set(best_fit)) + 2
 
 
 def test_lengths_that_fit_nowhere_and_clashing_columns(spark):
