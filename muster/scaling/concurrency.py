@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,3 +21,19 @@ def for_each(
     with ThreadPoolExecutor(max_workers=len(keys)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), key) for key in keys]
         return {key: future.result() for key, future in zip(keys, futures)}
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a handful of steps at once, as :func:`for_each` does, and return their results."""
+    return list(for_each(spark, steps, lambda step: step()).values())
+
+
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that concurrent jobs share: the first call runs it, and the others wait for that."""
+    running, remembered = Lock(), cache(step)
+
+    def shared() -> Result:
+        with running:
+            return remembered()
+
+    return shared

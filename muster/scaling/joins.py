@@ -4,11 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from muster.scaling.ranking import frequent_values
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 250_000
+# The texts and lists in counted rows may take this much, uncompressed.
+MAX_MEASURED_BYTES = 32 * 1024 * 1024
 
 # A key is hot if it alone would fill a shuffle partition, but that share of the rows is kept
 # within these bounds. It must also have enough rows to be worth a detour.
@@ -16,6 +19,9 @@ MIN_HOT_SHARE = 0.0002
 MAX_HOT_SHARE = 0.01
 MIN_HOT_ROWS = 2_000
 
+# A key that is hot on both sides is joined in this many parts.
+N_SALTS = 64
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's figure for the size of the rows, which takes no job to get.
@@ -27,13 +33,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup drawn from the settings tables if their files are small; else shuffle it."""
+    """Broadcast a lookup if the files that it is drawn from are small; else shuffle it."""
     return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
 def are_few(rows: DataFrame) -> bool:
-    """Whether narrow rows whose number grows with the data can be broadcast, by counting them."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+    """Whether rows whose number grows with the data can be broadcast, by measuring them."""
+    sized = [column.name for column in rows.schema if not isinstance(column.dataType, NumericType)]
+    n_bytes = F.octet_length(F.to_json(F.struct(*sized))) if sized else F.lit(0)
+    n_rows, all_bytes = rows.agg(F.count("*"), F.sum(n_bytes)).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (all_bytes or 0) <= MAX_MEASURED_BYTES
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -86,8 +95,7 @@ def skew_join(
         return rows.join(partners, keys, how)
     is_hot = F.xxhash64(*keys).isin(hot)
     shuffled = rows.where(~is_hot).join(partners.where(~is_hot), keys, how)
-    in_place = rows.where(is_hot).join(broadcast_if_few(partners.where(is_hot)), keys, how)
-    return shuffled.unionByName(in_place)
+    return shuffled.unionByName(_hot_join(rows.where(is_hot), partners.where(is_hot), keys, how))
 
 
 def lookup_join(
@@ -106,4 +114,15 @@ def two_way_skew_join(left: DataFrame, right: DataFrame, keys: list[str]) -> Dat
         return skew_join(left, right, keys)
     is_hot = F.xxhash64(*keys).isin(hot)
     rest = skew_join(left.where(~is_hot), right.where(~is_hot), keys)
-    return rest.unionByName(right.where(is_hot).join(broadcast_if_few(left.where(is_hot)), keys))
+    return rest.unionByName(_hot_join(right.where(is_hot), left.where(is_hot), keys, "inner"))
+
+
+def _hot_join(rows: DataFrame, partners: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Broadcast the partners of hot keys or, if there are too many, salt the join."""
+    if how in ("left_semi", "left_anti"):
+        partners = partners.select(*keys).distinct()
+    if are_few(partners):
+        return rows.join(F.broadcast(partners), keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.struct("*")), F.lit(N_SALTS)))
+    copied = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

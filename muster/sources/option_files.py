@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.text import name_key
+from muster.scaling.joins import skew_join
 from muster.storage.files import SharedPath
 
 
@@ -25,8 +26,9 @@ def read_option_files(spark: SparkSession, folder: str, devices: DataFrame) -> D
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
         F.col("modificationTime").cast("timestamp_ntz").alias("collected_at"),
     )
-    known = devices.select("device_id", "device_name")
-    return collected.join(known, name_key("host") == name_key("device_name"), "left").select(
+    known = devices.select("device_id", "device_name", name_key("device_name").alias("name"))
+    named = collected.withColumn("name", name_key("host"))
+    return skew_join(named, known, ["name"], "left").select(
         "device_id",
         F.coalesce("device_name", "host").alias("device_name"),
         "file_path",

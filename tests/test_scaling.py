@@ -1,6 +1,7 @@
 """The skew-proof building blocks give what their plain, brute-force versions give."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import groupby
 
@@ -147,3 +148,24 @@ def test_too_many_partners_of_a_hot_key_are_not_broadcast(spark, skewed):
 def test_only_small_frames_are_broadcast(spark):
     assert is_hinted(joins.broadcast_if_small(spark.range(1_000)))
     assert not is_hinted(joins.broadcast_if_small(spark.range(10**9).where("id < 5")))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_key_that_is_hot_on_both_sides_is_spread_over_tasks(
+    spark, skewed, configure, monkeypatch, how
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    partners = frame(spark, "key bigint, n int", [(7, 1), (7, 2), (7, 3), (4, 4)])
+    joined = joins.skew_join(skewed, partners, ["key"], how)
+
+    assert_rows(joined, skewed.join(partners, ["key"], how).collect())
+    tasks = Counter(
+        task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 7
+    )
+    assert max(tasks.values(), default=0) <= tasks.total() / 3
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    assert not joins.are_few(spark.range(40).select(F.repeat(F.lit("x"), 1 << 20).alias("text")))
