@@ -1,81 +1,76 @@
 """Flagging the hours in which a server component's errors depart from its usual rate.
 
 Hourly counts are taken to be Poisson, widened by the component's own overdispersion. The rate is
-learned twice: the second time without the spikes found the first time, so that a large incident
-does not hide a smaller one.
+learned from the whole log, twice. The first fit uses quantiles, which neither a flood nor a long
+outage moves. The second uses the mean and variance of the hours that the first found ordinary.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.functions.times import HOUR, full_hour, moment, slot_start, time_slot
-from muster.operators.status_log import COMPONENT_KEY, errors, registered_components
+from muster.functions.times import HOUR, moment, slot_start, time_slot
+from muster.operators.status_log import (
+    COMPONENT_KEY,
+    EARLIEST_PLAUSIBLE_TIME,
+    errors,
+    registered_components,
+)
+from muster.storage.scratch import materialize
 
 # Errors credited to every component, so that one that never failed has a rate above zero.
 PRIOR_ERRORS = 0.5
 
-
-def hourly_errors(
-    status_messages: DataFrame, site_systems: DataFrame, run_time: datetime, days: int
-) -> DataFrame:
-    """``n_errors``, redeliveries aside, per registered component and complete ``hour``."""
-    end = full_hour(run_time)
-    logged_at = F.col("logged_at")
-    return (
-        errors(status_messages)
-        .where((logged_at >= moment(end - timedelta(days))) & (logged_at < moment(end)))
-        .groupBy(*COMPONENT_KEY, time_slot("logged_at", HOUR).alias("hour"))
-        .agg(F.count_distinct("record_id").alias("n_errors"))
-        .join(registered_components(site_systems), COMPONENT_KEY, "left_semi")
-    )
+# How many standard deviations the upper quartile of a normal distribution lies above its median.
+_QUARTILE_DEVIATIONS = 0.6745
 
 
-def unusual_hours(hourly: DataFrame, min_score: float = 4.5, min_excess: int = 4) -> DataFrame:
+def error_anomalies(
+    status_messages: DataFrame,
+    site_systems: DataFrame,
+    run_time: datetime,
+    min_score: float = 4.5,
+    min_excess: int = 4,
+) -> DataFrame:
     """The hours that lie ``min_score`` standard deviations and ``min_excess`` errors off the rate.
 
     ``kind`` is ``spike``, or ``drop`` for a component that usually logs many errors and has gone
-    quiet. The hours considered are those from the first to the last with any error.
+    quiet. All hours from the log's first message to its last are considered, whatever their
+    severity. Set aside are only messages whose clock must be wrong: those dated before 2000 or
+    after ``run_time``. The log's first hour and the running one are incomplete, and so never drops.
     """
-    n, hour = F.col("n_errors"), F.col("hour")
-    span = hourly.agg(F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))).scalar()
-    series = (
-        hourly.groupBy(*COMPONENT_KEY)
-        .agg(
-            F.sum(n).alias("n_total"),
-            F.map_from_entries(F.collect_list(F.struct(hour, n))).alias("by_hour"),
-        )
-        .withColumn("span", span)
-        .withColumn("n_hours", F.col("span.last") - F.col("span.first") + 1)
-        .withColumn("first_rate", F.col("n_total") / F.col("n_hours"))
-    )
-    # Hours without errors need a row only where they could count as a drop.
-    hours = F.when(F.col("first_rate") >= min_excess, F.sequence("span.first", "span.last"))
-    counts = (
-        series.withColumn("hour", F.explode(hours.otherwise(F.map_keys("by_hour"))))
-        .withColumn("n_errors", F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)))
-        .drop("by_hour")
+    is_plausible = F.col("logged_at").between(moment(EARLIEST_PLAUSIBLE_TIME), moment(run_time))
+    log, slot = status_messages.where(is_plausible), time_slot("logged_at", HOUR)
+    first, last = log.agg(F.min(slot), F.max(slot)).toDF("first", "last").fillna(0).first()
+    hourly = materialize(
+        errors(log)
+        .groupBy(*COMPONENT_KEY, slot.alias("hour"))
+        .agg(F.count_distinct("record_id").alias("n_errors"))
+        .join(registered_components(site_systems), COMPONENT_KEY, "left_semi"),
+        "hourly-errors",
     )
+    rates = materialize(_usual_rates(hourly, last - first + 1, min_score), "error-rates")
 
-    component = Window.partitionBy(*COMPONENT_KEY)
-    is_spike = _poisson_score(n, F.col("first_rate")) >= min_score
-    usual = F.when(is_spike, 0).otherwise(n).cast("double")
-    n_usual_hours = F.col("n_hours") - F.count_if(is_spike).over(component)
-    rate = F.col("usual_rate")
-    dispersion = F.greatest((F.col("mean_square") - rate**2) / rate, F.lit(1.0))
+    n, rate = F.col("n_errors"), F.col("usual_rate")
+    # Hours without errors need a row only where they would count as a drop.
+    silent = (
+        rates.where(_score(F.lit(0)) <= -min_score)
+        .select(*COMPONENT_KEY, F.explode(F.sequence(F.lit(first), F.lit(last))).alias("hour"))
+        .join(hourly, [*COMPONENT_KEY, "hour"], "left_anti")
+        .withColumn("n_errors", F.lit(0))
+    )
+    hour_start = slot_start("hour", HOUR)
+    is_complete = (F.col("hour") > first) & (hour_start <= moment(run_time - HOUR))
     return (
-        counts.withColumns(
-            {
-                "usual_rate": (F.sum(usual).over(component) + PRIOR_ERRORS) / n_usual_hours,
-                "mean_square": F.sum(usual**2).over(component) / n_usual_hours,
-            }
-        )
-        .withColumn("score", _poisson_score(n, rate) / F.sqrt(dispersion))
+        hourly.unionByName(silent)
+        .join(rates, COMPONENT_KEY)
+        .withColumn("score", _score(n))
         .where((F.abs("score") >= min_score) & (F.abs(n - rate) >= min_excess))
+        .where((n > rate) | is_complete)
         .select(
             *COMPONENT_KEY,
-            slot_start("hour", HOUR).alias("hour_start"),
+            hour_start.alias("hour_start"),
             "n_errors",
             "usual_rate",
             "score",
@@ -84,7 +79,34 @@ def unusual_hours(hourly: DataFrame, min_score: float = 4.5, min_excess: int = 4
     )
 
 
-def _poisson_score(count: Column, rate: Column) -> Column:
-    """The signed root of the Poisson deviance, which is close to a standard normal score."""
+def _usual_rates(hourly: DataFrame, n_all_hours: int, min_score: float) -> DataFrame:
+    """Each component's ``usual_rate`` and ``variance``, from how many hours had each count."""
+    n, n_hours = F.col("n_errors").cast("double"), F.col("n_hours")
+    busy = hourly.groupBy(*COMPONENT_KEY, "n_errors").agg(F.count("*").alias("n_hours"))
+    silent = hourly.groupBy(*COMPONENT_KEY).agg(F.lit(0), n_all_hours - F.count("*"))
+    histogram = busy.union(silent)
+
+    median, quartile = (F.percentile(n, share, n_hours) for share in (0.5, 0.75))
+    # A component that is mostly silent has no telling median, and a rate below one.
+    low_rate = F.least(F.sum(n * n_hours) / n_all_hours, F.lit(1.0))
+    rough = histogram.groupBy(*COMPONENT_KEY).agg(
+        F.greatest(median, low_rate).alias("usual_rate"),
+        (((quartile - median) / _QUARTILE_DEVIATIONS) ** 2).alias("variance"),
+    )
+    rate = (F.sum(n * n_hours) + PRIOR_ERRORS) / F.sum(n_hours)
+    variance = F.sum(n**2 * n_hours) / F.sum(n_hours) - rate**2
+    return (
+        histogram.join(rough, COMPONENT_KEY)
+        .where((n_hours > 0) & (F.abs(_score(n)) < min_score))
+        .groupBy(*COMPONENT_KEY)
+        .agg(rate.alias("usual_rate"), variance.alias("variance"))
+    )
+
+
+def _score(count: Column) -> Column:
+    """The signed root of the Poisson deviance over the dispersion; close to a normal score."""
+    rate = F.col("usual_rate")
     surprise = F.when(count > 0, count * F.log(count / rate)).otherwise(0)
-    return F.signum(count - rate) * F.sqrt(F.greatest(2 * (surprise - count + rate), F.lit(0.0)))
+    deviance = F.greatest(2 * (surprise - count + rate), F.lit(0.0))
+    dispersion = F.greatest(F.col("variance") / rate, F.lit(1.0))
+    return F.signum(count - rate) * F.sqrt(deviance / dispersion)

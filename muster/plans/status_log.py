@@ -8,7 +8,7 @@ from muster.models import anomalies
 from muster.operators import status_log
 from muster.plans import site
 from muster.sources.export import Export
-from muster.storage.scratch import materialize, scratch_folder
+from muster.storage.scratch import scratch_folder
 from muster.streaming.status_log import ComponentErrorStream, ErrorBurstStream, LogIngestStream
 
 
@@ -21,16 +21,11 @@ def component_errors(
 
 
 def component_error_anomalies(
-    spark: SparkSession, source: str, *, run_time: datetime = site.EXPORT_TIME, days: int = 90
+    spark: SparkSession, source: str, *, run_time: datetime = site.EXPORT_TIME
 ) -> DataFrame:
-    """Flag the hours in which a server component logged far more or fewer errors than usual.
-
-    Args:
-        days: How much of the log to learn each component's usual rate from.
-    """
+    """Flag the hours in which a server component logged far more or fewer errors than usual."""
     export = Export(spark, source)
-    hourly = anomalies.hourly_errors(export.status_messages, export.site_systems, run_time, days)
-    return anomalies.unusual_hours(materialize(hourly, "hourly-errors"))
+    return anomalies.error_anomalies(export.status_messages, export.site_systems, run_time)
 
 
 def approx_noisy_machines(

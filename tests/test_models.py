@@ -123,16 +123,26 @@ def test_forecast_repeats_a_weekly_pattern_whatever_lies_outside_training(spark)
     assert_rows(forecast, expected, "download_date forecast_bytes")
 
 
-def test_anomalies_are_the_planted_spikes_and_silence(spark, make_export):
+@pytest.mark.parametrize(
+    ("n_hours", "busy_rate", "planted"),
+    [
+        (240, 30, [("busy", 50, 90), ("busy", 120, 0), ("quiet", 30, 900), ("quiet", 200, 25)]),
+        (240, 30, [("busy", hour, 0) for hour in [9, *range(60, 84), *range(192, 240)]]),
+        (200 * 24, 2, [("quiet", 1, 25)]),
+    ],
+    ids=["spikes", "outages of 1, 24 and a final 48 hours", "one old spike in much noise"],
+)
+def test_anomalies_are_the_planted_spikes_and_silence(
+    spark, make_export, n_hours, busy_rate, planted
+):
     random = np.random.default_rng(0)
-    start = datetime(2024, 1, 20)
+    start = datetime(2024, 1, 30) - timedelta(hours=n_hours)
     counts = {
-        "busy": random.poisson(30, 240),
-        "quiet": random.poisson(0.2, 240),
-        "unregistered": random.poisson(0.2, 240),
+        "busy": random.poisson(busy_rate, n_hours),
+        "quiet": random.poisson(0.2, n_hours),
+        "unregistered": random.poisson(0.2, n_hours),
     }
-    planted = [("busy", 50, 90), ("busy", 120, 0), ("quiet", 30, 900), ("quiet", 200, 25)]
-    for component, hour, n in [*planted, ("unregistered", 7, 50)]:
+    for component, hour, n in [*planted, ("unregistered", 7, 50), ("unregistered", -1, 1)]:
         counts[component][hour] = n
     server = {"site_code": "P01", "machine": "srv"}
     errors = [
