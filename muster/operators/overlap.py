@@ -1,5 +1,7 @@
 """Finding collections with largely the same members, from sketches of fixed size."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from muster.scaling.joins import broadcast_if_small
 from muster.scaling.ranking import top_per_group
 from muster.storage.scratch import materialize
 
-# Two collections are compared if they share one of their members with this many least hashes. A
-# pair with an overlap of 0.2 shares none of them with a probability below 0.8^100, or 3e-10.
-LEAST_HASHES = 100
+# Two collections are compared if they share one of their members with the least hashes. So many of
+# those are kept that a pair with just the wanted overlap shares none with this probability.
+MISS_PROBABILITY = 1e-7
 
 # Sketches of 2^13 entries are exact for smaller collections, and beyond that estimate an overlap
 # with a standard error of at most 0.006.
@@ -22,6 +24,9 @@ def collection_overlap(memberships: DataFrame, min_overlap: float = 0.15) -> Dat
     Min-hashes propose the pairs and theta sketches measure them. Both are cut to a fixed size per
     collection before any shuffle, so the memberships are never joined to each other.
     """
+    if not 0 < min_overlap <= 1:
+        raise ValueError("min_overlap must be above 0 and at most 1")
+    n_hashes = math.ceil(-math.log(MISS_PROBABILITY) / min_overlap)
     sketches = memberships.groupBy("collection_id").agg(
         F.count("*").alias("n_members"),
         F.theta_sketch_agg("device_id", SKETCH_PRECISION).alias("sketch"),
@@ -32,7 +37,7 @@ def collection_overlap(memberships: DataFrame, min_overlap: float = 0.15) -> Dat
     # intersection, so their ratio never exceeds 1.
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_PRECISION + 2))
     return (
-        _candidate_pairs(memberships)
+        _candidate_pairs(memberships, n_hashes)
         .join(sketches.toDF("collection_a", "n_members_a", "sketch_a"), "collection_a")
         .join(sketches.toDF("collection_b", "n_members_b", "sketch_b"), "collection_b")
         .withColumn("approx_overlap", shared / either)
@@ -41,9 +46,9 @@ def collection_overlap(memberships: DataFrame, min_overlap: float = 0.15) -> Dat
     )
 
 
-def _candidate_pairs(memberships: DataFrame) -> DataFrame:
+def _candidate_pairs(memberships: DataFrame, n_hashes: int) -> DataFrame:
     hashed = memberships.select("collection_id", F.xxhash64("device_id").alias("hash"))
-    least = top_per_group(hashed, ["collection_id"], [F.col("hash")], LEAST_HASHES).drop("place")
+    least = top_per_group(hashed, ["collection_id"], [F.col("hash")], n_hashes).drop("place")
     return (
         least.toDF("collection_a", "hash")
         .join(least.toDF("collection_b", "hash"), "hash")
