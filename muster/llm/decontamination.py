@@ -53,9 +53,14 @@ def find_contamination(
     texts = F.explode(F.array(*map(as_bytes, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
     n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_text_bytes + 1
-    found = _scan(docs, items, window) if n_parts == 1 else _scan_parts(docs, items, window, n_parts)
+    if n_parts == 1:
+        found = _scan(docs, items, window)
+    else:
+        found = _scan_parts(docs, items, window, n_parts)
 
-    hit_words = F.flatten(F.transform("hits", lambda hit: F.sequence(hit.first_word, hit.last_word)))
+    hit_words = F.flatten(
+        F.transform("hits", lambda hit: F.sequence(hit.first_word, hit.last_word))
+    )
     n_hit = F.col("n_hit")
     return found.withColumn("n_hit", F.size(F.array_distinct(hit_words)).cast("long")).withColumn(
         "contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
@@ -77,7 +82,9 @@ def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
 
 def _scan_parts(docs: DataFrame, items: DataFrame, window: int, n_parts: int) -> DataFrame:
     row = F.struct(*other_columns(docs, ["n_words", "hits", "items"])).alias("row")
-    rows = materialize(docs.select(row, F.monotonically_increasing_id().alias("number")), "documents")
+    rows = materialize(
+        docs.select(row, F.monotonically_increasing_id().alias("number")), "documents"
+    )
     part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
 
     def findings(part: int) -> DataFrame:

@@ -1,14 +1,14 @@
 """Grouping near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 The method is prefix filtering with length, positional and suffix filters (PPJoin+; Xiao, Wang, Lin
-and Yu, 2008). Every set is sorted with the corpus's rarest n-grams first. Two similar sets must then
-share one of their first few, so joining on those *prefixes* misses no link.
+and Yu, 2008). Every set is sorted with the corpus's rarest n-grams first. Two similar sets must
+then share one of their first few, so joining on those *prefixes* misses no link.
 
 A large group of copies would still yield all its pairs. Two steps prevent that:
 
 - Equal sets are joined as one.
-- The holders of a prefix n-gram are first compared with one *hub* among them. That settles most of a
-  group in linear work. Only the pairs that it leaves unconnected are compared afterwards.
+- The holders of a prefix n-gram are first compared with one *hub* among them. That settles most of
+  a group in linear work. Only the pairs that it leaves unconnected are compared afterwards.
 """
 
 from collections.abc import Iterator
@@ -51,8 +51,9 @@ def similarity_groups(
     length count whole, other columns are ignored, and no rows give no rows.
 
     Returns:
-        For each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id in its group),
-        ``is_first`` (true for exactly one row of each group, which has that id) and ``text_hash``.
+        For each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id in its
+        group), ``is_first`` (true for exactly one row of each group, which has that id) and
+        ``text_hash``.
     """
     if not 0 < threshold <= 1 or n_words < 1:
         raise ValueError("threshold must be in (0, 1], and n_words at least 1")
@@ -61,7 +62,9 @@ def similarity_groups(
     def ordered_sets() -> DataFrame:
         corpus = Corpus.of(docs, block_bytes, text_hash=F.xxhash64("text"))
         tally = Tally(corpus.n_blocks)
-        counts = tally.answers(corpus, lambda block: Occurrences(shingle_sets(block.texts, n_words)[0]))
+        counts = tally.answers(
+            corpus, lambda block: Occurrences(shingle_sets(block.texts, n_words)[0])
+        )
         return corpus.map_with(counts, partial(_order_rare_first, n_words, share, tally), _SETS)
 
     def groups() -> DataFrame:
@@ -196,7 +199,7 @@ def _hub_pairs(heads: DataFrame, share: Fraction) -> DataFrame:
     hubs = _postings(heads, "b", "merit").groupBy("token").agg(F.min("b").alias("b"))
     hubs = materialize(hubs.withColumn("b", F.col("b").dropFields("merit")), "hubs")
     pairs = _postings(heads, "a").join(hubs, "token")
-    return _ends(pairs.where((F.col("a.row_id") != F.col("b.row_id")) & _may_link(share))).distinct()
+    return _ends(pairs.where("a.row_id != b.row_id").where(_may_link(share))).distinct()
 
 
 def _unconnected_pairs(heads: DataFrame, share: Fraction) -> DataFrame:

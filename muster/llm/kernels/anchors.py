@@ -18,7 +18,7 @@ _POSITION_BITS = 24
 
 
 class AnchorRuns(NamedTuple):
-    """Runs of windows with one anchor: the first window, the number of windows, the anchor's hash."""
+    """Runs of windows with one anchor: the first window, how many, and the anchor's hash."""
 
     starts: np.ndarray
     lengths: np.ndarray

@@ -156,8 +156,8 @@ class Model:
         weight = (windows.counted.ravel() / windows.counted.size).astype(gradient.dtype)
 
         # The error is odds * priors / totals - target; the two factors join smaller matrices.
-        errors = state.odds
-        errors.ravel()[state.target_cells] -= state.totals / state.priors.take(windows.targets.ravel())
+        errors, target_priors = state.odds, state.priors.take(windows.targets.ravel())
+        errors.ravel()[state.target_cells] -= state.totals / target_priors
         scale = (weight / state.totals)[:, None]
         slopes.class_bias[:] = scale.ravel() @ errors * state.priors
         slopes.output[:] = (state.hidden * scale).T @ errors * state.priors

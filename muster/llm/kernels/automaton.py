@@ -66,7 +66,8 @@ class WindowFinder:
     def _patterns(self) -> tuple[ahocorasick.Automaton, np.ndarray, list[set]]:
         """The automaton, and for each of its patterns the number of words and the items."""
         spelled, holders = self._spelled(self._item_words), defaultdict(set)
-        for item_id, (first, end) in zip(self.item_ids, pairwise(self._item_words.offsets.tolist())):
+        bounds = pairwise(self._item_words.offsets.tolist())
+        for item_id, (first, end) in zip(self.item_ids, bounds):
             if length := min(self.window, end - first):
                 for start in range(first, end - length + 1):
                     holders[spelled[2 * start : 2 * (start + length)]].add(item_id)

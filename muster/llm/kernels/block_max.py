@@ -11,7 +11,7 @@ _ROUNDING_MARGIN = 1e-9
 
 
 def similar_first(vectors: np.ndarray, block_size: int) -> np.ndarray:
-    """An order in which each range of ``block_size`` vectors is alike, so that its bounds are tight.
+    """An order in which each range of ``block_size`` vectors is alike, for tight bounds.
 
     The vectors are halved again and again, along the line between two that are far apart.
     """
@@ -37,8 +37,8 @@ class BlockIndex:
         self, ids: np.ndarray, offsets: np.ndarray, weights: np.ndarray, extremes: np.ndarray
     ) -> None:
         self.ids, self.weights, self.extremes = ids, weights, extremes.astype(float)
-        places = np.arange(np.diff(offsets).max())
-        self._members = np.where(places < np.diff(offsets)[:, None], offsets[:-1, None] + places, -1)
+        rows = offsets[:-1, None] + np.arange(np.diff(offsets).max())
+        self._members = np.where(rows < offsets[1:, None], rows, -1)
         self._largest = np.abs(self.extremes).max(initial=0)
         self.n_blocks_scored = 0
 

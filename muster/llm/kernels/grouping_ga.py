@@ -29,7 +29,8 @@ class Island:
     def founders(self, n_packings: int) -> list[np.ndarray]:
         """Best fit by decreasing size, and packings that complete one bin after another."""
         unplaced = np.full(len(self.sizes), -1, np.int32)
-        return [self._best_fit(unplaced), *(self._complete(unplaced) for _ in range(n_packings - 1))]
+        completed = (self._complete(unplaced) for _ in range(n_packings - 1))
+        return [self._best_fit(unplaced), *completed]
 
     def evolve(self, population: list[np.ndarray], n_children: int) -> list[np.ndarray]:
         """Let children replace less fit packings, and return the population, fittest first.

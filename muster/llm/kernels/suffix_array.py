@@ -169,7 +169,8 @@ def _match_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
         differences ^= loaded.take(right[matching, None] + ahead, mode="clip")
         first = (differences != 0).argmax(axis=1)
         difference = differences[np.arange(len(matching)), first]
-        lengths[matching] += np.where(difference, steps[first], steps[-1]) + _equal_bytes(difference)
+        n_passed = np.where(difference, steps[first], steps[-1])
+        lengths[matching] += n_passed + _equal_bytes(difference)
         matching = matching[(difference == 0) & (lengths[matching] < limits[matching])]
     return np.minimum(lengths, limits)
 

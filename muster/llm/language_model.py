@@ -59,8 +59,8 @@ def score_documents(
     A null text is empty and scores its end alone; a long one is scored whole. A null ``held_out``
     counts as false. Each row is trained on and scored, also with a null or repeated id, and equal
     texts get equal scores up to rounding. Without training documents all tokens are equally likely.
-    Other columns are ignored, and no rows give no rows. As with any stochastic training, the network
-    depends a little on how the input is partitioned; the baseline does not.
+    Other columns are ignored, and no rows give no rows. As with any stochastic training, the
+    network depends a little on how the input is partitioned; the baseline does not.
 
     Returns:
         ``doc_id``, ``held_out``, the columns of :func:`unigram_scores`, ``score`` (the network's
@@ -78,13 +78,14 @@ def tokenize(corpus: Corpus, tokenizer: str) -> Corpus:
     def encode(block: Block) -> Columns:
         ids, offsets = subword_encoder(tokenizer).encode(block.texts)
         fields = block.fields.replace_schema_metadata({"dtype": ids.dtype.str})
-        return Block(block.number, Texts(ids.view(np.uint8), offsets * ids.itemsize), fields).packed()
+        encoded = Texts(ids.view(np.uint8), offsets * ids.itemsize)
+        return Block(block.number, encoded, fields).packed()
 
     return Corpus.store(corpus.map(encode, BLOCK_SCHEMA))
 
 
 def train(tokens: Corpus, n_ids: int, shape: Shape, training: Training) -> Model:
-    """Fit the network. Only counts per id and averaged weights, both of fixed size, are collected."""
+    """Fit the network. Only counts per id and averaged weights, of fixed size, are collected."""
     model = Model.untrained(Vocabulary(_id_counts(tokens, n_ids), shape), training.seed)
     for epoch in range(training.n_epochs):
         lot = F.pmod(F.xxhash64("block", F.lit(epoch)), F.lit(1 << 20)) / (1 << 20)

@@ -34,17 +34,17 @@ PRECISE_NAMES = (
     Template("epl", "Eclipse Public License"),
     Template("cc0-1.0", "CC0 1.0"),
     Template("all-rights-reserved", "All rights reserved"),
-    *(Template(f"cc-{terms}", f"CC {terms}") for terms in _COMMONS_TERMS if terms != "by"),
-    *(Template(f"cc-{terms}", f"Creative Commons {name}") for terms, name in _COMMONS_TERMS.items()),
+    *(Template(f"cc-{code}", f"CC {code}") for code in _COMMONS_TERMS if code != "by"),
+    *(Template(f"cc-{code}", f"Creative Commons {name}") for code, name in _COMMONS_TERMS.items()),
     *(Template(spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in _SPDX_IDS),
 )
 
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are
     permitted provided that the following conditions are met: Redistributions of source code must
     retain the above copyright notice, this list of conditions and the following disclaimer.
-    Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-    and the following disclaimer in the documentation and/or other materials provided with the
-    distribution."""
+    Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
 
 
 def _gnu_notice(label: str, name: str, version: str) -> Template:
@@ -72,9 +72,9 @@ NOTICES = (
     Template(
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software""",
         ("Permission is hereby granted", "free of charge", "without restriction"),
     ),
     Template("bsd-2-clause", _BSD_TERMS, ("are permitted", "must retain", "must reproduce")),

@@ -55,7 +55,8 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The ten highest inner products among all embeddings, for every hundredth id as a query."""
     vectors = vector_search.quantize(read_table(spark, source, "embeddings"))
-    return vector_search.search(vector_search.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+    index = vector_search.build_index(vectors)
+    return vector_search.search(index, vectors.where("vec_id % 100 = 0"), k=10)
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:

@@ -29,7 +29,8 @@ class Rule(NamedTuple):
 GENERIC_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=12,
         group=2,
     ),
@@ -59,8 +60,8 @@ RULES = (*GENERIC_RULES, *FORMAT_RULES)
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each match, in characters.
 
-    Each rule takes its leftmost matches that do not overlap, and then drops the short ones. Those of
-    different rules may overlap; they are sorted by start, and then in the order of the rules.
+    Each rule takes its leftmost matches that do not overlap, and then drops the short ones. Those
+    of different rules may overlap; they are sorted by start, and then in the order of the rules.
 
     A null text has no secrets, and a long one is searched whole. Every row is returned and judged
     by its own text, also if its ``doc_id`` is repeated or null. Other columns are kept, but for one
@@ -85,7 +86,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         if rule not in indexed:
             return found
         bitmap = F.col("candidates")[list(indexed).index(rule)]
-        return F.when(doc_id.isNull() | (bitmap.bitwiseAND(trigram_index.id_bit(doc_id)) != 0), found)
+        is_candidate = bitmap.bitwiseAND(trigram_index.id_bit(doc_id)) != 0
+        return F.when(doc_id.isNull() | is_candidate, found)
 
     spans = (_spans(text, matches(rule), rule, number) for number, rule in enumerate(rules))
     in_order = F.sort_array(F.flatten(F.array_compact(F.array(*spans))))
@@ -115,7 +117,9 @@ def redact_secrets(
         return F.concat_ws("", F.transform(secrets, up_to), rest)
 
     furthest = _running(F.array_prepend(secrets.end, 0), F.greatest)
-    clean = _let(F.split("text", ""), lambda text: _let(furthest, lambda ends: redacted(text, ends)))
+    clean = _let(
+        F.split("text", ""), lambda text: _let(furthest, lambda ends: redacted(text, ends))
+    )
     text = F.when(F.size(secrets) > 0, clean).otherwise(F.col("text"))
     return found.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 

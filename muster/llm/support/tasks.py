@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +77,9 @@ def annotate(
         parts = [to_batch(function(texts)) for _, texts in text_portions(column)]
         return pa.concat_batches(parts).to_struct_array()
 
-    return docs.select(*other_columns(docs, added.names), F.inline(F.array(findings(as_bytes(text)))))
+    return docs.select(
+        *other_columns(docs, added.names), F.inline(F.array(findings(as_bytes(text))))
+    )
 
 
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:

@@ -90,8 +90,8 @@ def fit(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Labels with a null id or value are ignored. An id with both labels is toxic, and one with several
-    texts gives one example. Without examples every score is 0.5.
+    Labels with a null id or value are ignored. An id with both labels is toxic, and one with
+    several texts gives one example. Without examples every score is 0.5.
 
     Args:
         docs: Rows of ``doc_id`` and ``text``.

@@ -42,8 +42,9 @@ class TrigramQuery:
             F.coalesce(postings[part], F.lit(0)) if isinstance(part, str) else part.bitmap(postings)
             for part in sorted(self.parts, key=str)
         )
-        combine = (lambda a, b: a.bitwiseAND(b)) if self.needs_all else (lambda a, b: a.bitwiseOR(b))
-        return reduce(combine, bitmaps, F.lit(-1 if self.needs_all else 0).cast("long"))
+        if self.needs_all:
+            return reduce(lambda a, b: a.bitwiseAND(b), bitmaps, F.lit(-1).cast("long"))
+        return reduce(lambda a, b: a.bitwiseOR(b), bitmaps)
 
 
 ANY_TEXT = TrigramQuery(needs_all=True)
@@ -123,7 +124,7 @@ def _analyse(operation: object, argument: object) -> _Knowledge:
     match operation, argument:
         case syntax.LITERAL, code:
             return _characters([code])
-        case syntax.IN, members if all(kind in (syntax.LITERAL, syntax.RANGE) for kind, _ in members):
+        case syntax.IN, members if dict(members).keys() <= {syntax.LITERAL, syntax.RANGE}:
             bounds = [value if kind is syntax.RANGE else (value, value) for kind, value in members]
             return _characters([code for low, high in bounds for code in range(low, high + 1)])
         case (syntax.SUBPATTERN, (_, _, _, inner)) | (syntax.ATOMIC_GROUP, inner):

@@ -53,7 +53,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, batch_size: int =
     """Each query's ``k`` highest inner products with indexed vectors of another id; all if fewer.
 
     Ties go to the smaller ``vec_id``. Vectors of different lengths count as padded with zeros.
-    Repeated rows each count, as queries and as candidates. With either side empty, so is the result.
+    Repeated rows each count, as queries and as candidates. With either side empty, so is the
+    result.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.

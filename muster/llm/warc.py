@@ -44,8 +44,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the least id is a
     ``response``, and the others are ``revisit`` records that refer to it. Rows that tie for that id
     are all responses, and a null id comes last. A null ``html`` is empty, a null ``url`` is written
-    as ``about:blank``, and what a URL may not contain is percent-encoded. Payloads of any length are
-    written whole. Other columns are ignored, and no rows give no files.
+    as ``about:blank``, and what a URL may not contain is percent-encoded. Payloads of any length
+    are written whole. Other columns are ignored, and no rows give no files.
 
     Each partition becomes one file, which appears under its name only when it is complete. A task
     that is run again therefore replaces its file, and never adds a second.
@@ -126,8 +126,8 @@ def page_inventory(records: DataFrame) -> DataFrame:
     """Describe each archived page by its full payload, following revisits to their responses.
 
     Returns:
-        ``page_id``, ``payload_bytes``, ``payload_digest`` (the SHA-256 of the bytes that were read),
-        ``record_type`` and ``refers_to`` (a revisit's response, by page id). A revisit whose
+        ``page_id``, ``payload_bytes``, ``payload_digest`` (the SHA-256 of the bytes that were
+        read), ``record_type`` and ``refers_to`` (a revisit's response, by page id). A revisit whose
         response is not among the records has nulls for what only that could tell.
     """
     pages = records.where(F.col("record_type").isin("response", "revisit")).select(
@@ -139,7 +139,9 @@ def page_inventory(records: DataFrame) -> DataFrame:
     )
     pages = materialize(pages, "pages")
     responses = pages.where("record_type = 'response'")
-    revisits = pages.where("record_type = 'revisit'").select("page_id", "record_type", "response_id")
+    revisits = pages.where("record_type = 'revisit'").select(
+        "page_id", "record_type", "response_id"
+    )
     revisited = (
         responses.drop("record_type")
         .withColumnRenamed("page_id", "refers_to")

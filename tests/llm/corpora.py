@@ -17,7 +17,9 @@ CLASHING_NAMES = ["block", "row_id", "size", "score", "labels", "spans", "start"
 
 def words(generator: random.Random, n_words: int) -> list[str]:
     """Made-up words, in mixed case and with characters of every UTF-8 width."""
-    return ["".join(generator.choices(SYLLABLES, k=generator.randint(1, 3))) for _ in range(n_words)]
+    return [
+        "".join(generator.choices(SYLLABLES, k=generator.randint(1, 3))) for _ in range(n_words)
+    ]
 
 
 def prose(generator: random.Random, n_words: int) -> str:

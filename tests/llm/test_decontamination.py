@@ -32,8 +32,8 @@ def brute_force(rows, items):
         yield doc_id, len(doc), len(hit), ",".join(sorted(found)), 0 < len(doc) <= 20 * len(hit)
 
 
-@pytest.mark.parametrize("automaton_text_bytes", [1 << 20, 2_000])
-def test_windows_in_odd_documents(spark, automaton_text_bytes):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 2_000])
+def test_windows_in_odd_documents(spark, part_bytes):
     generator = random.Random(0)
     items = [(n, prose(generator, generator.randint(3, 40))) for n in range(20)]
     items += [(20, None), (21, "?!"), (22, items[0][1]), items[1], (None, "an item without id")]
@@ -44,7 +44,7 @@ def test_windows_in_odd_documents(spark, automaton_text_bytes):
         filler = prose(generator, generator.choice([0, 5, 700]))
         rows.append((doc_id, f"{' -- '.join(quoted[0])} {filler}\n{' '.join(quoted[1])}"))
     found = find_contamination(
-        documents(spark, rows), frame(spark, items, ITEMS), automaton_text_bytes=automaton_text_bytes
+        documents(spark, rows), frame(spark, items, ITEMS), automaton_text_bytes=part_bytes
     )
     columns = "doc_id n_words n_hit array_join(items,',') contaminated"
     assert_rows(found, brute_force(rows, items), columns)

@@ -31,8 +31,12 @@ def log_probability(model, ids):
 def test_the_gradient_is_that_of_the_score(model):
     ids = [0, 6, 2, 8, 1, 0, 0, 5, 3, 6]
     windows, _ = model.vocabulary.windows(np.array(ids), np.array([0, len(ids)]))
-    nudged = (Model(model.vocabulary, model.weights + one) for one in 1e-6 * np.eye(model.weights.size))
-    slopes = [(log_probability(model, ids) - log_probability(other, ids)) / 1e-6 for other in nudged]
+    nudged = (
+        Model(model.vocabulary, model.weights + one) for one in 1e-6 * np.eye(model.weights.size)
+    )
+    slopes = [
+        (log_probability(model, ids) - log_probability(other, ids)) / 1e-6 for other in nudged
+    ]
     assert np.allclose(model.gradient(windows) * windows.counted.size, slopes, atol=1e-3)
 
 
@@ -42,7 +46,7 @@ def test_windows_overlap_and_predict_each_token_once(model):
     assert firsts.tolist() == [0, 1, 4, 5]
     with_ends = [9, 0, 6, 2, 8, 1, 0, 9, 3, 9]
     assert windows.targets[windows.counted].tolist() == vocabulary.classes[with_ends].tolist()
-    assert windows.inputs[1:3].tolist() == vocabulary.rows[[[9, 9, 9, 0, 6], [0, 6, 2, 8, 1]]].tolist()
+    assert (windows.inputs[1:3] == vocabulary.rows[[[9, 9, 9, 0, 6], [0, 6, 2, 8, 1]]]).all()
 
 
 def test_no_token_is_predicted_from_a_later_one(model):
@@ -54,7 +58,9 @@ def test_no_token_is_predicted_from_a_later_one(model):
 
 def test_a_score_does_not_depend_on_the_texts_around_it(model):
     texts = [[0, 6, 2, 8], [], [1] * 5_000, [0, 6, 2, 8]]
-    together = model.log10_probabilities(np.array(sum(texts, [])), np.array([0, 4, 4, 5_004, 5_008]))
+    together = model.log10_probabilities(
+        np.array(sum(texts, [])), np.array([0, 4, 4, 5_004, 5_008])
+    )
     assert np.allclose(together * math.log(10), [log_probability(model, ids) for ids in texts])
 
 

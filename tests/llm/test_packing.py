@@ -70,11 +70,15 @@ def test_the_lower_bound_sees_room_that_nothing_fits():
 def test_documents_come_back_from_their_sequences(spark, tokenizer):
     generator = random.Random(1)
     rows = [(n, prose(generator, generator.randint(1, 25))) for n in range(300)]
-    rows += [(None, None), (-1, ""), (-2, "a " * 63), (-3, "a " * 64), (-4, prose(generator, 9_000))]
+    rows += [
+        (None, None), (-1, ""), (-2, "a " * 63), (-3, "a " * 64), (-4, prose(generator, 9_000))
+    ]
     rows += [rows[0]] * 150
     pieces = cut_into_pieces(documents(spark, rows), tokenizer_path(), max_length=64)
     packed = pack(pieces, 64, Evolution(district_size=250))
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()
+    }
 
     found = [
         (one.doc_id, one.piece, one.start, *sequences[one.sequence_id][one.offset :][: one.length])

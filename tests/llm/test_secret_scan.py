@@ -82,7 +82,9 @@ def test_spans_in_odd_documents(spark):
     spans = [(row.doc_id, tuple(map(tuple, row.secrets))) for row in found.collect()]
     assert bag(spans) == bag((doc_id, brute_force(text)) for doc_id, text in rows)
     assert {kind for _, some in spans for *_, kind in some} == {rule.kind for rule in RULES}
-    assert not re.search("Python|Pandas|InArrow", found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Pandas|InArrow", found._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_redaction_replaces_secrets_and_nothing_else(spark):

@@ -70,7 +70,9 @@ def brute_force(rows, length):
         for start in range(len(data) - length + 1):
             if first[data[start : start + length]] < rank:
                 gone[start : start + length] = [True] * length
-        runs = (list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone)
+        runs = (
+            list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone
+        )
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         yield doc_id, len(data), tuple((run[0], run[-1] + 1) for run in runs), kept
 

@@ -15,7 +15,9 @@ LABELS = "doc_id long, toxic int"
 
 def test_the_gradient_is_that_of_the_loss():
     machine = FactorizationMachine(np.random.default_rng(0).normal(size=(5, 3)))
-    rows = SparseRows(np.array([0, 2, 3, 1, 2]), np.array([1, 0.5, 2, 1, 1]), np.array([0, 3, 3, 5]))
+    rows = SparseRows(
+        np.array([0, 2, 3, 1, 2]), np.array([1, 0.5, 2, 1, 1]), np.array([0, 3, 3, 5])
+    )
     labels = np.array([1, 0, 0])
 
     def loss(parameters):
