@@ -10,6 +10,7 @@ from typing import Any, get_args, get_origin
 
 from muster.plans.registry import PLANS, Plan
 from muster.session import build_session
+from muster.storage.scratch import workspace
 from muster.storage.tables import StoredTable
 
 # Help for the arguments that many plans share, where a plan's docstring gives none.
@@ -18,6 +19,10 @@ _COMMON_HELP = {
     "output": "Where the job keeps its tables and checkpoint; a rerun into it resumes.",
     "run_time": "The time that the figures are for, in ISO format; by default now.",
     "collections": "The ids of the collections to report on; by default all.",
+    "principals": "Report only on the devices that one of these may see.",
+    "application": "The one application to report on; by default all.",
+    "collection": "The one collection whose assignments to report on; by default all.",
+    "assignment": "The one assignment to report on; by default all.",
     "servers": "The collection that holds the servers.",
     "workstations": "The collection that holds the workstations.",
     "follow": "Poll for new files every 20 seconds, instead of stopping after those present.",
@@ -88,8 +93,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     plan, table, n_shown = (arguments.pop(name) for name in ("plan", "save", "show"))
     spark = build_session()
-    result = PLANS[plan](spark, **arguments)
-    if table:
-        result = StoredTable(spark, table).replace(result)
-    if n_shown:
-        result.show(n_shown, truncate=False)
+    with workspace(spark):
+        result = PLANS[plan](spark, **arguments)
+        if table:
+            result = StoredTable(spark, table).replace(result)
+        if n_shown:
+            result.show(n_shown, truncate=False)

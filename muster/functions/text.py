@@ -9,9 +9,10 @@ def name_key(name: Column | str) -> Column:
     return F.lower(F.rtrim(name))
 
 
-def like(text: Column | str, pattern: str) -> Column:
+def like(text: Column | str, pattern: Column | str) -> Column:
     """Match the whole text, ignoring case. ``%`` and ``_`` are wildcards; nothing escapes them."""
-    return F.lower(text).like(pattern.lower().replace("\\", "\\\\"))
+    unescaped = F.replace(F.lower(F.lit(pattern)), F.lit("\\"), F.lit("\\\\"))
+    return F.like(F.lower(text), unescaped)
 
 
 def contains(text: Column | str, fragment: str) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.logic import holds
@@ -20,30 +20,17 @@ STATE_KEY = ["topic", "state_code"]
 
 @dataclass(frozen=True)
 class GroupRule:
-    """Which update groups to pick, by ``like`` patterns on their titles.
+    """Picks the update groups whose title is like ``title_like`` and like none of ``excludes``."""
 
-    Attributes:
-        title_like: The pattern that a title must match.
-        excludes: Patterns that it must not match.
-        also_like: A second pattern, to which the exclusions do not apply.
-        newest_only: Keep only the group created last; ties go to the highest id.
-    """
-
-    title_like: str | None
+    title_like: str
     excludes: tuple[str, ...] = ()
-    also_like: str | None = None
-    newest_only: bool = False
 
     def matches(self) -> Column:
         """Whether a group's title fits the patterns."""
-        fits = self._title_is(self.title_like)
+        fits = like("title", self.title_like)
         for pattern in self.excludes:
-            fits &= ~self._title_is(pattern)
-        return fits | self._title_is(self.also_like)
-
-    @staticmethod
-    def _title_is(pattern: str | None) -> Column:
-        return F.lit(False) if pattern is None else like("title", pattern)
+            fits &= ~like("title", pattern)
+        return fits
 
 
 def update_groups(catalog: DataFrame, group_uid: str | None = None) -> DataFrame:
@@ -62,16 +49,7 @@ def pick_groups(groups: DataFrame, rules: Mapping[str, GroupRule], rule_column:
     """One row per rule and group that it picks, with the rule's key in ``rule_column``."""
     matching = F.array(*(F.when(rule.matches(), key) for key, rule in rules.items()))
     picked = groups.withColumn(rule_column, F.explode(matching.cast("array<string>")))
-    newest_first = Window.partitionBy(rule_column).orderBy(
-        F.col("created_at").desc_nulls_last(), F.col("group_id").desc()
-    )
-    keeps_all = F.col(rule_column).isin([key for key in rules if not rules[key].newest_only])
-    return (
-        picked.where(F.col(rule_column).isNotNull())
-        .withColumn("is_newest", F.row_number().over(newest_first) == 1)
-        .where(keeps_all | F.col("is_newest"))
-        .drop("is_newest")
-    )
+    return picked.where(F.col(rule_column).isNotNull())
 
 
 def related_updates(items: DataFrame, catalog: DataFrame, relation_type: int) -> DataFrame:

@@ -74,23 +74,20 @@ def os_census(
         .groupBy("os_name", "os_build")
         .agg(F.count_distinct(name_key("device_name")).alias("n"))
     )
-    classified = reported.select(
-        _product(last_server_2016_build).alias("os"),
-        _release().alias("os_version"),
-        "os_build",
-        "n",
-    )
+    groups = classified(reported, last_server_2016_build).drop("os_name")
     if collapse_equal_counts:
-        classified = classified.distinct()
+        groups = groups.distinct()
+    return groups.groupBy("os", "os_version", "os_type").agg(F.sum("n").alias("n"))
+
+
+def classified(rows: DataFrame, last_server_2016_build: int = LAST_SERVER_2016_BUILD) -> DataFrame:
+    """Set ``os``, ``os_version`` and ``os_type`` by each row's ``os_name`` and ``os_build``."""
     os_type = first_match(
         [(like("os", "WindowsServer%"), "Servers"), (like("os", "Windows%"), "Workstations")],
         default="Unknowns",
     )
-    return (
-        classified.groupBy("os", "os_version")
-        .agg(F.sum("n").alias("n"))
-        .select("os", "os_version", os_type.alias("os_type"), "n")
-    )
+    named = rows.withColumns({"os": _product(last_server_2016_build), "os_version": _release()})
+    return named.withColumn("os_type", os_type)
 
 
 def _dotless_build() -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from muster.functions.logic import first_match, holds
 from muster.operators.catalog import with_state_traits
-from muster.scaling.joins import skew_join
 from muster.scaling.sequences import unbroken_runs
 
 UPDATE_KEY = ["device_id", "update_id"]
@@ -45,13 +44,13 @@ def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_update_status(update_status: DataFrame, latest: DataFrame) -> DataFrame:
-    """Let each pair's latest change replace all its rows; unchanged rows have a null ``seq``."""
-    columns = [*UPDATE_KEY, *UPDATE_STATE, "changed_at"]
-    kept = skew_join(
-        update_status.select(*columns), latest.select(*UPDATE_KEY), UPDATE_KEY, "left_anti"
-    )
-    written = latest.where(~F.col("is_deleted")).select(*columns, "seq")
-    return kept.unionByName(written, allowMissingColumns=True)
+    """Let each pair's latest change replace all its rows; unchanged rows have a null ``seq``.
+
+    A change confirms the state that it reports, so its time is also the row's ``checked_at``.
+    """
+    kept = update_status.join(latest, UPDATE_KEY, "left_anti")
+    written = latest.where(~F.col("is_deleted")).withColumn("checked_at", F.col("changed_at"))
+    return kept.unionByName(written.select(*kept.columns, "seq"), allowMissingColumns=True)
 
 
 def merge_devices(devices: DataFrame, latest: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.text import contains, name_key
@@ -13,21 +13,36 @@ from muster.scaling.ranking import top_per_group
 # What the name of an internet gateway contains.
 GATEWAY_MARK = "cmg"
 
+SCAN_WINDOW = timedelta(hours=12)
 
-def connectivity(
-    devices: DataFrame,
-    run_time: datetime,
-    scan_window: timedelta = timedelta(hours=12),
-    gateway_mark: str = GATEWAY_MARK,
-) -> DataFrame:
+
+def is_gateway_scan() -> Column:
+    """Whether a device's last update scan went through the gateway."""
+    return contains("scan_location", GATEWAY_MARK)
+
+
+def is_recent_scan(run_time: datetime) -> Column:
+    """Whether a device's last update scan lies within ``SCAN_WINDOW``."""
+    return F.col("update_scan_at") > moment(run_time - SCAN_WINDOW)
+
+
+def is_on_gateway() -> Column:
+    """Whether a device is online on the internet, through the gateway."""
+    return F.col("is_online") & F.col("is_on_internet") & contains("access_point", GATEWAY_MARK)
+
+
+def is_on_intranet() -> Column:
+    """Whether a device is online, and not on the internet."""
+    return F.col("is_online") & ~F.col("is_on_internet")
+
+
+def connectivity(devices: DataFrame, run_time: datetime) -> DataFrame:
     """One row: recent scans through the gateway, and names online through it or on the intranet."""
-    scanned = F.col("update_scan_at") > moment(run_time - scan_window)
-    online, outside = F.col("is_online"), F.col("is_on_internet")
     signs = devices.select(
         name_key("device_name").alias("name"),
-        (scanned & contains("scan_location", gateway_mark)).alias("scanned"),
-        (online & outside & contains("access_point", gateway_mark)).alias("on_gateway"),
-        (online & ~outside).alias("on_intranet"),
+        (is_recent_scan(run_time) & is_gateway_scan()).alias("scanned"),
+        is_on_gateway().alias("on_gateway"),
+        is_on_intranet().alias("on_intranet"),
     )
     is_named = F.col("name").isNotNull()
     return (
@@ -46,11 +61,10 @@ def connectivity(
     )
 
 
-def client_versions(devices: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Count each collection's installed agents by version and type."""
+def client_versions(members: DataFrame) -> DataFrame:
+    """Count each collection's installed agents, of its ``member_devices``, by version and type."""
     return (
-        devices.where("is_client")
-        .join(memberships, "device_id")
+        members.where("is_client")
         .groupBy("collection_id", "client_version", "client_type")
         .agg(F.count("*").alias("n"))
     )

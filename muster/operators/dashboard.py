@@ -1,13 +1,16 @@
 """Condensing the datasets of the operations dashboard into the figures that its charts show."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.distribution import OK
-from muster.operators.scoping import with_device_class
+from muster.operators.health import EVALUATION_FAILED, with_health_signs
+from muster.operators.scoping import in_collections, member_devices, with_device_class
+from muster.storage.scratch import materialize
 
 # The panels that have a series per device class, and the column that each one charts.
 CLASS_PANELS = {
@@ -17,6 +20,19 @@ CLASS_PANELS = {
 }
 
 
+def class_members(
+    devices: DataFrame, memberships: DataFrame, classes: Mapping[str, str], run_time: datetime
+) -> DataFrame:
+    """The member devices of the classes, stored once with just what the health panels need."""
+    has_failed = F.col("last_evaluation") == EVALUATION_FAILED
+    narrow = with_health_signs(devices, run_time).select(
+        *("device_id", "push", "is_client", "client_version", "client_type", "signs"),
+        *("last_evaluation", F.when(has_failed, F.col("health_results")).alias("health_results")),
+    )
+    members = member_devices(narrow, in_collections(memberships, classes.values()))
+    return materialize(members, "class-members")
+
+
 def _figures(rows: DataFrame, category: str, *series: tuple[Column | str, str]) -> DataFrame:
     """Unpivot ``(series name, column)`` pairs into ``(category, series, n)`` rows."""
     points = (F.struct(F.lit(name).alias("series"), F.col(n).alias("n")) for name, n in series)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from muster.functions.logic import decode
 from muster.functions.text import name_key
 from muster.operators.localization import localize, wordings
-from muster.scaling.joins import broadcast_if_small, skew_join
+from muster.scaling.joins import broadcast_if_small
 from muster.scaling.ranking import top_per_group
 
 # Values of status_type, and their names.
@@ -30,11 +30,14 @@ REPORT_ORDER = ["assignment_id", "status_type", "enforcement_state", "error_code
 
 
 def deployment_catalog(
-    collections: DataFrame, application: str | None = None, collection_id: str | None = None
+    collections: DataFrame,
+    application: str | None = None,
+    collection_id: str | None = None,
+    assignment_id: str | None = None,
 ) -> DataFrame:
     """Which application is assigned to which collection, under the assignment's greatest policy.
 
-    ``application`` and ``collection_id`` narrow the list without affecting the policy.
+    The optional arguments narrow the list without affecting the policy.
     """
     catalog = (
         collections.select("collection_id", "collection_name", F.inline("deployments"))
@@ -47,6 +50,8 @@ def deployment_catalog(
         catalog = catalog.where(F.col("application") == application)
     if collection_id is not None:
         catalog = catalog.where(F.col("collection_id") == collection_id)
+    if assignment_id is not None:
+        catalog = catalog.where(F.col("assignment_id") == assignment_id)
     return catalog
 
 
@@ -84,7 +89,8 @@ def current_reports(app_assets: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _with_device_column(reports: DataFrame, devices: DataFrame, column: str) -> DataFrame:
-    return skew_join(reports, devices.select("device_id", column), ["device_id"], "left")
+    # Both sides come straight from a shuffle, so adaptive execution can split a cloned device.
+    return reports.join(devices.select("device_id", column), "device_id", "left")
 
 
 def deployment_details(reports: DataFrame, devices: DataFrame) -> DataFrame:

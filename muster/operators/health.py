@@ -1,8 +1,12 @@
-"""The health of the agents: failed installations and checks, silence, and fatal errors."""
+"""The health of the agents: failed installations and checks, silence, and fatal errors.
+
+An argument named ``members`` takes the result of ``scoping.member_devices``.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from muster.functions.logic import holds, total
 from muster.functions.text import name_key
 from muster.functions.times import full_hour, moment
-from muster.operators.identity import renamed_devices, shared_macs
+from muster.operators.identity import count_renames, mac_counts
 from muster.operators.localization import localize, wordings
 from muster.operators.scoping import client_members, in_collections
 from muster.operators.status_log import FATAL_MESSAGE_CODE
@@ -20,13 +24,20 @@ from muster.scaling.ranking import top_per_group
 # The value of devices.last_evaluation after a failed health evaluation.
 EVALUATION_FAILED = 2
 
+SCORECARD_METRICS = (
+    "recent_installs",
+    "duplicate_macs",
+    "identity_drift",
+    "stale_clients",
+    "fatal_errors",
+)
+
 
-def top_push_errors(devices: DataFrame, memberships: DataFrame, k: int = 5) -> DataFrame:
+def top_push_errors(members: DataFrame, k: int = 5) -> DataFrame:
     """Each collection's ``k`` commonest last codes of remote installation, 0 and null included."""
     counts = (
-        devices.where(F.col("push").isNotNull())
-        .select("device_id", "push.error_code")
-        .join(memberships, "device_id")
+        members.where(F.col("push").isNotNull())
+        .select("collection_id", "push.error_code")
         .groupBy("collection_id", "error_code")
         .agg(F.count("*").alias("n"))
     )
@@ -36,12 +47,11 @@ def top_push_errors(devices: DataFrame, memberships: DataFrame, k: int = 5) -> D
     )
 
 
-def failed_health_checks(devices: DataFrame, memberships: DataFrame) -> DataFrame:
+def failed_health_checks(members: DataFrame) -> DataFrame:
     """All check results of members whose last evaluation failed; a blank one if they have none."""
     return (
-        devices.where(F.col("last_evaluation") == EVALUATION_FAILED)
-        .select("device_id", F.explode_outer("health_results").alias("result"))
-        .join(memberships, "device_id")
+        members.where(F.col("last_evaluation") == EVALUATION_FAILED)
+        .withColumn("result", F.explode_outer("health_results"))
         .select("collection_id", "device_id", "member_name", "result.*")
     )
 
@@ -57,10 +67,9 @@ def failed_check_counts(failed_checks: DataFrame, code_names: DataFrame, locale:
     )
 
 
-def newly_installed(devices: DataFrame, run_time: datetime, hours: int = 24) -> DataFrame:
-    """The devices whose agent was assigned at most ``hours`` full-hour marks ago, or later."""
-    since = full_hour(run_time) - timedelta(hours=hours)
-    return devices.where(F.col("assigned_at") >= moment(since)).select("device_id")
+def _is_newly_installed(run_time: datetime, hours: int = 24) -> Column:
+    """Whether a device's agent was assigned at most ``hours`` full-hour marks ago, or later."""
+    return F.col("assigned_at") >= moment(full_hour(run_time) - timedelta(hours=hours))
 
 
 def recent_installs(
@@ -73,44 +82,49 @@ def recent_installs(
     """Count every collection's newly installed client members."""
     counts = (
         client_members(memberships)
-        .join(newly_installed(devices, run_time, hours), "device_id")
+        .join(devices.where(_is_newly_installed(run_time, hours)), "device_id")
         .groupBy("collection_id")
         .agg(F.count("*").alias("n"))
     )
     return _for_every_collection(counts, collections)
 
 
-def stale_devices(devices: DataFrame, run_time: datetime, days: int = 14) -> DataFrame:
-    """The clients whose discovery, hardware scan or software scan is missing or too old."""
+def _last_reports() -> list[Column]:
+    discovery = F.array_max("discovered_at").alias("last_discovery_at")
+    return [discovery, F.col("hardware_scan_at"), F.col("software_scan_at")]
+
+
+def _is_stale(run_time: datetime, days: int = 14) -> Column:
+    """Whether a client's discovery, hardware scan or software scan is missing or too old."""
     cutoff = moment(run_time - timedelta(days=days))
-    reports = ["last_discovery_at", "hardware_scan_at", "software_scan_at"]
-    is_current = reduce(lambda a, b: a & b, (F.col(report) >= cutoff for report in reports))
-    return (
-        devices.where("is_client")
-        .withColumn("last_discovery_at", F.array_max("discovered_at"))
-        .where(~holds(is_current))
-        .select("device_id", *reports)
-    )
+    is_current = reduce(and_, (report >= cutoff for report in _last_reports()))
+    return F.col("is_client") & ~holds(is_current)
 
 
 def stale_clients(
     devices: DataFrame, memberships: DataFrame, run_time: datetime, days: int = 14
 ) -> DataFrame:
     """List each collection's stale client members with the times of their last reports."""
-    stale = stale_devices(devices, run_time, days)
+    stale = devices.where(_is_stale(run_time, days)).select("device_id", *_last_reports())
     members = client_members(memberships).join(stale, "device_id")
     return members.select("collection_id", *stale.columns)
 
 
-def fatal_errors_per_device(
-    devices: DataFrame, status_messages: DataFrame, message_code: int = FATAL_MESSAGE_CODE
+def _fatal_errors_per_machine(
+    status_messages: DataFrame, message_code: int = FATAL_MESSAGE_CODE
 ) -> DataFrame:
-    """``(device_id, n)``: the fatal-error rows logged under each device's NetBIOS name."""
-    per_machine = (
+    return (
         status_messages.where(F.col("message_code") == message_code)
         .groupBy(name_key("machine").alias("machine"))
         .agg(F.count("*").alias("n"))
     )
+
+
+def fatal_errors_per_device(
+    devices: DataFrame, status_messages: DataFrame, message_code: int = FATAL_MESSAGE_CODE
+) -> DataFrame:
+    """``(device_id, n)``: the fatal-error rows logged under each device's NetBIOS name."""
+    per_machine = _fatal_errors_per_machine(status_messages, message_code)
     named = devices.select("device_id", name_key("netbios_name").alias("machine"))
     return skew_join(named.dropna(), per_machine, ["machine"]).select("device_id", "n")
 
@@ -136,37 +150,60 @@ def _for_every_collection(counts: DataFrame, collections: DataFrame) -> DataFram
     return collections.select("collection_id").join(counts, "collection_id", "left").fillna(0)
 
 
+def with_health_signs(devices: DataFrame, run_time: datetime) -> DataFrame:
+    """Add ``signs``: what the scorecard may count for a device, as ``(metric, subject, n)``.
+
+    A MAC counts only if it is shared and a machine name once per fatal error, so those are the
+    subjects of their signs. The rest follows from the device's own row.
+    """
+
+    def sign(metric: str, n: Column, subject: Column | str = "") -> Column:
+        values = {"metric": F.lit(metric), "subject": F.lit(subject), "n": n.cast("long")}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    own = F.array(
+        sign("recent_installs", _is_newly_installed(run_time)),
+        sign("identity_drift", count_renames()),
+        sign("stale_clients", _is_stale(run_time)),
+        sign("fatal_errors", F.lit(1), name_key("netbios_name")),
+    )
+    macs = F.coalesce("macs", F.array())
+    signs = F.concat(
+        own, F.transform(macs, lambda mac: sign("duplicate_macs", F.lit(1), name_key(mac)))
+    )
+    return devices.withColumn("signs", F.filter(signs, lambda one: one.n > 0))
+
+
 def health_scorecard(
-    devices: DataFrame,
-    memberships: DataFrame,
-    status_messages: DataFrame,
-    run_time: datetime,
-    classes: Mapping[str, str],
+    members: DataFrame, fleet: DataFrame, status_messages: DataFrame, classes: Mapping[str, str]
 ) -> DataFrame:
     """Five health counts, with a column for each of ``classes`` (device class to collection).
 
-    ``total`` is a plain sum, so a device in two of the collections counts twice. The findings of
-    all five checks are joined to the memberships at once.
+    ``total`` is a plain sum, so a device in two of the collections counts twice. Both sides of the
+    join are counted per subject first, so a MAC or name that is very common is one row.
+
+    Args:
+        members: The member devices, :func:`with_health_signs`.
+        fleet: All devices among which MACs count as shared.
+        status_messages: The log with the fatal errors.
+        classes: The collection of each device class.
     """
-    one = F.lit(1)
-    checks = {
-        "recent_installs": (newly_installed(devices, run_time), one),
-        "duplicate_macs": (shared_macs(devices), one),
-        "identity_drift": (renamed_devices(devices), one),
-        "stale_clients": (stale_devices(devices, run_time), one),
-        "fatal_errors": (fatal_errors_per_device(devices, status_messages), F.col("n")),
-    }
-    findings = reduce(
-        DataFrame.unionByName,
-        (
-            rows.select("device_id", F.lit(metric).alias("metric"), weight.alias("n"))
-            for metric, (rows, weight) in checks.items()
-        ),
-    )
     is_counted = F.when(
         F.col("metric") == "duplicate_macs", F.col("member_name").isNotNull()
     ).otherwise(F.col("is_client_member"))
-    members = in_collections(memberships, classes.values())
+    signs = (
+        in_collections(members, classes.values())
+        .select("collection_id", "member_name", "is_client_member", F.inline_outer("signs"))
+        .where(is_counted)
+        .groupBy("metric", "subject", "collection_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    shared = mac_counts(fleet).select(F.lit("duplicate_macs"), "mac", F.lit(1))
+    fatal = _fatal_errors_per_machine(status_messages).select(F.lit("fatal_errors"), "machine", "n")
+    weights = shared.union(fatal).toDF("metric", "subject", "weight")
+    weight = F.when(F.col("metric").isin("duplicate_macs", "fatal_errors"), F.col("weight"))
+    findings = signs.join(weights, ["metric", "subject"], "left")
+    findings = findings.withColumn("n", F.col("n") * weight.otherwise(1))
 
     def scorecard_row(metric: str) -> Column:
         is_metric = F.col("metric") == metric
@@ -178,9 +215,7 @@ def health_scorecard(
 
     # One ungrouped aggregate holds all cells, so each metric has its row even without findings.
     return (
-        findings.join(members, "device_id")
-        .where(is_counted)
-        .agg(F.array(*map(scorecard_row, checks)).alias("scorecard"))
+        findings.agg(F.array(*map(scorecard_row, SCORECARD_METRICS)).alias("scorecard"))
         .select(F.inline("scorecard"))
         .withColumn("total", sum(F.col(name.lower()) for name in classes))
     )

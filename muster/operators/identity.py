@@ -11,15 +11,20 @@ from muster.scaling.ranking import top_per_group
 from muster.storage.scratch import materialize
 
 
+def _mac_entries(devices: DataFrame) -> DataFrame:
+    entries = devices.select("device_id", F.explode("macs").alias("mac"))
+    return entries.withColumn("mac", name_key("mac")).dropna(subset="mac")
+
+
+def mac_counts(devices: DataFrame) -> DataFrame:
+    """The addresses that have ``n_fleet`` > 1 entries in the whole fleet."""
+    counts = _mac_entries(devices).groupBy("mac").agg(F.count("*").alias("n_fleet"))
+    return counts.where(F.col("n_fleet") > 1)
+
+
 def shared_macs(devices: DataFrame) -> DataFrame:
-    """The devices' MAC entries whose address has ``n_fleet`` > 1 entries in the whole fleet."""
-    entries = (
-        devices.select("device_id", F.explode("macs").alias("mac"))
-        .withColumn("mac", name_key("mac"))
-        .dropna()
-    )
-    counts = entries.groupBy("mac").agg(F.count("*").alias("n_fleet"))
-    return skew_join(entries, counts.where(F.col("n_fleet") > 1), ["mac"])
+    """The devices' MAC entries whose address is among the :func:`mac_counts`."""
+    return skew_join(_mac_entries(devices), mac_counts(devices), ["mac"])
 
 
 def duplicate_macs(devices: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -33,7 +38,25 @@ def duplicate_macs(devices: DataFrame, memberships: DataFrame) -> DataFrame:
 
 
 def renamed_devices(devices: DataFrame) -> DataFrame:
-    """One row per device, site and distinct pair of its records that disagree on its name.
+    """One row per device, site and distinct pair of its records that disagree on its name."""
+    return (
+        devices.select("device_id", "sites", F.inline(_renames()))
+        .withColumn("site_code", F.explode(_sites()))
+        .drop("sites")
+    )
+
+
+def count_renames() -> Column:
+    """How many rows :func:`renamed_devices` has for a device; null may stand for none."""
+    return F.array_size(_renames()) * F.array_size(_sites())
+
+
+def _sites() -> Column:
+    return F.array_distinct(F.transform("sites", name_key))
+
+
+def _renames() -> Column:
+    """The distinct pairs of a device's records that disagree on its name.
 
     Discovery is compared with the current inventory, and both with the inventory's history. All
     of them lie in the device's own row, so this needs no shuffle.
@@ -55,11 +78,7 @@ def renamed_devices(devices: DataFrame) -> DataFrame:
         F.transform(history, lambda record: pair("identity_current.", record)),
     )
     renames = F.filter(pairs, lambda names: names["device_name"] != names["previous_name"])
-    return (
-        devices.select("device_id", "sites", F.inline(F.array_distinct(renames)))
-        .withColumn("site_code", F.explode(F.array_distinct(F.transform("sites", name_key))))
-        .drop("sites")
-    )
+    return F.array_distinct(renames)
 
 
 def identity_drift(devices: DataFrame, memberships: DataFrame) -> DataFrame:

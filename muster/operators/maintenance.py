@@ -14,8 +14,9 @@ from muster.functions.times import moment, plus_minutes
 from muster.functions.update_codes import CRITICAL, IMPORTANT, is_installed, is_required
 from muster.operators.catalog import of_severity
 from muster.operators.scoping import members_of
-from muster.scaling.joins import broadcast_if_small, skew_join
+from muster.scaling.joins import broadcast_if_small, lookup_join
 from muster.scaling.sequences import merge_intervals
+from muster.storage.scratch import materialize
 
 WINDOW_COLUMNS = [
     "window_name",
@@ -56,30 +57,35 @@ def upcoming_windows(collections: DataFrame, run_time: datetime, days: int = 14)
     )
 
 
-def _inherited(windows: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Give each member its collection's rows, partitioned by device.
+def _schedules(collections: DataFrame, memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each device's ``schedule``, the set of its collections with windows; and each one's windows.
 
-    Shuffling before the join moves two ids per membership and none of the windows.
+    Very many devices share a schedule, so windows are handled once per schedule, not per device.
     """
-    members = members_of(memberships, windows).repartition("device_id")
-    return members.join(broadcast_if_small(windows), "collection_id")
-
-
-def device_periods(collections: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Merge each device's overlapping or touching windows into periods of ``n_windows`` each."""
-    windows = _inherited(_usable_windows(collections), memberships)
-    windows = windows.withColumn("n_windows", F.lit(1))
-    return merge_intervals(windows, ["device_id"], "start_at", "end_at", "n_windows")
+    windows = _usable_windows(collections)
+    schedule = F.array_sort(F.collect_list("collection_id")).alias("schedule")
+    devices = members_of(memberships, windows).groupBy("device_id").agg(schedule)
+    devices = materialize(devices, "schedules")
+    sources = devices.select("schedule").distinct().withColumn(
+        "collection_id", F.explode("schedule")
+    )
+    return devices, sources.join(broadcast_if_small(windows), "collection_id")
 
 
 def effective_device_windows(
     collections: DataFrame, memberships: DataFrame, run_time: datetime, days: int = 14
 ) -> DataFrame:
-    """Each device's periods that are running or start within the next days, unclipped."""
-    return device_periods(collections, memberships).where(
+    """Each device's periods that are running or start within the next days, unclipped.
+
+    A period is made of ``n_windows`` that overlap or touch.
+    """
+    devices, windows = _schedules(collections, memberships)
+    windows = windows.withColumn("n_windows", F.lit(1))
+    periods = merge_intervals(windows, ["schedule"], "start_at", "end_at", "n_windows").where(
         (F.col("end_at") > moment(run_time))
         & (F.col("start_at") < moment(run_time + timedelta(days)))
     )
+    return lookup_join(devices, materialize(periods, "periods"), ["schedule"]).drop("schedule")
 
 
 def patch_window_readiness(
@@ -129,25 +135,20 @@ def installs_outside_windows(
 
     Installs before a device's first window are not judged.
     """
-    per_collection = (
-        _usable_windows(collections)
-        .groupBy("collection_id")
-        .agg(F.collect_list(F.struct("start_at", "end_at")).alias("windows"))
-    )
-    schedules = (
-        _inherited(per_collection, memberships)
-        .groupBy("device_id")
-        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
-        .withColumn("first_start_at", F.array_min("windows.start_at"))
+    devices, windows = _schedules(collections, memberships)
+    schedules = windows.groupBy("schedule").agg(
+        F.collect_set(F.struct("start_at", "end_at")).alias("windows"),
+        F.min("start_at").alias("first_start_at"),
     )
     installed_at = F.col("changed_at")
     installs = update_status.where(is_installed()).select("device_id", "update_id", "changed_at")
+    scheduled = installs.join(devices, "device_id")
     is_outside = ~F.exists(
         "windows",
         lambda window: (window["start_at"] <= installed_at) & (installed_at < window["end_at"]),
     )
     return (
-        skew_join(installs, schedules, ["device_id"])
+        lookup_join(scheduled, materialize(schedules, "windows"), ["schedule"])
         .where(installed_at >= F.col("first_start_at"))
         .select(*installs.columns, F.when(is_outside, installed_at).alias("outside_at"))
         .distinct()

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.line_format import field, line, series, underscored
+from muster.functions.logic import total
 from muster.operators import census, clients, compliance, distribution, downloads
-from muster.operators.scoping import with_device_class
+from muster.operators.scoping import member_devices, with_device_class
 
 # The measurement of each one-row family, and the columns behind its fields.
 CONNECTIVITY_LINE = (
@@ -78,6 +79,17 @@ def _as_text(value: Column | str) -> Column:
     return F.concat_ws("", F.lit("_"), value)
 
 
+def version_series() -> Column:
+    """The series that counts a ``device_class`` and ``client_version``."""
+    return series(F.col("device_class"), {"ClientVersion": "client_version"})
+
+
+def system_series() -> Column:
+    """The series that counts an ``os`` and ``os_version`` of an ``os_type``."""
+    tags = {"OS": _as_text(underscored("os")), "OSVersion": _as_text("os_version")}
+    return series(F.concat("os_type", F.lit("Versions")), tags)
+
+
 def device_lines(
     devices: DataFrame, memberships: DataFrame, classes: Mapping[str, str], run_time: datetime
 ) -> DataFrame:
@@ -85,22 +97,35 @@ def device_lines(
 
     ``classes`` maps each device class, such as ``Servers``, to the collection that holds it.
     """
-    versions = _count_lines(
-        with_device_class(clients.client_versions(devices, memberships), classes),
-        series(F.col("device_class"), {"ClientVersion": "client_version"}),
-        F.lit("Count"),
-        "n",
+    versions = with_device_class(
+        clients.client_versions(member_devices(devices, memberships)), classes
     )
-    os_tags = {"OS": _as_text(underscored("os")), "OSVersion": _as_text("os_version")}
-    systems = _count_lines(
-        census.os_census(devices),
-        series(F.concat("os_type", F.lit("Versions")), os_tags),
-        F.lit("Count"),
-        "n",
+    return _device_families(
+        clients.connectivity(devices, run_time),
+        _count_lines(versions, version_series(), F.lit("Count"), "n"),
+        _count_lines(census.os_census(devices), system_series(), F.lit("Count"), "n"),
     )
-    connections = with_line(clients.connectivity(devices, run_time), *CONNECTIVITY_LINE)
+
+
+def live_device_lines(totals: DataFrame, recent_scans: DataFrame) -> DataFrame:
+    """The same lines as :func:`device_lines`, from the running counts of ``live_counts``."""
+
+    def counted(family: str, count: str) -> DataFrame:
+        figures = totals.where((F.col("family") == family) & (F.col("n_devices") > 0))
+        return figures.select(line(F.col("figure"), field(F.lit("Count"), count)).alias("line"))
+
+    figures = totals.where(F.col("family") == "connectivity").select("figure", "n_names")
+    figures = figures.union(recent_scans.select(F.lit("gateway_scans"), "change"))
+    _, fields = CONNECTIVITY_LINE
+    sums = (total("n_names", F.col("figure") == name).alias(name) for name in fields.values())
+    return _device_families(
+        figures.agg(*sums), counted("client_versions", "n_devices"), counted("os_census", "n_names")
+    )
+
+
+def _device_families(connections: DataFrame, versions: DataFrame, systems: DataFrame) -> DataFrame:
     return (
-        _family("connectivity", connections)
+        _family("connectivity", with_line(connections, *CONNECTIVITY_LINE))
         .unionByName(_family("client_versions", versions))
         .unionByName(_family("os_census", systems))
     )

@@ -1,114 +1,82 @@
 """Compliance profiles: which devices are measured against which update groups."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muster.functions.logic import decode, first_match
-from muster.functions.text import qualified_name
+from muster.functions.logic import first_match, holds
+from muster.functions.text import like, qualified_name
 from muster.functions.update_codes import is_required
-from muster.operators.catalog import (
-    CONTAINS,
-    STATE_KEY,
-    GroupRule,
-    pick_groups,
-    related_updates,
-    update_groups,
-)
+from muster.operators.catalog import CONTAINS, STATE_KEY, related_updates, update_groups
 from muster.operators.scoping import in_collections
 from muster.scaling.joins import broadcast_if_small
 from muster.storage.scratch import materialize
 
 UP_TO_DATE = "Up To Date"
 
-# Profiles are settings that people write. More than this many means that the table is corrupt.
-MAX_PROFILES = 1_000
+# Up to this many collection ids are also handed to the scan of the memberships. That only saves
+# reading: the join to the profiles gives the same rows without it.
+_MAX_IDS_IN_A_FILTER = 1_000
 
 
-@dataclass(frozen=True)
-class Profile:
-    """A collection whose members are judged on the update groups that ``rule`` picks."""
+def load_profiles(collections: DataFrame, labels: Iterable[str] | None = None) -> DataFrame:
+    """The profiles, or those with the given labels, from the collections' settings.
 
-    collection_id: str
-    label: str | None
-    device_class: str | None
-    rule: GroupRule
+    A profile picks the update groups whose title is like ``title_like`` and none of ``excludes``,
+    or like ``also_like``; with ``newest_only``, just the one created last, and on a tie that
+    with the highest id.
+    """
+    profiles = collections.where(F.col("profile").isNotNull()).select("collection_id", "profile.*")
+    return profiles if labels is None else profiles.where(F.col("label").isin(list(labels)))
 
 
-def load_profiles(collections: DataFrame, labels: Iterable[str] | None = None) -> list[Profile]:
-    """Read the profiles, or those with the given labels, from the collections' settings.
+def picked_groups(profiles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per profile (``collection_id``, ``label``) and update group that it picks.
 
-    Having them as values turns their patterns into plain filters, and lets the scan of the
-    memberships skip all other collections.
+    Patterns cannot be joined by key, but both sides are settings, which do not grow with the fleet.
     """
-    settings = collections.where(F.col("profile").isNotNull()).select("collection_id", "profile.*")
-    if labels is not None:
-        settings = settings.where(F.col("label").isin(list(labels)))
-    rows = settings.take(MAX_PROFILES + 1)
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} collections have a compliance profile")
-    return [
-        Profile(
-            row.collection_id,
-            row.label,
-            row.device_class,
-            GroupRule(
-                row.title_like, tuple(row.excludes or ()), row.also_like, bool(row.newest_only)
-            ),
-        )
-        for row in sorted(rows, key=lambda row: row.collection_id)
-    ]
-
-
-def with_profile_names(rows: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """Add the ``label`` and ``device_class`` of each row's ``collection_id``."""
-    labels = {profile.collection_id: profile.label for profile in profiles}
-    classes = {profile.collection_id: profile.device_class for profile in profiles}
-    return rows.withColumns(
-        {
-            "label": decode(F.col("collection_id"), labels).cast("string"),
-            "device_class": decode(F.col("collection_id"), classes).cast("string"),
-        }
-    )
 
+    def title_is(pattern: Column) -> Column:
+        return holds(like("title", pattern))
 
-def picked_groups(profiles: Sequence[Profile], catalog: DataFrame) -> DataFrame:
-    """One row per profile (``collection_id``) and update group that it picks."""
-    rules = {profile.collection_id: profile.rule for profile in profiles}
-    return pick_groups(update_groups(catalog), rules, "collection_id")
+    fits = title_is(F.col("title_like")) & ~F.exists(F.coalesce("excludes", F.array()), title_is)
+    newest_first = Window.partitionBy("collection_id").orderBy(
+        F.desc_nulls_last("created_at"), F.desc("group_id")
+    )
+    groups = update_groups(catalog)
+    picked = (
+        groups.join(broadcast_if_small(profiles), fits | title_is(F.col("also_like")))
+        .withColumn("place", F.row_number().over(newest_first))
+        .where(~holds(F.col("newest_only")) | (F.col("place") == 1))
+    )
+    return materialize(picked.select("collection_id", "label", *groups.columns), "picked-groups")
 
 
-def describe_picked_groups(profiles: Sequence[Profile], catalog: DataFrame) -> DataFrame:
+def describe_picked_groups(profiles: DataFrame, catalog: DataFrame) -> DataFrame:
     """The picked groups with the profile's label and the number of updates in each."""
-    groups = picked_groups(profiles, catalog)
     sizes = (
         related_updates(update_groups(catalog), catalog, CONTAINS)
         .groupBy("group_id")
         .agg(F.count_distinct("update_id").alias("n_updates"))
     )
-    return with_profile_names(groups.join(sizes, "group_id", "left"), profiles).select(
-        "collection_id",
-        "label",
-        "group_id",
-        "title",
-        "created_at",
-        F.coalesce("n_updates", F.lit(0)).alias("n_updates"),
-    )
+    n_updates = F.coalesce("n_updates", F.lit(0)).alias("n_updates")
+    described = picked_groups(profiles, catalog).join(sizes, "group_id", "left")
+    return described.select("collection_id", "label", "group_id", "title", "created_at", n_updates)
 
 
-def profile_members(
-    profiles: Sequence[Profile], memberships: DataFrame, devices: DataFrame
-) -> DataFrame:
+def profile_members(profiles: DataFrame, memberships: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per profile and member, with what the inventory knows of the device.
 
     ``missing`` names the first record that the member lacks (``no_device``, ``no_computer`` or
     ``no_os``) and is null if it can be judged. ``inventory_name`` and ``discovered_name`` are
     its qualified names by hardware inventory and by discovery.
     """
-    collection_ids = [profile.collection_id for profile in profiles]
-    members = in_collections(memberships, collection_ids).select("collection_id", "device_id")
+    some = profiles.select("collection_id").take(_MAX_IDS_IN_A_FILTER + 1)
+    if len(some) <= _MAX_IDS_IN_A_FILTER:
+        memberships = in_collections(memberships, (row.collection_id for row in some))
+    names = broadcast_if_small(profiles.select("collection_id", "label", "device_class"))
+    members = memberships.select("collection_id", "device_id").join(names, "collection_id")
     inventory = devices.select(
         "device_id",
         "vm_host",
@@ -125,16 +93,13 @@ def profile_members(
             (~F.col("has_os"), "no_os"),
         ]
     )
-    members = members.join(inventory, "device_id", "left").withColumn("missing", missing)
-    return with_profile_names(members, profiles)
+    return members.join(inventory, "device_id", "left").withColumn("missing", missing)
 
 
 class Baseline:
     """The updates that the profiles demand, ready to be applied to any status rows."""
 
-    def __init__(
-        self, profiles: Sequence[Profile], catalog: DataFrame, code_names: DataFrame
-    ) -> None:
+    def __init__(self, profiles: DataFrame, catalog: DataFrame, code_names: DataFrame) -> None:
         self.groups = picked_groups(profiles, catalog)
         demands = related_updates(self.groups, catalog, CONTAINS)
         self._demands = broadcast_if_small(demands.select("collection_id", "update_id").distinct())

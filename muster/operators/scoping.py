@@ -17,6 +17,11 @@ def client_members(memberships: DataFrame) -> DataFrame:
     return memberships.where("is_client_member").select("collection_id", "device_id")
 
 
+def member_devices(devices: DataFrame, memberships: DataFrame) -> DataFrame:
+    """One row per collection and member that has a device row, with the columns of both."""
+    return devices.join(memberships, "device_id")
+
+
 def in_collections(rows: DataFrame, collection_ids: Iterable[str] | None) -> DataFrame:
     """Keep the rows of the named collections, or with ``None`` those of all."""
     if collection_ids is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from muster.functions.logic import first_match, holds
 from muster.functions.text import name_key
 from muster.functions.times import moment, time_slot
-from muster.scaling.joins import skew_join
+from muster.scaling.joins import lookup_join
 from muster.scaling.ranking import frequent_values
 from muster.scaling.sequences import merge_intervals
 from muster.storage.scratch import materialize
@@ -74,7 +74,7 @@ def component_errors(
     )
     counts = materialize(per_registration(counts, registered_components(site_systems)), "errors")
     totals = counts.groupBy("component").agg(F.sum("n").alias("component_total"))
-    return skew_join(counts, totals, ["component"]).select(*counts.columns, "component_total")
+    return lookup_join(counts, totals, ["component"]).select(*counts.columns, "component_total")
 
 
 def burst_fragments(distinct_errors: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -94,6 +94,20 @@ def burst_fragments(distinct_errors: DataFrame, max_gap: timedelta) -> DataFrame
     )
 
 
+def within_reach(bursts: DataFrame, fragments: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The bursts that new fragments could join: those near the stretch that they cover on a day."""
+    stretches = fragments.groupBy(*BURST_KEY, F.col("first_at").cast("date")).agg(
+        (F.min("first_at") - F.lit(max_gap)).alias("reach_from"),
+        (F.max("last_at") + F.lit(max_gap)).alias("reach_to"),
+    )
+    return (
+        bursts.join(stretches.select(*BURST_KEY, "reach_from", "reach_to"), BURST_KEY)
+        .where((F.col("last_at") >= F.col("reach_from")) & (F.col("first_at") <= F.col("reach_to")))
+        .select(*bursts.columns)
+        .distinct()
+    )
+
+
 def merge_bursts(fragments: DataFrame, max_gap: timedelta) -> DataFrame:
     """Merge fragments, or earlier bursts and new fragments, that are at most ``max_gap`` apart."""
     return merge_intervals(fragments, BURST_KEY, "first_at", "last_at", "n_messages", max_gap)

@@ -34,6 +34,9 @@ def update_status_merge(
 ) -> DataFrame:
     """Bring the exported update status up to date with the change feed, and store it.
 
+    The table has all status columns, so any report can read it. Returned are those that changes
+    carry, with the number of the change that set them.
+
     Args:
         output: Receives the tables ``update_status``, ``latest_changes`` and ``quarantine``. Use
             one folder for all feeds that follow one export.
@@ -45,7 +48,7 @@ def update_status_merge(
     quarantine.replace(changes.unusable_update_changes(_with_earlier(feed, quarantine)))
     latest = _remember_latest(changes.update_changes(feed), changes.UPDATE_KEY, output)
     merged = changes.merge_update_status(update_status, latest)
-    return StoredTable(spark, f"{output}/update_status").replace(merged)
+    return StoredTable(spark, f"{output}/update_status").replace(merged).drop("checked_at")
 
 
 def device_changes_merge(

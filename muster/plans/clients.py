@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators import census, clients, overlap, scoping, users
 from muster.plans import site
+from muster.plans.viewer import View
 from muster.sources.export import Export
 from muster.sources.settings import exported_settings
 
@@ -19,12 +20,14 @@ def connectivity(
 
 
 def client_versions(
-    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    collections: Sequence[str] | None = None,
+    principals: Sequence[str] | None = None,
 ) -> DataFrame:
     """Count each collection's agents by version and type, to follow an agent upgrade."""
-    export = Export(spark, source)
-    members = scoping.in_collections(export.memberships, collections)
-    return clients.client_versions(export.devices, members)
+    return clients.client_versions(View(spark, source, collections, principals).members())
 
 
 def signature_versions(spark: SparkSession, source: str) -> DataFrame:

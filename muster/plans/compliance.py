@@ -6,15 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.functions.logic import holds
 from muster.operators import compliance
 from muster.operators.profiles import (
     Baseline,
-    Profile,
     describe_picked_groups,
     load_profiles,
     profile_members,
 )
 from muster.plans import site
+from muster.scaling.concurrency import side_by_side
 from muster.sources.export import Export
 from muster.sources.settings import exported_settings
 from muster.storage.scratch import materialize, scratch_folder
@@ -33,11 +34,14 @@ COMPLIANCE_TABLES = (
 class _Assessment:
     """The members of some profiles, judged on the tables of an export."""
 
-    def __init__(self, export: Export, profiles: Sequence[Profile] | None = None) -> None:
+    def __init__(self, export: Export, profiles: DataFrame | None = None) -> None:
         export.load(*COMPLIANCE_TABLES)
         profiles = load_profiles(export.collections) if profiles is None else profiles
-        self.members = profile_members(profiles, export.memberships, export.devices)
-        self.baseline = Baseline(profiles, export.update_catalog, export.code_names)
+        self.members, self.baseline = side_by_side(
+            export.spark,
+            lambda: profile_members(profiles, export.memberships, export.devices),
+            lambda: Baseline(profiles, export.update_catalog, export.code_names),
+        )
         self.open_states = self.baseline.open_states(export.update_status)
 
     def judged(self) -> DataFrame:
@@ -118,7 +122,7 @@ def legacy_count_differences(spark: SparkSession, source: str) -> DataFrame:
 
 def compliance_snapshot_refresh(
     spark: SparkSession,
-    source: str,
+    source: str | Export,
     *,
     output: str | None = None,
     run_time: datetime = site.EXPORT_TIME,
@@ -135,11 +139,11 @@ def compliance_snapshot_refresh(
         labels: The labels to rebuild; by default those of all profiles.
         clear: Labels to empty instead, such as those of retired profiles.
     """
-    export = Export(spark, source)
+    export = Export.of(spark, source)
     profiles = load_profiles(export.collections, labels)
-    rebuilt = [profile for profile in profiles if profile.label not in clear]
+    rebuilt = profiles.where(~holds(F.col("label").isin(list(clear))))
     snapshot = compliance.stamped(_Assessment(export, rebuilt).snapshot(), run_time)
-    replaced = {*(labels or ()), *clear, *(profile.label for profile in profiles)}
+    replaced = {*(labels or (row.label for row in profiles.select("label").collect())), *clear}
     table = LabelledTable(spark, output or scratch_folder(spark, "snapshot"))
     return table.replace_labels(snapshot, replaced)
 

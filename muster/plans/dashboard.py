@@ -6,14 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.operators import clients, distribution, health, patching, status_log
-from muster.operators.dashboard import dashboard_figures
-from muster.operators.scoping import in_collections, visible_to
+from muster.operators.dashboard import class_members, dashboard_figures
 from muster.plans import site
 from muster.plans.compliance import COMPLIANCE_TABLES
-from muster.scaling.concurrency import for_each
+from muster.plans.viewer import View
+from muster.scaling.concurrency import once
 from muster.sources.export import Export
-from muster.storage.scratch import scratch_folder
-from muster.storage.tables import StoredTable
+from muster.storage.scratch import scratch_folder, workspace
+from muster.storage.tables import replace_together
 
 
 def operations_dashboard(
@@ -30,7 +30,7 @@ def operations_dashboard(
     """Store the dashboard's datasets on health, errors, content and patching; return its figures.
 
     Args:
-        output: Receives one table per panel, which replaces that of the previous run.
+        output: Receives one table per panel, once all of them have been computed.
         principals: Count only the devices that one of these may see.
         locale: The language in which to name the health checks.
     """
@@ -38,18 +38,17 @@ def operations_dashboard(
     export.load("status_messages", "site_systems", *COMPLIANCE_TABLES)
     output = output or scratch_folder(spark, "dashboard")
     classes = site.device_classes(servers, workstations)
-    devices = visible_to(export.devices, export.collections, export.memberships, principals)
-    memberships = visible_to(export.memberships, export.collections, export.memberships, principals)
-    members = in_collections(memberships, [servers, workstations])
+    view = View(spark, export, None, principals)
+    members = once(lambda: class_members(export.devices, view.memberships, classes, run_time))
 
     panels = {
-        "top_push_errors": lambda: health.top_push_errors(devices, members),
+        "top_push_errors": lambda: health.top_push_errors(members()),
         "failed_check_counts": lambda: health.failed_check_counts(
-            health.failed_health_checks(devices, members), export.code_names, locale
+            health.failed_health_checks(members()), export.code_names, locale
         ),
-        "client_versions": lambda: clients.client_versions(devices, members),
+        "client_versions": lambda: clients.client_versions(members()),
         "health_scorecard": lambda: health.health_scorecard(
-            devices, members, export.status_messages, run_time, classes
+            members(), view.devices, export.status_messages, classes
         ),
         "component_errors": lambda: status_log.component_errors(
             export.status_messages, export.site_systems, run_time
@@ -59,15 +58,12 @@ def operations_dashboard(
         ),
         "update_group_summary": lambda: patching.update_group_summary(
             export.collections,
-            memberships,
-            devices,
+            view.memberships,
+            export.devices,
             export.update_status,
             export.update_catalog,
             run_time,
         ),
     }
-
-    def store(panel: str) -> DataFrame:
-        return StoredTable(spark, f"{output}/{panel}").replace(panels[panel]())
-
-    return dashboard_figures(for_each(spark, panels, store), classes)
+    with workspace(spark):
+        return dashboard_figures(replace_together(spark, output, panels), classes)

@@ -1,4 +1,8 @@
-"""Application rollouts."""
+"""Application rollouts.
+
+The reports can be narrowed to one ``application``, to the assignments of one ``collection``, to one
+``assignment``, and to the devices that some ``principals`` may see.
+"""
 
 from collections.abc import Sequence
 
@@ -9,12 +13,23 @@ from muster.operators.scoping import visible_to
 from muster.plans import site
 from muster.sources.export import Export
 from muster.storage.scratch import scratch_folder
-from muster.storage.tables import StoredTable
+from muster.storage.tables import Replacement, StoredTable
 
 
-def _current_reports(export: Export) -> DataFrame:
-    catalog = deployments.deployment_catalog(export.collections)
-    return deployments.current_reports(export.app_assets, catalog)
+def _current_reports(
+    export: Export,
+    application: str | None = None,
+    collection: str | None = None,
+    assignment: str | None = None,
+    principals: Sequence[str] | None = None,
+) -> DataFrame:
+    catalog = deployments.deployment_catalog(
+        export.collections, application, collection, assignment
+    )
+    reports = deployments.current_reports(export.app_assets, catalog)
+    if principals is None:
+        return reports
+    return visible_to(reports, export.collections, export.memberships, principals)
 
 
 def deployment_catalog(
@@ -41,34 +56,41 @@ def deployment_report(
     output: str | None = None,
     application: str | None = None,
     collection: str | None = None,
+    assignment: str | None = None,
     principals: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store and return every machine's state for every assignment, with shares and subtotals.
 
     Args:
-        output: Receives the tables ``details``, ``status_shares`` and ``subtotals``.
-        application: The one application to report on; by default all.
-        collection: The one collection whose assignments to report on; by default all.
-        principals: Report only on the devices that one of these may see.
+        output: Receives the tables ``details``, ``status_shares`` and ``subtotals``, once all of
+            them have been computed.
     """
     export = Export(spark, source)
-    export.load("app_assets", "collections", "devices", "memberships")
+    export.load("app_assets", "collections", "devices")
     output = output or scratch_folder(spark, "deployment-report")
-    catalog = deployments.deployment_catalog(export.collections, application, collection)
-    reports = deployments.current_reports(export.app_assets, catalog)
-    reports = visible_to(reports, export.collections, export.memberships, principals)
-    details = StoredTable(spark, f"{output}/details").replace(
-        deployments.deployment_details(reports, export.devices).orderBy(*deployments.REPORT_ORDER)
-    )
-    subtotals = deployments.machine_rollup(details)
-    subtotals = StoredTable(spark, f"{output}/subtotals").replace(subtotals)
-    shares = deployments.status_share_of_rollup(subtotals)
-    StoredTable(spark, f"{output}/status_shares").replace(shares)
-    return details
+
+    def prepare(table: str, rows: DataFrame) -> Replacement:
+        return StoredTable(spark, f"{output}/{table}").prepare(rows)
+
+    reports = _current_reports(export, application, collection, assignment, principals)
+    rows = deployments.deployment_details(reports, export.devices)
+    details = prepare("details", rows.orderBy(*deployments.REPORT_ORDER))
+    subtotals = prepare("subtotals", deployments.machine_rollup(details.rows))
+    shares = prepare("status_shares", deployments.status_share_of_rollup(subtotals.rows))
+    for table in (details, subtotals, shares):
+        table.publish()
+    return details.rows
 
 
 def deployment_report_localized(
-    spark: SparkSession, source: str, *, locale: str = site.LOCALE
+    spark: SparkSession,
+    source: str,
+    *,
+    application: str | None = None,
+    collection: str | None = None,
+    assignment: str | None = None,
+    principals: Sequence[str] | None = None,
+    locale: str = site.LOCALE,
 ) -> DataFrame:
     """List every machine's state for every assignment, with the codes put into words.
 
@@ -76,19 +98,38 @@ def deployment_report_localized(
         locale: The language of the words. A code without a wording in it is shown as its key.
     """
     export = Export(spark, source)
-    return deployments.localized_details(
-        _current_reports(export), export.devices, export.code_names, locale
-    )
+    reports = _current_reports(export, application, collection, assignment, principals)
+    return deployments.localized_details(reports, export.devices, export.code_names, locale)
 
 
-def deployment_status_share(spark: SparkSession, source: str) -> DataFrame:
+def deployment_status_share(
+    spark: SparkSession,
+    source: str,
+    *,
+    application: str | None = None,
+    collection: str | None = None,
+    assignment: str | None = None,
+    principals: Sequence[str] | None = None,
+) -> DataFrame:
     """Show how far each assignment has got: the share of its machines in each status."""
-    return deployments.status_share(_current_reports(Export(spark, source)))
+    export = Export(spark, source)
+    reports = _current_reports(export, application, collection, assignment, principals)
+    return deployments.status_share(reports)
 
 
-def deployment_rollup(spark: SparkSession, source: str) -> DataFrame:
+def deployment_rollup(
+    spark: SparkSession,
+    source: str,
+    *,
+    application: str | None = None,
+    collection: str | None = None,
+    assignment: str | None = None,
+    principals: Sequence[str] | None = None,
+) -> DataFrame:
     """Count each assignment's machines per enforcement state, with subtotals and a total."""
-    return deployments.machine_rollup(_current_reports(Export(spark, source)))
+    export = Export(spark, source)
+    reports = _current_reports(export, application, collection, assignment, principals)
+    return deployments.machine_rollup(reports)
 
 
 def deployment_error_hotspots(spark: SparkSession, source: str) -> DataFrame:

@@ -7,28 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.models import segments
 from muster.operators import health, identity, triage
-from muster.operators.scoping import in_collections
+from muster.operators.scoping import in_collections, member_devices
 from muster.plans import site
+from muster.plans.viewer import View
 from muster.sources.export import Export
 from muster.storage.scratch import materialize, scratch_folder
 from muster.storage.tables import StoredTable
 
 
 def top_push_errors(
-    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    collections: Sequence[str] | None = None,
+    principals: Sequence[str] | None = None,
 ) -> DataFrame:
     """Show why remote agent installations fail: each collection's five commonest codes."""
-    export = Export(spark, source)
-    return health.top_push_errors(export.devices, in_collections(export.memberships, collections))
+    return health.top_push_errors(View(spark, source, collections, principals).members())
 
 
 def failed_health_checks(
-    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    collections: Sequence[str] | None = None,
+    principals: Sequence[str] | None = None,
 ) -> DataFrame:
     """List the check results of each collection's members that failed their last evaluation."""
-    export = Export(spark, source)
-    members = in_collections(export.memberships, collections)
-    return health.failed_health_checks(export.devices, members)
+    return health.failed_health_checks(View(spark, source, collections, principals).members())
 
 
 def failed_check_counts(
@@ -36,6 +42,7 @@ def failed_check_counts(
     source: str,
     *,
     collections: Sequence[str] | None = None,
+    principals: Sequence[str] | None = None,
     locale: str = site.LOCALE,
 ) -> DataFrame:
     """Count the results of failed evaluations per collection and check.
@@ -43,8 +50,9 @@ def failed_check_counts(
     Args:
         locale: The language in which to name the checks.
     """
-    results = failed_health_checks(spark, source, collections=collections)
-    return health.failed_check_counts(results, Export(spark, source).code_names, locale)
+    view = View(spark, source, collections, principals)
+    results = health.failed_health_checks(view.members())
+    return health.failed_check_counts(results, view.export.code_names, locale)
 
 
 def recent_installs(
@@ -52,6 +60,7 @@ def recent_installs(
     source: str,
     *,
     collections: Sequence[str] | None = None,
+    principals: Sequence[str] | None = None,
     run_time: datetime = site.EXPORT_TIME,
     hours: int = 24,
 ) -> DataFrame:
@@ -60,9 +69,9 @@ def recent_installs(
     Args:
         hours: How many full-hour marks ago an installation may lie.
     """
-    export = Export(spark, source)
-    wanted = in_collections(export.collections, collections)
-    return health.recent_installs(wanted, export.memberships, export.devices, run_time, hours)
+    view = View(spark, source, collections, principals)
+    wanted = in_collections(view.export.collections, collections)
+    return health.recent_installs(wanted, view.memberships, view.export.devices, run_time, hours)
 
 
 def stale_clients(
@@ -70,6 +79,7 @@ def stale_clients(
     source: str,
     *,
     collections: Sequence[str] | None = None,
+    principals: Sequence[str] | None = None,
     run_time: datetime = site.EXPORT_TIME,
     days: int = 14,
 ) -> DataFrame:
@@ -78,34 +88,46 @@ def stale_clients(
     Args:
         days: How long a client may stay silent.
     """
-    export = Export(spark, source)
-    members = in_collections(export.memberships, collections)
-    return health.stale_clients(export.devices, members, run_time, days)
+    view = View(spark, source, collections, principals)
+    return health.stale_clients(view.export.devices, view.memberships, run_time, days)
 
 
 def fatal_errors(
-    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    collections: Sequence[str] | None = None,
+    principals: Sequence[str] | None = None,
 ) -> DataFrame:
     """Count the fatal errors that each collection's clients have ever logged."""
-    export = Export(spark, source)
+    view = View(spark, source, collections, principals)
+    export = view.export
     wanted = in_collections(export.collections, collections)
-    return health.fatal_errors(wanted, export.memberships, export.devices, export.status_messages)
+    return health.fatal_errors(wanted, view.memberships, export.devices, export.status_messages)
 
 
 def duplicate_macs(
-    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    collections: Sequence[str] | None = None,
+    principals: Sequence[str] | None = None,
 ) -> DataFrame:
-    """List the members whose MAC address is listed more than once anywhere in the fleet."""
-    export = Export(spark, source)
-    return identity.duplicate_macs(export.devices, in_collections(export.memberships, collections))
+    """List the members whose MAC address is listed more than once among all visible devices."""
+    view = View(spark, source, collections, principals)
+    return identity.duplicate_macs(view.devices, view.memberships)
 
 
 def identity_drift(
-    spark: SparkSession, source: str, *, collections: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    collections: Sequence[str] | None = None,
+    principals: Sequence[str] | None = None,
 ) -> DataFrame:
     """List the clients whose one id has gone by several names, a sign of cloned machines."""
-    export = Export(spark, source)
-    return identity.identity_drift(export.devices, in_collections(export.memberships, collections))
+    view = View(spark, source, collections, principals)
+    return identity.identity_drift(view.export.devices, view.memberships)
 
 
 def duplicate_device_clusters(spark: SparkSession, source: str) -> DataFrame:
@@ -120,12 +142,16 @@ def health_scorecard(
     run_time: datetime = site.EXPORT_TIME,
     servers: str = site.SERVERS,
     workstations: str = site.WORKSTATIONS,
+    principals: Sequence[str] | None = None,
 ) -> DataFrame:
     """Compare servers and workstations on five counts of agent health."""
-    export = Export(spark, source)
-    classes = site.device_classes(servers, workstations)
+    view = View(spark, source, [servers, workstations], principals)
+    signed = health.with_health_signs(view.export.devices, run_time)
     return health.health_scorecard(
-        export.devices, export.memberships, export.status_messages, run_time, classes
+        member_devices(signed, view.memberships),
+        view.devices,
+        view.export.status_messages,
+        site.device_classes(servers, workstations),
     )
 
 

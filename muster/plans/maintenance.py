@@ -8,7 +8,7 @@ from muster.operators import maintenance, window_plans
 from muster.plans import site
 from muster.sources.export import Export
 from muster.storage.scratch import scratch_folder
-from muster.storage.tables import StoredTable
+from muster.storage.tables import StoredTable, replace_together
 
 
 def patch_calendar(spark: SparkSession, source: str) -> DataFrame:
@@ -23,19 +23,21 @@ def maintenance_window_reset(
     """Replace the windows of every collection that has a valid plan, and return all windows.
 
     Args:
-        output: Receives the tables ``invalid_plans``, ``removed_windows`` and, last, ``windows``.
+        output: Receives the tables ``invalid_plans``, ``removed_windows`` and ``windows``.
     """
     collections = Export(spark, source).collections
     output = output or scratch_folder(spark, "window-reset")
-    StoredTable(spark, f"{output}/invalid_plans").replace(window_plans.invalid_plans(collections))
-    removed = window_plans.replaced_windows(collections)
-    StoredTable(spark, f"{output}/removed_windows").replace(removed)
-    return StoredTable(spark, f"{output}/windows").replace(window_plans.reset_windows(collections))
+    tables = {
+        "invalid_plans": lambda: window_plans.invalid_plans(collections),
+        "removed_windows": lambda: window_plans.replaced_windows(collections),
+        "windows": lambda: window_plans.reset_windows(collections),
+    }
+    return replace_together(spark, output, tables)["windows"]
 
 
 def upcoming_windows_refresh(
     spark: SparkSession,
-    source: str,
+    source: str | Export,
     *,
     output: str | None = None,
     run_time: datetime = site.EXPORT_TIME,
@@ -45,7 +47,7 @@ def upcoming_windows_refresh(
     Args:
         output: The table, which is created if it is absent.
     """
-    windows = maintenance.upcoming_windows(Export(spark, source).collections, run_time)
+    windows = maintenance.upcoming_windows(Export.of(spark, source).collections, run_time)
     return StoredTable(spark, output or scratch_folder(spark, "upcoming-windows")).replace(windows)
 
 

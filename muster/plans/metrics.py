@@ -13,6 +13,7 @@ from muster.operators.scoping import with_member_count
 from muster.plans import site
 from muster.plans.compliance import compliance_snapshot_refresh
 from muster.plans.maintenance import upcoming_windows_refresh
+from muster.scaling.concurrency import side_by_side
 from muster.sources.export import Export
 from muster.sources.settings import exported_settings, read_settings
 from muster.storage.lines import line_table
@@ -90,13 +91,19 @@ def update_metrics_poll(
     export = Export(spark, source)
     output = output or scratch_folder(spark, "update-metrics")
     switches = _settings(export, settings)
-    if snapshot is None:
-        snapshot = f"{output}/snapshot"
-        compliance_snapshot_refresh(spark, source, output=snapshot, run_time=run_time)
-    upcoming_windows_refresh(spark, source, output=f"{output}/upcoming_windows", run_time=run_time)
-    lines = metric_lines.update_lines(
-        LabelledTable(spark, snapshot).read(), export.devices, export.memberships, switches
-    )
+
+    def verdicts() -> DataFrame:
+        if snapshot is not None:
+            return LabelledTable(spark, snapshot).read()
+        table = f"{output}/snapshot"
+        return compliance_snapshot_refresh(spark, export, output=table, run_time=run_time)
+
+    def windows() -> DataFrame:
+        table = f"{output}/upcoming_windows"
+        return upcoming_windows_refresh(spark, export, output=table, run_time=run_time)
+
+    stored, _ = side_by_side(spark, verdicts, windows)
+    lines = metric_lines.update_lines(stored, export.devices, export.memberships, switches)
     return _publish(lines, output, run_time)
 
 
@@ -137,7 +144,7 @@ def stream_client_metrics(
     """Keep the client metric lines current as changes to devices arrive.
 
     Args:
-        run_time: The time of the figures. When following the feed, it is the time of each batch.
+        run_time: The time of the figures. When following the feed, it is the time of each poll.
     """
     export = Export(spark, source)
     job = ClientMetricsStream(

@@ -36,6 +36,11 @@ class Export:
         self.spark = spark
         self.location = str(location).rstrip("/")
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Export") -> "Export":
+        """The export at a location, or the given one, whose tables need not be listed again."""
+        return source if isinstance(source, Export) else cls(spark, source)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"an export has no table {name!r}")
@@ -50,8 +55,8 @@ class Export:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a plain or catalog table as a stream that also picks up files added to it later."""
         checked_schema = getattr(self, name).schema
-        # By default Spark would skip a file that is a week older than the newest that it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "3650d")
+        # Spark skips a file that is this much older than the newest; no file's date can be.
+        reader = self.spark.readStream.option("maxFileAge", "100000000d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if catalog_table := self._catalog_table(name):

@@ -8,21 +8,26 @@ the table that it is replacing.
 
 import hashlib
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from muster.scaling.concurrency import for_each
 from muster.scaling.joins import broadcast_if_few, matching
 from muster.storage.files import SharedPath
 
-# This many appended folders are rewritten as one, then this many of those, and so on. Readers thus
-# open few folders, and a row is rewritten only a logarithmic number of times.
+# Compaction rewrites this many appended folders as one, then this many of those, and so on. Readers
+# thus open few folders, and a row is rewritten only a logarithmic number of times.
 MERGE_FAN_IN = 16
 
+# A clustered table deals its keys into this many buckets, and skips rows in groups of this size.
+N_BUCKETS = 65_536
+ROWS_PER_GROUP = 50_000
+
 _VERSION_DIGITS = 12
 _VERSION_FILE = "table.json"
 
@@ -43,6 +48,14 @@ class Version:
     last_step: int = -1
 
 
+@dataclass(frozen=True)
+class Replacement:
+    """Written and readable ``rows``, which are in their table only after ``publish``."""
+
+    rows: DataFrame
+    publish: Callable[[], object]
+
+
 class StoredTable:
     """A versioned table that is replaced whole, or appended to by one writer."""
 
@@ -92,14 +105,25 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, creating the table if it is absent, and return them read back."""
+        replacement = self.prepare(rows)
+        replacement.publish()
+        return replacement.rows
+
+    def prepare(self, rows: DataFrame) -> Replacement:
+        """The first half of :meth:`replace`, so that a job can write all its tables first."""
         written = self._write(rows)
-        return self._load(self._publish(rows.schema, lambda _: written))
+        unpublished = self._load(Version(schema=rows.schema.jsonValue(), folders=written))
+        return Replacement(unpublished, lambda: self._publish(rows.schema, lambda _: written))
 
     def append(self, rows: DataFrame, step: int) -> None:
         """Add the rows of a numbered step. Repeating a step, as a restart may, does nothing."""
         if step > self.current().last_step:
             written = self._write(rows)
-            self._compact(self._publish(rows.schema, lambda folders: folders + written, step))
+            self._publish(rows.schema, lambda folders: folders + written, step)
+
+    def compact(self) -> None:
+        """Merge appended folders where there are many. The table may be written to meanwhile."""
+        self._compact(self.current())
 
     def draft(self) -> "StoredTable":
         """A side table in which this one's content can be put together out of readers' sight."""
@@ -115,11 +139,12 @@ class StoredTable:
         peers = [name for name in version.folders[1:] if f"/write={generation}-" in name]
         if len(peers) >= MERGE_FAN_IN:
             merged = self._write(self._merge(self._load(version, peers)), generation + 1)
-            version = self._publish(
-                StructType.fromJson(version.schema),
-                lambda folders: [name for name in folders if name not in peers] + merged,
-            )
-            self._compact(version, generation + 1)
+
+            def swap(folders: list[str]) -> list[str]:
+                others = [name for name in folders if name not in peers]
+                return others + merged if set(peers) <= set(folders) else folders
+
+            self._compact(self._publish(StructType.fromJson(version.schema), swap), generation + 1)
 
     def _merge(self, increments: DataFrame) -> DataFrame:
         return increments
@@ -142,10 +167,13 @@ class StoredTable:
         reader = self.spark.read.option("basePath", paths[0].rpartition("/write=")[0])
         return reader.load(paths, self.file_format, schema).select(*schema.names)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(*self.partition_by)
+
     def _write(self, rows: DataFrame, generation: int = 0) -> list[str]:
         """Write the rows where no reader looks yet, and return the folders to publish."""
         folder = f"data/write={generation}-{uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).save(f"{self.path}/{folder}", self.file_format)
+        self._writer(rows).save(f"{self.path}/{folder}", self.file_format)
         return [folder] if (self.path / folder).count("[!_.]*") else []
 
     def _publish(
@@ -210,25 +238,65 @@ class LabelledTable(StoredTable):
         return tuple(f"/label_digest={digest}" for digest in digests)
 
 
-class KeyedTable(StoredTable):
+class ClusteredTable(StoredTable):
+    """A table from which the rows of some keys can be read without reading the rest.
+
+    Rows are stored in the order of their key's bucket, in small Parquet row groups. A lookup
+    becomes a filter on its buckets, with which the scan skips all other row groups.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, cluster_by: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self.cluster_by = list(cluster_by)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or ``only`` those that match a key set which covers ``cluster_by``."""
+        version = self._published()
+        return self._lookup(version, only)(version.folders)
+
+    def _lookup(self, version: Version, only: DataFrame | None) -> Callable[[list[str]], DataFrame]:
+        """A function that reads the wanted rows from some of a version's folders."""
+        if only is None:
+            return lambda folders: self._load(version, folders)
+        schema = StructType.fromJson(version.schema)
+        keys = only.select(*(F.col(key).cast(schema[key].dataType) for key in self.cluster_by))
+        (buckets,) = keys.agg(F.collect_set(self._bucket())).first()
+        is_wanted = f"_bucket IN ({', '.join(map(str, buckets or ['NULL']))})"
+        stored = Version(schema=schema.add("_bucket", "integer").jsonValue())
+        return lambda some: matching(
+            self._load(stored, some).where(is_wanted).drop("_bucket"), only
+        )
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.cluster_by), F.lit(N_BUCKETS)).cast("int")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Unlike a repartition, a rebalance splits the bucket of a hot key over several tasks.
+        dealt = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        writer = dealt.sortWithinPartitions("_bucket").write
+        return writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+
+
+class KeyedTable(ClusteredTable):
     """A table in which one writer replaces the rows of single keys, at the cost of those rows.
 
     An upsert only appends: the new rows and a marker for each emptied key, stamped with the
-    step. A read keeps each key's newest step. Keys must not be null.
+    step. A read keeps each key's newest step. Keys must not be null. The table is clustered by all
+    of them unless told otherwise.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], cluster_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, cluster_by or keys)
         self.keys = list(keys)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that match a key set of some or all key columns."""
         version = self._published()
-        rows, increments = self._load(version), self._load(version, version.folders[1:])
-        if only is not None:
-            rows, increments = matching(rows, only), matching(increments, only)
+        look_up = self._lookup(version, only)
+        rows = look_up(version.folders)
         if len(version.folders) > 1:
-            rows = self._without_superseded(rows, increments)
+            rows = self._without_superseded(rows, look_up(version.folders[1:]))
         return rows.where(~F.col("_is_marker")).drop("_step", "_is_marker")
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -258,3 +326,15 @@ class KeyedTable(StoredTable):
     @staticmethod
     def _stamped(rows: DataFrame, step: int, is_marker: bool = False) -> DataFrame:
         return rows.withColumns({"_step": F.lit(step).cast("long"), "_is_marker": F.lit(is_marker)})
+
+
+def replace_together(
+    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Compute several tables of a folder side by side, and replace none unless all succeed."""
+    written = for_each(
+        spark, tables, lambda name: StoredTable(spark, f"{folder}/{name}").prepare(tables[name]())
+    )
+    for replacement in written.values():
+        replacement.publish()
+    return {name: replacement.rows for name, replacement in written.items()}

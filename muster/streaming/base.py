@@ -1,28 +1,36 @@
 """What the streaming jobs have in common."""
 
+import time
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from muster.storage.scratch import staged
+from muster.storage.scratch import staged, workspace
 from muster.storage.tables import StoredTable, no_rows
 
-POLL_INTERVAL = "20 seconds"
+POLL_SECONDS = 20
 
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint lie in one folder, from which it resumes.
 
     Each micro-batch is a numbered step of the tables. A table ignores a step that it already has,
-    so a batch that is replayed after a stop completes the other tables and doubles nothing.
+    so a batch that is replayed after a stop completes the other tables and doubles nothing. A job
+    that derives one table from the old state of another therefore writes that other one last.
+
+    ``result`` is the table for others to read; any further tables are working state.
     """
 
     result: StoredTable
+    # While following a source, :meth:`refresh` is called once in this many polls.
+    polls_per_refresh = 1
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._writing = Lock()
 
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
@@ -32,13 +40,29 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, step: int) -> None:
         """Bring the tables up to date with one micro-batch of :meth:`transform`'s rows."""
 
+    def prepare(self) -> None:
+        """Store what the first batch starts from. This is repeated until there is a result."""
+
+    def refresh(self) -> None:
+        """Bring the result up to date with what changes besides the source, such as the time."""
+
     def read(self) -> DataFrame:
         """The result so far."""
         return self.result.read()
 
+    def compact(self) -> None:
+        """Merge the tables' small increments. Batches do not wait for this."""
+        for table in list(vars(self).values()):
+            if isinstance(table, StoredTable):
+                table.compact()
+
     def start(self, source: DataFrame, follow: bool = False) -> StreamingQuery:
         """Start the stream, to poll for ever if ``follow`` and else to drain the source once."""
-        trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
+        if not self.result.exists():
+            with workspace(self.spark):
+                self.prepare()
+        interval = f"{POLL_SECONDS} seconds"
+        trigger = {"processingTime": interval} if follow else {"availableNow": True}
         return (
             self.transform(source)
             .writeStream.outputMode("update")
@@ -50,14 +74,32 @@ class StreamJob(ABC):
 
     def run(self, source: DataFrame, follow: bool = False) -> DataFrame:
         """Run the stream until it ends and return the result, even if no row ever came."""
-        self.start(source, follow).awaitTermination()
-        if not self.result.exists():
-            self.apply(no_rows(self.spark, self.transform(source).schema), step=0)
+        is_resumed = self.result.exists()
+        query = self.start(source, follow)
+        try:
+            self._accompany(query, follow)
+        finally:
+            query.stop()
+        with workspace(self.spark):
+            if not self.result.exists():
+                self.apply(no_rows(self.spark, self.transform(source).schema), step=0)
+            elif is_resumed:
+                self.refresh()
+        self.compact()
         return self.read()
 
+    def _accompany(self, query: StreamingQuery, follow: bool) -> None:
+        refresh_due = time.monotonic()
+        while not query.awaitTermination(POLL_SECONDS):
+            if follow and time.monotonic() >= refresh_due and self.result.exists():
+                refresh_due = time.monotonic() + self.polls_per_refresh * POLL_SECONDS
+                with self._writing, workspace(self.spark):
+                    self.refresh()
+            self.compact()
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Staging computes the batch exactly once and commits its state, even if the tables skip
         # it. It also moves the rest of the work out of the stream's session, which runs without
         # adaptive execution.
-        with staged(self.spark, batch, "batch") as rows:
+        with staged(self.spark, batch, "batch") as rows, self._writing, workspace(self.spark):
             self.apply(rows, batch_id + 1)

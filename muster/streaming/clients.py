@@ -7,22 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.times import moment
-from muster.operators import changes, metric_lines, presence
-from muster.scaling.joins import key_set, matching
+from muster.operators import changes, clients, live_counts, metric_lines, presence
+from muster.operators.scoping import with_device_class
+from muster.scaling.concurrency import side_by_side
+from muster.scaling.joins import estimated_bytes, key_set
 from muster.sources.export import Export
 from muster.storage.lines import line_table
-from muster.storage.tables import KeyedTable, StoredTable
+from muster.storage.scratch import materialize
+from muster.storage.tables import ClusteredTable, KeyedTable, StoredTable
 from muster.streaming.base import StreamJob
 
 
 class ClientMetricsStream(StreamJob):
-    """Keeps each device's latest change, and publishes all client metric lines after each batch.
+    """Publishes all client metric lines after each batch, and as time passes without one.
+
+    The fleet is counted once. A batch then takes away what its devices counted for before, and adds
+    what they count for now.
 
     Args:
         export: The tables that the changes apply to.
         folder: Where the stream keeps its tables.
         classes: The collection of each device class.
-        clock: Gives the run time of a batch.
+        clock: Gives the run time of a set of lines.
     """
 
     def __init__(
@@ -36,46 +42,92 @@ class ClientMetricsStream(StreamJob):
         self.export = export
         self.classes = classes
         self.clock = clock
-        self.latest = KeyedTable(self.spark, f"{folder}/latest_changes", ["device_id"])
+        self.devices = KeyedTable(self.spark, f"{folder}/devices", ["device_id"])
+        self.names = KeyedTable(self.spark, f"{folder}/names", live_counts.NAME_KEY)
+        self.totals = KeyedTable(self.spark, f"{folder}/totals", live_counts.FIGURE_KEY)
+        self.scans = StoredTable(self.spark, f"{folder}/gateway_scans")
+        self.content = StoredTable(self.spark, f"{folder}/content_lines")
         self.result = line_table(self.spark, f"{folder}/lines")
+        self._content_inputs = None
+
+    def prepare(self) -> None:
+        export = self.export
+        changeable = export.change_feed.select("device.*").columns
+        members = with_device_class(export.memberships, self.classes).groupBy("device_id")
+        # A member that is not exported is kept as deleted, so that it has its classes if it comes.
+        devices = self.devices.replace(
+            export.devices.select("device_id", F.struct(*changeable).alias("device"))
+            .join(members.agg(F.collect_list("device_class").alias("classes")), "device_id", "full")
+            .withColumn("is_deleted", F.col("device").isNull())
+        )
+        added = _signed(devices, 1)
+        facts = materialize(live_counts.facts(added), "facts")
+        side_by_side(
+            self.spark,
+            lambda: self.totals.replace(live_counts.total_changes(facts, live_counts.named(facts))),
+            lambda: self.names.replace(live_counts.named(facts).drop("change")),
+            lambda: self.scans.replace(live_counts.gateway_scans(added)),
+        )
 
     def transform(self, source: DataFrame) -> DataFrame:
         return changes.latest_changes(changes.device_changes(source), ["device_id"])
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        self.latest.upsert(batch, step)
-        export, run_time = self.export, self.clock()
-        changeable = batch.select("device.*").columns
-        exported = export.devices.select("device_id", "client_type", *changeable)
-        devices = changes.merge_devices(exported, self.latest.read()).persist()
-        try:
-            lines = metric_lines.device_lines(devices, export.memberships, self.classes, run_time)
-            self.result.replace(lines.unionByName(self._content_lines(run_time)))
-        finally:
-            devices.unpersist()
+        before = materialize(self.devices.read(only=key_set(batch, "device_id")), "devices")
+        classes = before.select("device_id", "classes")
+        after = batch.join(classes, "device_id", "left").select(*before.columns)
+        moved = _signed(before, -1).unionByName(_signed(after, 1))
+        facts = materialize(live_counts.facts(moved), "facts")
+        known = self.names.read(only=key_set(facts.dropna(), *live_counts.NAME_KEY))
+        names = materialize(live_counts.named(facts, known), "names")
+
+        self.totals.upsert(live_counts.total_changes(facts, names, self.totals.read()), step)
+        side_by_side(
+            self.spark,
+            lambda: self.names.upsert(names.drop("change"), step),
+            lambda: self.scans.append(live_counts.gateway_scans(moved), step),
+        )
+        side_by_side(self.spark, lambda: self.devices.upsert(after, step), self.refresh)
+
+    def refresh(self) -> None:
+        run_time = self.clock()
+        scans = self.scans.read().where(clients.is_recent_scan(run_time))
+        lines = metric_lines.live_device_lines(self.totals.read(), scans)
+        self.result.replace(lines.unionByName(self._content_lines(run_time)))
 
     def _content_lines(self, run_time: datetime) -> DataFrame:
-        """The lines that depend on the day but not on the feed, computed once for each day."""
-        table = StoredTable(self.spark, f"{self.folder}/content_lines/{run_time.date()}")
-        if table.exists():
-            return table.read()
-        site_systems, downloads = self.export.site_systems, self.export.downloads
-        return table.replace(metric_lines.content_lines(site_systems, downloads, run_time))
+        """The lines that the feed does not affect, redone when the day or their tables change."""
+        export = Export(self.spark, self.export.location)
+        tables = export.site_systems, export.downloads
+        inputs = run_time.date(), [(set(one.inputFiles()), estimated_bytes(one)) for one in tables]
+        if inputs != self._content_inputs:
+            self.content.replace(metric_lines.content_lines(*tables, run_time))
+            self._content_inputs = inputs
+        return self.content.read()
+
+
+def _signed(devices: DataFrame, sign: int) -> DataFrame:
+    present = devices.where(~F.col("is_deleted"))
+    return present.select("device.*", "classes", F.lit(sign).alias("sign"))
 
 
 class UptimeStream(StreamJob):
-    """Keeps each device's time online. A batch redoes only the hours that it touches.
+    """Keeps each device's time online. A batch redoes only the hours and devices that it touches.
 
-    ``clock`` gives the time up to which a read measures.
+    ``clock`` gives the time up to which to measure. The totals of the other devices catch up with
+    it at the end of a run and, while following the feed, every hour.
     """
 
+    polls_per_refresh = 180
+
     def __init__(
         self, spark: SparkSession, folder: str, clock: Callable[[], datetime] = datetime.now
     ) -> None:
         super().__init__(spark, folder)
         self.clock = clock
-        self.history = StoredTable(spark, f"{folder}/history")
-        self.hours = KeyedTable(spark, f"{folder}/hours", presence.SUMMARY_KEY)
+        self.history = ClusteredTable(spark, f"{folder}/history", presence.SUMMARY_KEY)
+        self.hours = KeyedTable(spark, f"{folder}/hours", presence.SUMMARY_KEY, ["device_id"])
+        self.summaries = KeyedTable(spark, f"{folder}/summaries", ["device_id"])
         self.result = KeyedTable(spark, f"{folder}/totals", ["device_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -83,19 +135,24 @@ class UptimeStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.history.append(batch, step)
-        # The bound lets the scan skip the files of all hours before the batch's earliest.
-        (first_hour,) = batch.agg(F.min("hour")).first()
-        recent = self.history.read().where(F.col("hour") >= F.lit(first_hour))
-        touched_hours = matching(recent, key_set(batch, *presence.SUMMARY_KEY))
+        touched_hours = self.history.read(only=key_set(batch, *presence.SUMMARY_KEY))
         self.hours.upsert(presence.hourly_summaries(touched_hours), step)
         touched_devices = self.hours.read(only=key_set(batch, "device_id"))
-        self.result.upsert(presence.device_summaries(touched_devices), step)
+        summaries = materialize(presence.device_summaries(touched_devices), "summaries")
+        self.summaries.upsert(summaries, step)
+        self.result.upsert(self._measured(summaries), step)
+
+    def refresh(self) -> None:
+        self.result.replace(self._measured(self.summaries.read()))
 
-    def read(self) -> DataFrame:
-        end_time, totals = self.clock(), self.result.read()
-        # The few devices with changes dated after the end are summed up again without those.
+    def _measured(self, summaries: DataFrame) -> DataFrame:
+        """Uptime until now. Devices with changes dated later are summed up again without those."""
+        end_time = self.clock()
         is_ahead = F.col("last.changed_at") > moment(end_time)
-        until_end = self.history.read().where(F.col("changed_at") <= moment(end_time))
-        cut_short = matching(until_end, key_set(totals.where(is_ahead), "device_id"))
-        redone = presence.device_summaries(presence.hourly_summaries(cut_short))
-        return presence.uptime(totals.where(~is_ahead).unionByName(redone), end_time)
+        if summaries.where(is_ahead).isEmpty():
+            return presence.uptime(summaries, end_time)
+        hours = self.hours.read(only=key_set(summaries.where(is_ahead), "device_id"))
+        whole = self.history.read(only=key_set(hours.where(is_ahead), *presence.SUMMARY_KEY))
+        cut_short = presence.hourly_summaries(whole.where(F.col("changed_at") <= moment(end_time)))
+        redone = presence.device_summaries(hours.where(~is_ahead).unionByName(cut_short))
+        return presence.uptime(summaries.where(~is_ahead).unionByName(redone), end_time)

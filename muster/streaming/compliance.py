@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from muster.operators import changes, compliance
 from muster.operators.changes import UPDATE_KEY
 from muster.operators.profiles import Baseline, load_profiles, profile_members
+from muster.scaling.concurrency import side_by_side
 from muster.scaling.joins import key_set, matching
 from muster.sources.export import Export
-from muster.storage.tables import KeyedTable, StoredTable
+from muster.storage.scratch import materialize
+from muster.storage.tables import ClusteredTable, KeyedTable
 from muster.streaming.base import StreamJob
 
 
@@ -26,16 +27,19 @@ class ComplianceStream(StreamJob):
         self.profiles = load_profiles(export.collections)
         self.baseline = Baseline(self.profiles, export.update_catalog, export.code_names)
         self.baseline.precompute()
-        self.reports = KeyedTable(self.spark, f"{folder}/open_reports", UPDATE_KEY)
+        self.members = ClusteredTable(self.spark, f"{folder}/members", ["device_id"])
+        self.reports = KeyedTable(self.spark, f"{folder}/open_reports", UPDATE_KEY, ["device_id"])
         self.result = KeyedTable(self.spark, f"{folder}/snapshot", ["device_id"])
 
-    def start(self, source: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Store the export's snapshot, unless an earlier run did, and start the stream."""
-        if not self.result.exists():
-            export = self.export
-            reports = self.reports.replace(self.baseline.open_reports(export.update_status))
-            self.result.replace(self._snapshot(export.memberships, export.devices, reports))
-        return super().start(source, follow)
+    def prepare(self) -> None:
+        export = self.export
+        members = profile_members(self.profiles, export.memberships, export.devices)
+        stored = side_by_side(
+            self.spark,
+            lambda: self.members.replace(members),
+            lambda: self.reports.replace(self.baseline.open_reports(export.update_status)),
+        )
+        self.result.replace(self._snapshot(*stored))
 
     def transform(self, source: DataFrame) -> DataFrame:
         relevant = self.baseline.relevant(changes.update_changes(source))
@@ -45,17 +49,10 @@ class ComplianceStream(StreamJob):
         still_open = self.baseline.open_reports(batch.where(~F.col("is_deleted")))
         self.reports.upsert(still_open, step, cleared=batch)
         touched = key_set(batch, "device_id")
-        snapshot = self._snapshot(
-            matching(self.export.memberships, touched),
-            matching(self.export.devices, touched),
-            self.reports.read(only=touched),
-        )
+        snapshot = self._snapshot(self.members.read(only=touched), self.reports.read(only=touched))
         self.result.upsert(snapshot, step)
 
-    def _snapshot(
-        self, memberships: DataFrame, devices: DataFrame, reports: DataFrame
-    ) -> DataFrame:
-        members = profile_members(self.profiles, memberships, devices)
+    def _snapshot(self, members: DataFrame, reports: DataFrame) -> DataFrame:
         judged = compliance.judge(members, self.baseline.open_states(reports))
         return compliance.snapshot_rows(judged)
 
@@ -73,7 +70,7 @@ class FailureAlertStream(StreamJob):
         super().__init__(spark, folder)
         self.code_names = code_names
         self.min_failures = min_failures
-        self.history = StoredTable(spark, f"{folder}/history")
+        self.history = ClusteredTable(spark, f"{folder}/history", UPDATE_KEY)
         self.result = KeyedTable(spark, f"{folder}/alerts", UPDATE_KEY)
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -81,9 +78,8 @@ class FailureAlertStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.history.append(batch, step)
-        history = self.history.read()
+        history = materialize(self.history.read(only=key_set(batch, *UPDATE_KEY)), "history")
         # Most touched pairs have never failed, and so neither have an alert nor can get one.
-        failures = matching(history.where("is_failure"), key_set(batch, *UPDATE_KEY))
-        affected = key_set(failures, *UPDATE_KEY)
+        affected = key_set(history.where("is_failure"), *UPDATE_KEY)
         alerts = changes.failure_streaks(matching(history, affected), self.min_failures)
         self.result.upsert(alerts, step, cleared=affected)

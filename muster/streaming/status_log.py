@@ -4,10 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from muster.operators import status_log
 from muster.operators.status_log import BURST_KEY, COMPONENT_KEY, STORED
-from muster.scaling.joins import are_few, key_set, matching
+from muster.scaling.joins import key_set, matching
+from muster.storage.scratch import materialize
 from muster.storage.tables import KeyedTable, StoredTable
 from muster.streaming.base import StreamJob
 
@@ -50,34 +52,53 @@ class LogIngestStream(StreamJob):
 
 
 class ComponentErrorStream(StreamJob):
-    """Keeps the errors of registered components in 24-hour windows that start every six hours."""
+    """Keeps the errors of registered components in 24-hour windows that start every six hours.
+
+    All components are counted, so one that is registered later appears with its earlier errors.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, site_systems: DataFrame) -> None:
         super().__init__(spark, folder)
         self.registered = status_log.registered_components(site_systems)
-        self.result = KeyedTable(spark, f"{folder}/counts", ["window_start", *COMPONENT_KEY])
+        window_key = ["window_start", *COMPONENT_KEY]
+        self.all_counts = KeyedTable(spark, f"{folder}/all_counts", window_key)
+        self.registrations = StoredTable(spark, f"{folder}/registrations")
+        self.result = KeyedTable(spark, f"{folder}/counts", window_key)
+
+    def start(self, source: DataFrame, follow: bool = False) -> StreamingQuery:
+        """Apply the registrations to earlier counts, if they have changed, and start the stream."""
+        if not self.result.exists():
+            self.registrations.replace(self.registered)
+        elif self._registrations_differ():
+            replacement = self.registrations.prepare(self.registered)
+            counts = status_log.per_registration(self.all_counts.read(), replacement.rows)
+            self.result.replace(counts)
+            replacement.publish()
+        return super().start(source, follow)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        errors = status_log.errors(source).dropna(subset=COMPONENT_KEY)
-        # Dropping unregistered components here keeps the state small. It is not worth a shuffle of
-        # raw messages, in which one server would dominate; the join after counting drops them too.
-        registered = self.registered.select(*COMPONENT_KEY)
-        if are_few(registered):
-            errors = matching(errors, F.broadcast(registered))
         return (
-            errors.groupBy(F.window("logged_at", "24 hours", "6 hours"), *COMPONENT_KEY)
+            status_log.errors(source)
+            .dropna(subset=COMPONENT_KEY)
+            .groupBy(F.window("logged_at", "24 hours", "6 hours"), *COMPONENT_KEY)
             .agg(F.count("*").alias("n"))
             .select(F.col("window.start").alias("window_start"), *COMPONENT_KEY, "n")
         )
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        self.result.upsert(status_log.per_registration(batch, self.registered), step)
+        self.all_counts.upsert(batch, step)
+        self.result.upsert(status_log.per_registration(batch, self.registrations.read()), step)
+
+    def _registrations_differ(self) -> bool:
+        both = self.registered.union(self.registrations.read())
+        return not both.groupBy(*both.columns).count().where("count = 1").isEmpty()
 
 
 class ErrorBurstStream(StreamJob):
     """Keeps the bursts of errors from one component of one machine.
 
-    Bursts below ``min_messages`` are stored too, since a late message can grow or join them.
+    Runs below ``min_messages`` are kept as working state, since a late message can grow or join
+    them. A batch rewrites only the runs that lie within reach of its messages.
     """
 
     def __init__(
@@ -91,19 +112,22 @@ class ErrorBurstStream(StreamJob):
         self.max_gap = max_gap
         self.min_messages = min_messages
         self.counted = StoredTable(spark, f"{folder}/counted_records")
-        self.result = KeyedTable(spark, f"{folder}/bursts", BURST_KEY)
+        self.runs = KeyedTable(spark, f"{folder}/runs", [*BURST_KEY, "first_at"], BURST_KEY)
+        self.result = KeyedTable(spark, f"{folder}/bursts", self.runs.keys, BURST_KEY)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return status_log.errors(source).select("record_id", "logged_at", *BURST_KEY)
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        errors = _first_deliveries(batch, self.counted)
+        errors = materialize(_first_deliveries(batch, self.counted), "errors")
         fragments = status_log.burst_fragments(errors, self.max_gap)
-        if self.result.exists():
-            fragments = self.result.read(only=key_set(batch, *BURST_KEY)).unionByName(fragments)
-        # The ids go last: were they stored first, a replay would take the batch for redeliveries.
-        self.result.upsert(status_log.merge_bursts(fragments, self.max_gap), step)
+        nearby = fragments.limit(0)
+        if self.runs.exists():
+            earlier = self.runs.read(only=key_set(errors, *BURST_KEY))
+            nearby = materialize(status_log.within_reach(earlier, fragments, self.max_gap), "runs")
+        runs = materialize(status_log.merge_bursts(nearby.union(fragments), self.max_gap), "runs")
+
+        is_burst = F.col("n_messages") >= self.min_messages
+        self.result.upsert(runs.where(is_burst), step, cleared=nearby.where(is_burst))
+        self.runs.upsert(runs, step, cleared=nearby)
         self.counted.append(errors.select("record_id"), step)
-
-    def read(self) -> DataFrame:
-        return self.result.read().where(F.col("n_messages") >= self.min_messages)

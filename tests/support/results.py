@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from muster.plans.registry import PLANS
-from muster.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -38,10 +37,9 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], columns: str | Non
 def run_sql(source: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, as Spark names their types, and the rows of a statement over an export."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(source) / f"{table}.parquet"
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(table)
+            database.read_parquet(str(files)).create_view(path.stem)
         result = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()

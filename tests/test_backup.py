@@ -1,6 +1,6 @@
 """The backup inventory, from the export and from a folder of files."""
 
-from muster.plans.backup import backup_inventory_publish, inventory_freshness
+from muster.plans.backup import backup_inventory_publish, backup_server_load, inventory_freshness
 from muster.storage.tables import StoredTable
 from tests.support.exports import ago
 from tests.support.results import assert_rows
@@ -60,3 +60,16 @@ def test_folder_of_files_replaces_the_inventory(spark, make_export, messy, tmp_p
             (None, "stranger", "dsm_y.opt", None, None),
         ],
     )
+
+
+def test_a_host_with_two_servers_counts_as_split_for_both(spark, make_export):
+    def host(device_id, *bodies, name="dsm.opt"):
+        files = [{"file_path": f"C:\\tsm\\{name}", "body": body} for body in bodies]
+        return {"device_id": device_id, "option_files": files}
+
+    usual = "tcpport\t1500 \r\nTCPSERVERADDRESS Alpha"
+    hosts = [host(1, usual, usual, "TCPServerAddr beta"), host(2, usual, "TCPPORT 1")]
+    source = make_export(devices=[*hosts, host(3, usual, name="other.opt")])
+    assert_rows(
+        backup_server_load(spark, source), [("alpha", "1500", 3, 2, 1), ("beta", None, 1, 1, 1)]
+    )

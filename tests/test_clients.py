@@ -98,3 +98,14 @@ def test_any_table_can_be_scoped(spark, make_export, principals, device_ids):
     visible = visible_to(export.downloads, export.collections, export.memberships, principals)
     assert visible.columns == export.downloads.columns
     assert_rows(visible, [(device_id,) for device_id in device_ids], "device_id")
+
+
+def test_overlapping_grants_give_a_device_once(spark, make_export):
+    grants = {"A": ["Ops", "ops ", " ", None], "B": ["OPS", "audit"]}
+    source = make_export(
+        collections=[{"collection_id": name, "granted_to": to} for name, to in grants.items()],
+        memberships=members("A", 1, 2, 9) + members("B", 1),
+        devices=[{"device_id": n} for n in (1, 2, 3)],
+    )
+    expected = [("ops", 1, 2), ("ops", 2, 1), ("audit", 1, 1)]
+    assert_rows(clients.scoped_devices(spark, source), expected, "principal device_id n_grants")

@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from muster.plans import compliance
+from muster.plans import changes, compliance, patching
 from muster.storage.tables import LabelledTable
-from tests.support.exports import ago, members
+from tests.support.exports import ago, ahead, members
 from tests.support.results import assert_rows
 
 LAST = "Servers.Patching.Required.Last"
@@ -226,3 +226,118 @@ def test_label_of_an_emptied_collection_is_cleared(spark, three_profiles, make_e
     emptied = make_export(collections=[profile("A", LAST)])
     stored = compliance.compliance_snapshot_refresh(spark, emptied, output=str(tmp_path))
     assert_rows(stored.select("label").distinct(), [(OVERALL,), (None,)])
+
+
+def test_drill_downs_differ_in_whom_they_list(spark, ten_servers):
+    some, columns = "device_id in (1, 2, 7, 9, 10)", "device_id update_id state_name"
+    assert_rows(
+        compliance.required_update_states(spark, ten_servers).where(some),
+        [(2, 1, "Update is required"), (7, 1, "Failed to install update")],
+        columns,
+    )
+    assert_rows(
+        compliance.device_update_states(spark, ten_servers).where(some),
+        [(1, None, "Up To Date"), (2, 1, "Update is required"), (10, None, "Up To Date")],
+        columns,
+    )
+
+
+def test_a_collection_is_counted_under_the_label_that_it_asks_for(spark, make_export):
+    def configured(collection_id, device_class, last, overall=None):
+        switches = {"updates_last": last, "updates_overall": overall}
+        config = {"device_class": device_class, "metric_name": "m", **switches}
+        return {"collection_id": collection_id, "metric_config": config}
+
+    asking = [configured("C", "SERVERS", "TRUE"), configured("D", "Servers", "true ", "true")]
+    asking += [configured("E", None, "true", "true")]
+    source = make_export(
+        collections=[profile("A", LAST), profile("B", OVERALL, newest_only=False), *asking],
+        memberships=[row for name in "ABCDE" for row in members(name, 1, 2)] + members("A", 3),
+        devices=[server(1), server(2, netbios_name=None), server(3)],
+        update_catalog=CATALOG,
+        code_names=CODE_NAMES,
+        update_status=[
+            requires(1, state, OLD_UPDATE) for state in ("General failure", "Compliant")
+        ],
+    )
+    assert_rows(compliance.compliance_by_collection(spark, source), [("C", "m", "Compliant", 1, 2)])
+    assert_rows(
+        compliance.overall_compliance_by_collection(spark, source),
+        [("D", "m", "Failed", 2, 1), ("D", "m", "Compliant", 0, 1)],
+    )
+
+
+def test_legacy_counts_differ_where_ids_are_lost_or_members_were_met_before(spark, three_profiles):
+    differences = compliance.legacy_count_differences(spark, three_profiles)
+    assert_rows(differences, [(OVERALL, "Compliant", 2, 2, 0, 2), (OVERALL, "Unknown", 1, 0, 1, 1)])
+
+
+def test_the_latest_change_moves_a_verdict(spark, make_export):
+    def change(seq, hour, device_id, state, is_deleted=False):
+        arrival = {"seq": seq, "changed_at": ahead(hours=hour), "is_deleted": is_deleted}
+        return {**requires(device_id, state), **arrival, "entity": "update"}
+
+    source = make_export(
+        collections=[profile("A", LAST)],
+        memberships=members("A", 1, 2, 3, 9),
+        devices=[server(1), server(2), server(3)],
+        update_catalog=CATALOG,
+        code_names=CODE_NAMES,
+        update_status=[requires(1, "General failure")],
+        change_feed=[
+            change(1, 2, 1, "General failure", is_deleted=True),
+            change(2, 1, 1, "Update is required"),
+            change(3, 1, 2, "General failure"),
+            change(4, 1, 2, "Downloaded update"),
+            change(5, 1, 9, "General failure"),
+        ],
+    )
+    assert_rows(
+        changes.compliance_transitions(spark, source),
+        [
+            ("Failed", "Compliant", 1),
+            ("Compliant", "In Progress", 1),
+            ("Compliant", "Compliant", 1),
+            ("Unknown", "Unknown", 1),
+        ],
+        "compliance_before compliance_after n_devices",
+    )
+    assert_rows(
+        changes.stream_compliance(spark, source),
+        [(1, "Up To Date"), (2, "Downloaded update"), (3, "Up To Date"), (9, "Unknown")],
+        "device_id state_name",
+    )
+
+
+def test_a_required_update_outweighs_an_unknown_one_in_the_monthly_summary(spark, make_export):
+    statuses = [(1, 2), (1, 0), (2, 0), (2, 3), (3, 3), (8, 2)]
+    source = make_export(
+        collections=[
+            profile("A", LAST), profile("B", LAST), profile("C", LAST, device_class="servers")
+        ],
+        memberships=members("A", 1, 2, 3, 4, 5, 6, 8, 9),
+        devices=[*map(server, (1, 2, 3, 4, 5)), server(6, update_scan_at=None)],
+        update_catalog=[*CATALOG, group(12, "Servers Required Monthly PILOT", 1, NEW_UPDATE)],
+        update_status=[{"device_id": n, "update_id": 1, "status": status} for n, status in statuses]
+        + [requires(5, "General failure", OLD_UPDATE)],
+    )
+    assert_rows(
+        patching.update_group_summary(spark, source),
+        [(10, "A", 8, 3, 3, 2, 3 / 8), (10, "B", 0, 0, 0, 0, None)],
+        "group_id collection_id total n_unknown n_compliant n_not_compliant compliant_share",
+    )
+
+
+def test_there_may_be_any_number_of_profiles(spark, make_export):
+    names = [f"C{n}" for n in range(1_001)]
+    source = make_export(
+        collections=[profile(name, name) for name in names],
+        memberships=[row for name in [*names, "other"] for row in members(name, 1)],
+        devices=[server(1)],
+        update_catalog=CATALOG,
+        code_names=CODE_NAMES,
+        update_status=[requires(1, "General failure")],
+    )
+    assert_rows(
+        compliance.compliance_counts(spark, source), [(name, "Failed", 1, 1) for name in names]
+    )

@@ -61,3 +61,39 @@ def test_a_device_in_two_served_locations_is_demand_once(spark, make_export):
         [("both", 2, 50), ("one", 1, 20), ("none", 0, 0)],
         "server_path n_devices demand_bytes",
     )
+
+
+def fetched(started_at, source_type, byte_count, device_id=1, download_type=0):
+    columns = {"source_type": source_type, "byte_count": byte_count, "download_type": download_type}
+    return download(boundary_group="Lyon", started_at=started_at, device_id=device_id, **columns)
+
+
+def test_location_profile_includes_both_midnights_and_idle_locations(spark, make_export):
+    first, last = datetime(2024, 1, 23), datetime(2024, 1, 30)
+    roles = [{"role_type": 3, "resource_type": kind} for kind in ("windows azure ", "Server", None)]
+    source = make_export(
+        downloads=[
+            *[fetched(first, 1, 1)] * 2,
+            fetched(last, 5, 10),
+            fetched(last, 9, 100, device_id=2),
+            fetched(last, 3, None),
+            fetched(last.replace(second=1), 4, 1_000, device_id=3),
+            fetched(last, 4, 1_000, download_type=1),
+        ],
+        devices=[{"device_id": n, "is_super_peer": n != 2} for n in (1, 2, 3)],
+        site_systems=[point("a", [], boundary_groups=["lyon", "lyon", None], site_roles=roles)],
+    )
+    assert_rows(
+        content.boundary_group_profile(spark, source),
+        [("Lyon", 112, 2, 0, 0, 10, 1, 0, 0), ("lyon", 0, 0, 0, 0, 0, 0, 2, 2)],
+    )
+
+
+def test_a_week_of_offload_is_seven_calendar_days(spark, make_export):
+    days = [(1, 3, 10), (7, 4, 30), (7, 5, -5), (8, 5, 20)]
+    source = make_export(downloads=[fetched(datetime(2024, 1, day), *rest) for day, *rest in days])
+    assert_rows(
+        content.content_offload_trend(spark, source),
+        [(1, 10, 10, 10, 1.0), (7, 30, 0, 40, 0.25), (8, 20, 20, 50, 0.4)],
+        "day(download_date) total_bytes offloaded_bytes week_bytes week_offload_share",
+    )

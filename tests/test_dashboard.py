@@ -1,9 +1,22 @@
-"""The operations dashboard for a viewer who may not see every device."""
+"""The operations dashboard and the lists behind it, for a viewer who may not see every device."""
 
+import inspect
+
+import pytest
+
+from muster.operators import patching
 from muster.plans.dashboard import operations_dashboard
+from muster.plans.registry import PLANS
 from muster.storage.tables import StoredTable
 from tests.support.exports import members
-from tests.support.results import assert_rows
+from tests.support.messy import messy_tables
+from tests.support.results import STATEMENTS, assert_matches_sql, assert_rows
+
+SCOPED_LISTS = [
+    name
+    for name, plan in PLANS.items()
+    if {"collections", "principals"} <= inspect.signature(plan).parameters.keys()
+]
 
 
 def test_restricted_run_replaces_the_panels_with_the_granted_devices(spark, make_export, tmp_path):
@@ -25,3 +38,38 @@ def test_restricted_run_replaces_the_panels_with_the_granted_devices(spark, make
     )
     stored = StoredTable(spark, f"{tmp_path}/client_versions").read()
     assert_rows(stored, [("v2",)], "client_version")
+
+
+def test_failed_run_leaves_all_the_old_panels(spark, messy, empty, tmp_path, monkeypatch):
+    operations_dashboard(spark, messy, output=str(tmp_path))
+    monkeypatch.setattr(patching, "update_group_summary", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        operations_dashboard(spark, empty, output=str(tmp_path))
+    versions = [StoredTable(spark, str(panel)).current().number for panel in tmp_path.iterdir()]
+    assert versions == [1] * 7
+
+
+@pytest.fixture(scope="module")
+def granted_and_cut(make_export):
+    """An export that grants a viewer its even devices, and one that has no others."""
+    tables = messy_tables(seed=1)
+    cut = {
+        name: [row for row in tables[name] if row["device_id"] % 2 == 0]
+        for name in ("devices", "memberships")
+    }
+    even = {row["device_id"] for rows in cut.values() for row in rows}
+    grant = {
+        "collections": [*tables["collections"], {"collection_id": "even", "granted_to": ["eve"]}]
+    }
+    return [
+        make_export(**rows | grant | {"memberships": rows["memberships"] + members("even", *even)})
+        for rows in (tables, tables | cut)
+    ]
+
+
+@pytest.mark.parametrize("name", [*SCOPED_LISTS, "health_scorecard"])
+def test_viewer_gets_the_report_of_the_granted_devices(spark, granted_and_cut, name):
+    granted, cut = granted_and_cut
+    assert assert_matches_sql(
+        PLANS[name](spark, granted, principals=["Eve"]), cut, STATEMENTS[name]
+    )

@@ -56,12 +56,86 @@ def test_a_machine_in_two_states_counts_once_in_the_subtotals(spark, rollouts):
         ({"application": "Viewer"}, ["pc2"]),
         ({"collection": "A"}, ["pc1", "pc1"]),
         ({"principals": ["Ops"]}, ["pc2"]),
+        ({"assignment": "Y"}, ["pc2"]),
         ({"application": "Viewer", "collection": "A"}, []),
     ],
 )
 def test_report_can_be_narrowed(spark, rollouts, narrowing, machines):
-    report = deployments.deployment_report(spark, rollouts, **narrowing)
-    assert_rows(report, [(name,) for name in machines], "machine_name")
+    for plan in (deployments.deployment_report, deployments.deployment_report_localized):
+        assert_rows(
+            plan(spark, rollouts, **narrowing), [(name,) for name in machines], "machine_name"
+        )
+    expected = [(1,)] * len(set(machines))
+    assert_rows(
+        deployments.deployment_status_share(spark, rollouts, **narrowing), expected, "n_machines"
+    )
+    rollup = deployments.deployment_rollup(spark, rollouts, **narrowing)
+    assert_rows(rollup.where("grain = 'total'"), expected, "n_machines")
+
+
+def test_narrowing_to_an_assignment_reaches_the_scan(spark, rollouts, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    report = deployments.deployment_report_localized(spark, rollouts, assignment="Y")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    (scan,) = [line for line in plan.splitlines() if "/app_assets." in line]
+    assert "EqualTo(assignment_id,Y)" in scan
+
+
+def test_an_assignment_has_its_greatest_policy_in_every_collection(spark, rollouts):
+    assert_rows(
+        deployments.deployment_catalog(spark, rollouts),
+        [("Editor", "A", "X", "P2"), ("Editor", "B", "X", "P2"), ("Viewer", "B", "Y", "P2")],
+        "application collection_id assignment_id policy_id",
+    )
+
+
+def fed(feed, device_id, status_type, app_status_type, error_code=None):
+    types = {"status_type": status_type, "app_status_type": app_status_type}
+    return {
+        **asset("X", device_id), **types, "feed": feed, "error_code": error_code, "info_code": 7
+    }
+
+
+ONE_ASSIGNMENT = [
+    {
+        "collection_id": "A",
+        "deployments": [{"assignment_id": "X", "application": "Editor", "policy_id": "P2"}],
+    }
+]
+
+
+def test_each_feed_has_its_own_rule(spark, make_export):
+    counted = [fed("general", 1, 1, 1, 9), fed("unmet", 2, 3, 3), fed("unknown", 3, None, 1)]
+    counted += [fed("error", 1, 5, 5, -1), fed("unmet", 1, 1, 1)]
+    dropped = [fed("general", 4, 1, 2), fed("general", 4, 5, 5, 9), fed("unmet", 4, None, None)]
+    dropped += [fed("error", 4, 5, 5), fed("error", 4, 2, 2, 9), fed("error", 4, 5, 1, 9)]
+    source = make_export(collections=ONE_ASSIGNMENT, app_assets=counted + dropped)
+
+    assert_rows(
+        deployments.deployment_report(spark, source),
+        [
+            ("pc1", 7, "Compliant", 2000, None),
+            ("pc2", 7, "Requirements_Not_Met", 2000, None),
+            ("pc3", 0, "Unknown", 4000, None),
+            ("pc1", 7, "Error", 2000, -1),
+        ],
+        "machine_name info_code status enforcement_state error_code",
+    )
+    shares = deployments.deployment_status_share(spark, source)
+    assert_rows(shares, [(1, 0.25)] * 4, "n_machines machine_share")
+
+
+def test_hotspots_break_ties_by_code_and_by_system_name(spark, make_export):
+    hits = {40: [1, 2, 2, 9], 30: [9], 20: [2], 50: [1]}
+    source = make_export(
+        collections=ONE_ASSIGNMENT,
+        devices=[{"device_id": 1, "os_name": "b"}, {"device_id": 2, "os_name": "Z"}],
+        app_assets=[fed("error", n, 5, 5, code) for code, ids in hits.items() for n in ids],
+    )
+    assert_rows(
+        deployments.deployment_error_hotspots(spark, source),
+        [("Editor", 1, 40, 3, "Z"), ("Editor", 2, 20, 1, "Z"), ("Editor", 3, 30, 1, None)],
+    )
 
 
 def test_report_is_stored_in_order_beside_its_summaries(spark, messy, tmp_path):

@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from muster.plans import health
+from muster.operators.status_log import ERROR_SEVERITY
+from muster.plans import health, status_log
 from tests.support.exports import ago, ahead, members
 from tests.support.results import assert_rows
 
@@ -114,3 +115,78 @@ def test_last_download_lies_within_a_day_before_the_error(spark, make_export):
         [(0, None, None), (1, 2, "B"), (2, 2, "B"), (3, None, None)],
         "record_id download_id package_id",
     )
+
+
+def test_push_errors_rank_zero_and_null_like_any_code(spark, make_export):
+    codes = [9, 9, None, 0, 5, 3, 7]
+    source = make_export(
+        memberships=members("A", *range(8)) + members("B", 2, 3, 7),
+        devices=[{"device_id": n, "push": {"error_code": code}} for n, code in enumerate(codes)]
+        + [{"device_id": 7}],
+    )
+    most_of_a = [("A", 1, 9, 2), ("A", 2, 0, 1), ("A", 3, 3, 1), ("A", 4, 5, 1), ("A", 5, 7, 1)]
+    assert_rows(
+        health.top_push_errors(spark, source), [*most_of_a, ("B", 1, 0, 1), ("B", 2, None, 1)]
+    )
+
+
+def test_failed_evaluations_are_listed_even_without_results(spark, make_export):
+    def evaluated(device_id, outcome, *checks):
+        results = [{"check_guid": check} for check in checks]
+        return {"device_id": device_id, "last_evaluation": outcome, "health_results": results}
+
+    wordings = [{"locale": "de-DE", "wording": text} for text in ("dienst", "Dienst", None)]
+    source = make_export(
+        memberships=members("A", 1, 3) + members("A", 2, member_name=None),
+        devices=[evaluated(1, 2, "G1", "g1 ", "G2"), evaluated(2, 2), evaluated(3, 1, "G1")],
+        code_names=[{"code_key": "G1", "translations": wordings}],
+    )
+    listed = health.failed_health_checks(spark, source)
+    assert_rows(listed, [(1, "G1"), (1, "g1 "), (1, "G2"), (2, None)], "device_id check_guid")
+    assert_rows(
+        health.failed_check_counts(spark, source),
+        [("A", "g1", "Dienst", 2), ("A", "g2", "g2", 1), ("A", None, None, 0)],
+    )
+
+
+def test_component_errors_count_once_per_registration_within_a_day(spark, make_export):
+    def error(machine, logged_at, message_code=1, severity=ERROR_SEVERITY):
+        origin = {"record_id": 1, "site_code": "p01 ", "machine": machine, "component": "SENDER"}
+        return {
+            **origin, "logged_at": logged_at, "message_code": message_code, "severity": severity
+        }
+
+    counted = [
+        error("A", ago(hours=24, seconds=-1)), error("a", ahead(days=9)), error("b", ago(), None)
+    ]
+    dropped = [error("a", ago(hours=24)), error("a", ago(), severity=0), error("c", ago())]
+    source = make_export(
+        status_messages=counted + dropped,
+        site_systems=[
+            {"server_path": name, "site_code": "P01", "machine": name, "components": ["sender"] * n}
+            for name, n in (("a", 1), ("b", 3))
+        ],
+    )
+    assert_rows(
+        status_log.component_errors(spark, source),
+        [("p01", "a", "sender", 1, 2, 5), ("p01", "b", "sender", None, 3, 5)],
+    )
+
+
+def test_triage_of_a_device_that_failed_after_a_download(spark, make_export):
+    fatal = {"record_id": 1, "machine": "PC ", "message_code": 669, "logged_at": ago(minutes=5)}
+    fetch = {"download_id": 1, "package_id": "K", "started_at": ago(minutes=6), "download_type": 0}
+    failure = {"assignment_id": "X", "device_id": 1, "feed": "error", "status_type": 5}
+    source = make_export(
+        devices=[{"device_id": 1, "netbios_name": "pc", "last_evaluation": 2}, {"device_id": 2}],
+        memberships=members("A", 1) + members("B", 1),
+        update_status=[{"device_id": 1, "update_id": n, "status": n} for n in (2, 2, 3)],
+        status_messages=[fatal, fatal, {"record_id": 2, "machine": "pc", "logged_at": ago()}],
+        app_assets=[failure, failure, {**failure, "assignment_id": "Y", "feed": "general"}],
+        downloads=[{**fetch, "device_id": 1, "byte_count": 4}] * 2 + [{**fetch, "device_id": 2}],
+    )
+    assert_rows(
+        health.device_health_profile(spark, source),
+        [(1, None, 2, 1, 1, ago(), 1, 8, True), (2, None, 0, 0, 0, None, 0, 0, False)],
+    )
+    assert_rows(health.suspect_packages(spark, source), [("K", 2, 1, 1, 0.5)])

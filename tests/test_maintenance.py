@@ -99,3 +99,36 @@ def test_touching_windows_of_different_collections_merge_before_the_filter(spark
         maintenance.effective_device_windows(spark, source),
         [(1, ago(hours=2), ahead(hours=1), 4), (2, ago(), ahead(hours=1), 1)],
     )
+
+
+def test_readiness_at_the_edges_of_windows(spark, make_export):
+    starts = [ago(), ago(hours=1), ahead(days=14, seconds=-1), ahead(days=14), None]
+    source = make_export(
+        collections=[
+            {"collection_id": str(n), "service_windows": [window(start)]}
+            for n, start in enumerate(starts)
+        ],
+        memberships=[row for n in range(5) for row in members(str(n), n)],
+        update_catalog=[{"item_id": n, "item_uid": str(n), "severity": n} for n in (6, 8)],
+        update_status=[
+            {"device_id": n, "update_id": 8 if n < 5 else 6, "status": 2} for n in range(6)
+        ],
+    )
+    assert_rows(
+        maintenance.patch_window_readiness(spark, source),
+        enumerate(["open_now", "only_past_windows", "within_14_days", "later", "no_windows"]),
+        "device_id readiness",
+    )
+
+
+def test_an_install_at_the_end_of_a_window_is_outside_it(spark, make_export):
+    installs = [(1, 121), (1, 120), (1, 60), (1, 60), (1, 5), (2, 90), (3, 5)]
+    source = make_export(
+        collections=[{"collection_id": "A", "service_windows": [window(ago(hours=2))] * 2}],
+        memberships=members("A", 1, 2),
+        update_status=[
+            {"device_id": n, "update_id": 1, "status": 3, "changed_at": ago(minutes=minutes)}
+            for n, minutes in installs
+        ],
+    )
+    assert_rows(maintenance.installs_outside_windows(spark, source), [(1, 3, 2, ago(minutes=5))])

@@ -1,5 +1,6 @@
 """Merging several deliveries of the change feed into the same stored tables."""
 
+from muster import Export
 from muster.plans import changes
 from muster.sources.schemas import declared_schema
 from muster.storage.tables import StoredTable
@@ -43,3 +44,14 @@ def test_deleted_device_that_comes_back_keeps_its_other_columns(spark, make_expo
         [(1, "new", None, "aa", "updated"), (2, None, None, None, "inserted")],
         "device_id device_name os_name macs[0] origin",
     )
+
+
+def test_merged_status_can_feed_the_reports(spark, make_export, tmp_path):
+    exported = [{"device_id": n, "update_id": 1, "checked_at": ahead()} for n in (1, 2)]
+    source = make_export(
+        update_status=exported, change_feed=[change(1, 5, "update", 2, update_id=1)]
+    )
+    changes.update_status_merge(spark, source, output=str(tmp_path))
+
+    merged = Export(spark, str(tmp_path)).update_status
+    assert_rows(merged, [(1, ahead()), (2, ahead(hours=5))], "device_id checked_at")

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from collections import Counter
 
 import pytest
 
@@ -9,6 +10,7 @@ from muster.plans.loading import catalog_load
 from muster.plans.registry import PLANS
 from muster.scaling import graphs, joins
 from muster.sources.schemas import SCHEMAS
+from tests.support.executions import executed_steps
 from tests.support.results import STATEMENTS, assert_matches_sql
 
 # Plans without an output do their main work in the frame that they return.
@@ -128,3 +130,31 @@ def test_narrowing_to_collections_reaches_the_scan(spark, messy, no_automatic_br
     assert "In(collection_id" in scan
     wanted = f"SELECT * FROM ({STATEMENTS[name]}) WHERE collection_id IN ('FLT00001', 'FLT00005')"
     assert_matches_sql(result, messy, wanted)
+
+
+@pytest.mark.parametrize(
+    ("name", "most_scans"),
+    [
+        (
+            "operations_dashboard",
+            {"devices": 3, "memberships": 2, "status_messages": 2, "site_systems": 2},
+        ),
+        ("update_metrics_poll", {"devices": 3, "memberships": 4}),
+        ("client_metrics_poll", {"devices": 3}),
+        ("compliance_snapshot_refresh", {}),
+        ("deployment_report", {}),
+        ("backup_inventory_publish", {}),
+        ("update_status_merge", {"change_feed": 2}),
+        ("device_changes_merge", {}),
+    ],
+)
+def test_job_scans_each_large_table_once_unless_listed(
+    spark, sample, no_automatic_broadcast, name, most_scans
+):
+    with executed_steps(spark) as steps:
+        PLANS[name](spark, sample).count()
+
+    assert not any(re.match("CartesianProduct|.*Python", step.description) for step in steps)
+    scans = "".join(step.description for step in steps if step.n_rows)
+    counts = Counter(re.findall(rf"/({GROWING_TABLES})\.parquet", scans))
+    assert counts and all(n <= most_scans.get(table, 1) for table, n in counts.items()), counts

@@ -96,3 +96,22 @@ def test_short_record_fails(spark, tmp_path):
     settings = read_settings(spark, settings_file(tmp_path, f"{','.join(HEADER)}\nA,Servers\n"))
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
         settings.collect()
+
+
+def test_audit_counts_repeats_and_rows_with_either_fault(spark, make_export):
+    pairs = [(1, 1), (1, 1), (2, 1), (1, 2), (2, 2), (2, 2)]
+    source = make_export(
+        devices=[{"device_id": 1}],
+        update_catalog=[{"item_id": 1}],
+        update_status=[{"device_id": device, "update_id": update} for device, update in pairs],
+        downloads=[{"download_id": 1}] * 2,
+    )
+    assert_rows(
+        source_load_audit(spark, source),
+        [
+            ("update_status", 6, 2, 3, 3, 2),
+            ("downloads", 2, 1, 2, 2, 0),
+            ("memberships", 0, 0, 0, 0, 0),
+            ("app_assets", 0, 0, 0, 0, 0),
+        ],
+    )

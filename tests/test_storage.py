@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from muster.storage import tables
-from muster.storage.scratch import materialize, scratch_folder, staged
+from muster.storage.scratch import materialize, materialize_result, scratch_folder, staged
 from muster.storage.tables import KeyedTable, LabelledTable, StoredTable
 from tests.support.exports import frame
 from tests.support.results import assert_rows
@@ -50,7 +50,9 @@ def test_appends_are_merged_and_repeated_steps_ignored(spark, tmp_path, monkeypa
     table = StoredTable(spark, str(tmp_path))
     for step in (0, 1, 1, 2, 3, 0, 4):
         table.append(spark.range(step, step + 1), step)
+    assert len(table.folders()) == 5
 
+    table.compact()
     assert_rows(table.read(), [(n,) for n in range(5)])
     assert len(table.folders()) == 2
 
@@ -88,6 +90,7 @@ def test_upserts_replace_and_clear_whole_keys(spark, rows, tmp_path, monkeypatch
     table.upsert(rows(("a", 3)), step=1, cleared=rows(("a", 0), ("b", 0), ("c", 0)))
     table.upsert(rows(("c", 4), ("c", 4)), step=2)
     table.upsert(rows(("a", 99)), step=2)
+    table.compact()
 
     expected = [("a", 3), ("c", 4), ("c", 4), ("d", 1)]
     assert_rows(table.read(), expected)
@@ -116,3 +119,15 @@ def test_cluster_without_a_shared_folder_is_refused(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session, "test")
+
+
+def test_only_the_result_of_a_computation_stays_in_the_scratch_space(spark):
+    files = []
+
+    def compute():
+        step = materialize(spark.range(2), "step")
+        files.extend(step.inputFiles())
+        return step
+
+    assert_rows(materialize_result(spark, compute, "result"), [(0,), (1,)])
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)

@@ -12,9 +12,12 @@ from muster.operators.status_log import ERROR_SEVERITY
 from muster.plans.registry import PLANS
 from muster.sources.schemas import declared_schema
 from muster.storage import tables
+from muster.streaming import base
+from muster.streaming.clients import ClientMetricsStream
 from muster.streaming.downloads import DownloadVolumeStream
 from muster.streaming.status_log import LogIngestStream
-from tests.support.exports import ago, ahead, write_rows
+from tests.support.executions import executed_steps
+from tests.support.exports import ago, ahead, members, write_rows
 from tests.support.messy import messy_tables
 from tests.support.results import STATEMENTS, assert_matches_sql, assert_rows
 
@@ -28,13 +31,18 @@ STREAMED_TABLES = {
     "stream_error_bursts": "status_messages",
     "stream_download_volume": "downloads",
 }
+PUBLISHED_TABLES = {
+    "stream_presence_uptime": ("totals", ["device_id"]),
+    "stream_error_bursts": ("bursts", ["machine", "component", "first_at"]),
+}
 
 
 def deliver(source, table, rows):
     folder = Path(source) / f"{table}.parquet"
     file = folder / f"delivery-{len(list(folder.iterdir()))}.parquet"
     write_rows(file, table, rows)
-    return file
+    # Some transfers keep a file's own date, however old.
+    os.utime(file, (0, 0))
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -53,6 +61,10 @@ def test_shuffled_deliveries_and_a_stop(spark, make_export, tmp_path, monkeypatc
         patch.setattr(tables.StoredTable, "append", stopping_after(tables.StoredTable.append))
         run()
     assert assert_matches_sql(run(), source, STATEMENTS[name]) > 0
+    if name in PUBLISHED_TABLES:
+        folder, keys = PUBLISHED_TABLES[name]
+        stored = tables.KeyedTable(spark, f"{tmp_path}/{folder}", keys).read()
+        assert_matches_sql(stored, source, STATEMENTS[name])
 
 
 def stopping_after(method):
@@ -106,12 +118,11 @@ def test_change_dated_after_the_end_counts_once_its_time_has_come(spark, make_ex
         assert_rows(uptime, expected)
 
 
-def test_file_that_was_written_weeks_before_its_delivery_is_read(spark, make_export, tmp_path):
+def test_file_that_was_written_decades_before_its_delivery_is_read(spark, make_export, tmp_path):
     download = {"download_id": 1, "download_type": 0, "boundary_group": "Lyon", "started_at": ago()}
     source = make_export(downloads=[download])
     PLANS["stream_download_volume"](spark, source, output=str(tmp_path))
-    month_ago = time.time() - 30 * 86_400
-    os.utime(deliver(source, "downloads", [download]), (month_ago, month_ago))
+    deliver(source, "downloads", [download])
 
     volume = PLANS["stream_download_volume"](spark, source, output=str(tmp_path))
     assert_rows(volume, [(2,)], "n_rows")
@@ -141,3 +152,102 @@ def test_following_stream_stays_up_after_its_first_batch(spark, messy, tmp_path)
         assert_matches_sql(job.read(), messy, STATEMENTS["stream_download_volume"])
     finally:
         query.stop()
+
+
+def test_component_that_is_registered_later_brings_its_earlier_errors(spark, make_export, tmp_path):
+    server = {"site_code": "P01", "machine": "srv"}
+    error = {**server, "component": "Sender ", "severity": ERROR_SEVERITY}
+    source = make_export(status_messages=[{**error, "record_id": 1, "logged_at": ago(minutes=31)}])
+    assert PLANS["stream_component_errors"](spark, source, output=str(tmp_path)).isEmpty()
+
+    deliver(source, "site_systems", [{**server, "server_path": "srv", "components": ["sender"]}])
+    deliver(source, "status_messages", [{**error, "record_id": 2, "logged_at": ago(minutes=30)}])
+    counts = PLANS["stream_component_errors"](spark, source, output=str(tmp_path))
+    expected = {24.5: 1, 18.5: 2, 12.5: 2, 6.5: 2, 0.5: 1}
+    assert_rows(counts, [(ago(hours=hours), n) for hours, n in expected.items()], "window_start n")
+
+
+def device_change(seq, device_id, is_deleted=False, **columns):
+    change = {"seq": seq, "entity": "device", "device_id": device_id, "is_deleted": is_deleted}
+    return {**change, "changed_at": ahead(seconds=seq), "device": columns}
+
+
+def test_client_lines_follow_changes_and_the_clock(spark, make_export, tmp_path):
+    online = {"is_online": True, "is_on_internet": False, "is_client": True, "client_version": "5"}
+    scanned = {"device_id": 3, "update_scan_at": ago(), "scan_location": "CMG"}
+    source = make_export(
+        devices=[{"device_id": n, "device_name": "twin", **online} for n in (1, 2)] + [scanned],
+        memberships=members("FLT00002", 1) + members("FLT00003", 9),
+    )
+
+    def lines_at(hours):
+        options = {"output": str(tmp_path), "run_time": ahead(hours=hours)}
+        lines = PLANS["stream_client_metrics"](spark, source, **options)
+        return {row.line for row in lines.where("family like 'c%'").collect()}
+
+    clients = "Clients CMG_Updates_Scan={},CMG_Clients=0,MP_Clients={}".format
+    assert lines_at(1) == {clients(1, 1), "Servers,ClientVersion=5 Count=1"}
+    feed = [device_change(1, 1, is_deleted=True), device_change(2, 9, device_name="new", **online)]
+    deliver(source, "change_feed", feed)
+    assert lines_at(1) == {clients(1, 2), "Workstations,ClientVersion=5 Count=1"}
+    assert lines_at(12) == {clients(0, 2), "Workstations,ClientVersion=5 Count=1"}
+
+
+def test_client_lines_are_published_while_the_feed_is_quiet(spark, empty, tmp_path, monkeypatch):
+    monkeypatch.setattr(base, "POLL_SECONDS", 1)
+    run_times = [ahead(minutes=2), ahead(minutes=1), ahead()]
+    job = ClientMetricsStream(Export(spark, empty), str(tmp_path), {"Servers": "S"}, run_times.pop)
+    with pytest.raises(IndexError):
+        job.run(job.export.stream("change_feed"), follow=True)
+    assert job.result.current().number == 3
+
+
+def failed_install(seq, device_id):
+    pair = {"entity": "update", "device_id": device_id, "update_id": 1, "is_deleted": False}
+    return {**pair, "seq": seq, "changed_at": ahead(), "status": 2, "topic": 402, "state_code": 6}
+
+
+def logged_error(record_id, machine):
+    error = {"machine": f"pc{machine}", "component": "agent", "severity": ERROR_SEVERITY}
+    return {**error, "record_id": record_id, "logged_at": ago()}
+
+
+@pytest.mark.parametrize(
+    ("name", "event"),
+    [
+        ("stream_compliance", failed_install),
+        ("stream_repeated_failures", failed_install),
+        ("stream_presence_uptime", device_change),
+        ("stream_client_metrics", device_change),
+        ("stream_error_bursts", logged_error),
+    ],
+)
+def test_small_batch_reads_little_of_a_large_state(
+    spark, make_export, tmp_path, monkeypatch, name, event
+):
+    monkeypatch.setattr(tables, "ROWS_PER_GROUP", 200)
+    fleet = range(20_000)
+    group = {
+        "item_kind": "group", "title": "all", "relations": [{"to_uid": "u", "relation_type": 1}]
+    }
+    source = make_export(
+        devices=[{"device_id": n, "computer": {}, "os": {}} for n in fleet],
+        memberships=members("FLT00002", *fleet),
+        collections=[{"collection_id": "FLT00002", "profile": {"title_like": "all"}}],
+        update_catalog=[{"item_id": 1, "item_uid": "u"}, {"item_id": 2, "item_uid": "g", **group}],
+        code_names=[{"code_key": "x", "topic": 402, "state_code": 6, "flag": 512}],
+        **{STREAMED_TABLES[name]: [event(n, n) for n in fleet]},
+    )
+    PLANS[name](spark, source, output=str(tmp_path))
+    deliver(source, STREAMED_TABLES[name], [event(len(fleet) + n, 5_000 * n) for n in range(3)])
+
+    process, n_read = base.StreamJob._process, []
+
+    def measured(job, batch, batch_id):
+        with executed_steps(spark) as steps:
+            process(job, batch, batch_id)
+        n_read.append(sum(step.n_rows for step in steps))
+
+    monkeypatch.setattr(base.StreamJob, "_process", measured)
+    PLANS[name](spark, source, output=str(tmp_path))
+    assert 0 < sum(n_read) < len(fleet) / 4
