@@ -6,12 +6,13 @@ from string import ascii_lowercase, ascii_uppercase
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
+_RUNS = "list_transform(range(len(words) - size + 1), lambda i: words[i + 1:i + size])"
 
 NEAREST_VECTORS = """
     WITH vectors AS (
-        SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+        SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
         FROM embeddings
-        WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
     ), scores AS (
         SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
         FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
@@ -28,14 +29,9 @@ BENCHMARK_CONTAMINATION = f"""
     items AS (
         SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS size FROM benchmark
     ), windows AS (
-        SELECT item_id, size,
-               unnest(list_transform(range(len(words) - size + 1), i -> words[i + 1:i + size]))
-                   AS run
-        FROM items WHERE size > 0
+        SELECT item_id, size, unnest({_RUNS}) AS run FROM items WHERE size > 0
     ), places AS (
-        SELECT doc_id, unnest(range(len(words) - size + 1)) AS place,
-               unnest(list_transform(range(len(words) - size + 1), i -> words[i + 1:i + size]))
-                   AS run
+        SELECT doc_id, unnest(range(len(words) - size + 1)) AS place, unnest({_RUNS}) AS run
         FROM docs, (SELECT DISTINCT size FROM windows)
     ), hits AS (
         SELECT doc_id, len(list_distinct(flatten(list(range(place, place + size))))) AS n,
@@ -64,7 +60,7 @@ NEAR_DUPLICATE_GROUPS = f"""
     WITH RECURSIVE sets AS (
         SELECT doc_id, list_distinct(list_transform(
             range(greatest(len(words) - 3, sign(len(words)))),
-            i -> list_aggregate(words[i + 1:i + 4], 'string_agg', ' ')
+            lambda i: list_aggregate(words[i + 1:i + 4], 'string_agg', ' ')
         )) AS shingles
         FROM (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents)
     ), entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from muster.llm import __main__ as command_line
 from muster.llm import queries, queries_sql
 from muster.llm.support.subwords import tokenizer_path
 from tests.llm.test_substring_dedup import brute_force as cut_by_brute_force
@@ -119,3 +120,15 @@ def test_toxicity_of_held_out_documents(spark, large_sample):
     assert scored.held_out.tolist() == [fold(doc_id, 3) == 1 for doc_id in scored.doc_id]
     rates = scored[scored.held_out].groupby("toxic").predicted.mean()
     assert rates[0] < 0.01 and rates[1] > 0.85
+
+
+def test_command_line_lists_the_queries_and_writes_a_result(
+    spark, source, texts, tmp_path, capsys, monkeypatch
+):
+    with pytest.raises(SystemExit, match="0"):
+        command_line.main(["--help"])
+    assert "near_duplicate_groups" in capsys.readouterr().out
+
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["benchmark_contamination", source, str(tmp_path / "result")])
+    assert len(pq.read_table(tmp_path / "result")) == len(texts)
