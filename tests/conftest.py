@@ -49,7 +49,7 @@ def configure(spark: SparkSession) -> Iterator[Callable]:
 def data_dir() -> Path:
     """The folder that holds the sample exports."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
