@@ -26,7 +26,7 @@ from muster.llm.kernels.overlap import overlaps_by, shingle_sets
 from muster.llm.support.arrays import from_binary, offsets_of, owners_of, ranges, sums, to_binary
 from muster.llm.support.corpus import BLOCK_BYTES, Block, Corpus
 from muster.llm.support.tally import Occurrences, Tally
-from muster.llm.support.tasks import Columns, map_batches, other_columns
+from muster.llm.support.tasks import Columns, dropping_shuffle_files, map_batches, other_columns
 from muster.scaling.graphs import connected_components
 from muster.scaling.joins import skew_join
 from muster.storage.scratch import materialize, materialize_result
@@ -70,7 +70,8 @@ def similarity_groups(
     def groups() -> DataFrame:
         return _groups(materialize_result(spark, ordered_sets, "sets"), share)
 
-    return materialize_result(spark, groups, "groups")
+    with dropping_shuffle_files(spark):
+        return materialize_result(spark, groups, "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -20,6 +21,8 @@ Columns = Mapping[str, Any]
 
 PORTION_BYTES = 1 << 20
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def as_bytes(text: Column | str) -> Column:
     """A text column as UTF-8 bytes, with null as empty."""
@@ -89,6 +92,20 @@ def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     return [F.col(f"`{name}`") for name in kept]
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, for steps that store their results.
+
+    Otherwise they stay on disk until a garbage collection happens to find them unused.
+    """
+    previous = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
+
+
 def _grouped(rows: DataFrame, keys: list[str]):
     # Adaptive execution would merge partitions by their bytes, which understate the work in them.
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
