@@ -9,6 +9,9 @@ A large group of copies would still yield all its pairs. Two steps prevent that:
 - Equal sets are joined as one.
 - The holders of a prefix n-gram are first compared with one *hub* among them. That settles most of
   a group in linear work. Only the pairs that it leaves unconnected are compared afterwards.
+
+Where a token, hub or label may be hot, both sides of its join are read from stored steps, which
+lets adaptive execution split it.
 """
 
 from collections.abc import Iterator
@@ -26,7 +29,7 @@ from muster.llm.kernels.overlap import overlaps_by, shingle_sets
 from muster.llm.support.arrays import from_binary, offsets_of, owners_of, ranges, sums, to_binary
 from muster.llm.support.corpus import BLOCK_BYTES, Block, Corpus
 from muster.llm.support.tally import Occurrences, Tally
-from muster.llm.support.tasks import Columns, dropping_shuffle_files, map_batches, other_columns
+from muster.llm.support.tasks import Columns, dropping_shuffle_files, map_batches
 from muster.scaling.graphs import connected_components
 from muster.scaling.joins import skew_join
 from muster.storage.scratch import materialize, materialize_result
@@ -81,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     """
     firsts = similarity_groups(docs, n_words, threshold).where("is_first")
     key = F.struct(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct(*other_columns(docs, [])).alias("row"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     wanted = firsts.select(F.struct("doc_id", "text_hash").alias("key"))
     return rows.dropDuplicates(["key"]).join(wanted, "key", "left_semi").select("row.*")
 
@@ -213,12 +216,20 @@ def _unconnected_pairs(heads: DataFrame, share: Fraction) -> DataFrame:
         F.count("*").alias("n_labels"),
     )
     contested = materialize(contested.where("n_labels > 1"), "tokens")
-    hopeful = F.col("a.n_left") >= _needed(F.col("a.size") + F.col("least_size"), share)
-    entries = _postings(heads, "a", "label", "signature").join(contested, "token").where(hopeful)
-    entries = materialize(entries.select("token", "a", "main_label"), "postings")
 
-    outsiders = entries.where(F.col("a.label") != F.col("main_label"))
-    pairs = outsiders.join(entries.select("token", F.col("a").alias("b")), "token")
+    def could_match(size: str) -> Column:
+        return F.col("a.n_left") >= _needed(F.col("a.size") + F.col(size), share)
+
+    entries = _postings(heads, "a", "label", "signature").join(contested, "token")
+    entries = materialize(entries.where(could_match("least_size")), "postings")
+    partners = entries.select("token", "a.size", F.col("a").alias("b"))
+    # Joining on the size too spares an outsider from even looking at the sets that are too large.
+    outsiders = (
+        entries.where(F.col("a.label") != F.col("main_label"))
+        .join(materialize(partners.select("token", "size").distinct(), "sizes"), "token")
+        .where(could_match("size"))
+    )
+    pairs = outsiders.join(partners, ["token", "size"])
     both = F.col("a.size") + F.col("b.size")
     differing_bits = (
         F.bit_count(F.col("a.signature")[word].bitwiseXOR(F.col("b.signature")[word]))

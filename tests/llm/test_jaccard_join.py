@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from muster.llm import jaccard_join
 from muster.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from muster.llm.kernels.overlap import least_differences, overlaps_by
 from tests.llm.corpora import documents, prose, words
@@ -80,3 +81,20 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    generator = random.Random(0)
+    absent_original = prose(generator, 150)
+    rows = [(n, edited(generator, absent_original, 1 + n % 6)) for n in range(600)]
+    rows.append((600, absent_original[: len(absent_original) // 2]))
+    verified, n_pairs = jaccard_join._verified, []
+
+    def counting(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    groups = similarity_groups(documents(spark, rows), 4, 0.85)
+    assert_rows(groups, brute_force(rows, 4, 85), "doc_id n_shingles component_id")
+    assert sum(n_pairs) < 5 * len(rows)
