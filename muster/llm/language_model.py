@@ -7,6 +7,7 @@ weights on its blocks, and Spark averages the copies. A word unigram model serve
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,16 @@ class Training:
     """How the network is trained.
 
     Args:
-        rounds: The share of the blocks that has been seen at the end of each round, and the round's
-            learning rate. Copies drift apart fastest at the start, so early rounds are short.
+        round_ends: The share of the blocks that has been seen after each round. Copies drift apart
+            fastest at the start, so early rounds are short.
+        first_rate: The learning rate of the first round that has documents. It then halves.
         n_epochs: The passes over all training documents.
         batch_tokens: The tokens per step of the optimiser.
         seed: Decides the first weights and the order of the windows.
     """
 
-    rounds: tuple[tuple[float, float], ...] = ((0.05, 0.02), (0.3, 0.01), (1.0, 0.005))
+    round_ends: tuple[float, ...] = (0.05, 0.3, 1.0)
+    first_rate: float = 0.02
     n_epochs: int = 1
     batch_tokens: int = 4096
     seed: int = 0
@@ -87,12 +90,13 @@ def tokenize(corpus: Corpus, tokenizer: str) -> Corpus:
 def train(tokens: Corpus, n_ids: int, shape: Shape, training: Training) -> Model:
     """Fit the network. Only counts per id and averaged weights, of fixed size, are collected."""
     model = Model.untrained(Vocabulary(_id_counts(tokens, n_ids), shape), training.seed)
+    rate = training.first_rate
     for epoch in range(training.n_epochs):
         lot = F.pmod(F.xxhash64("block", F.lit(epoch)), F.lit(1 << 20)) / (1 << 20)
-        begin = 0.0
-        for end, rate in training.rounds:
+        for begin, end in pairwise((0.0, *training.round_ends)):
             blocks = tokens.blocks.where((lot >= begin) & (lot < end))
-            model, begin = _train_round(blocks, model, rate, training), end
+            if improved := _train_round(blocks, model, rate, training):
+                model, rate = improved, rate / 2
     return model
 
 
@@ -164,8 +168,8 @@ def _id_counts(tokens: Corpus, n_ids: int) -> np.ndarray:
     return np.bincount(found["id"].to_numpy(), found["n"].to_numpy(), n_ids + 1)
 
 
-def _train_round(blocks: DataFrame, start: Model, rate: float, training: Training) -> Model:
-    """Train a copy in each task, and average the copies by the steps that they took."""
+def _train_round(blocks: DataFrame, start: Model, rate: float, training: Training) -> Model | None:
+    """Train a copy in each task and average them by the steps taken; None if there were none."""
     batch_size = max(1, training.batch_tokens // start.shape.stride)
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -188,9 +192,8 @@ def _train_round(blocks: DataFrame, start: Model, rate: float, training: Trainin
     copies = map_batches(blocks, improve, "place long, weight double, n_steps long")
     mean = F.sum(F.col("weight") * F.col("n_steps")) / F.sum("n_steps")
     averaged = copies.groupBy("place").agg(mean.alias("weight")).toArrow()
-    weights = start.weights.copy()
-    weights[averaged["place"].to_numpy()] = averaged["weight"].to_numpy()
-    return Model(start.vocabulary, weights)
+    weights = averaged.sort_by("place")["weight"].to_numpy().astype(np.float32)
+    return Model(start.vocabulary, weights) if len(weights) else None
 
 
 def _is_training(block: Block) -> np.ndarray:
