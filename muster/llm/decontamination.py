@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.kernels.automaton import WindowFinder
-from muster.llm.support.tasks import annotate, as_bytes, other_columns
+from muster.llm.support.columns import as_bytes, other_columns
+from muster.llm.support.tasks import annotate
 from muster.storage.scratch import materialize
 
 # An automaton takes some 300 times the memory of the text that it is built from.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from muster.llm.kernels.license_index import LicenseIndex, Template, vocabulary_of
 from muster.llm.license_templates import TEMPLATES
-from muster.llm.support.tasks import Columns, annotate, as_bytes, map_batches, text_portions
+from muster.llm.support.columns import as_bytes
+from muster.llm.support.tasks import Columns, annotate, map_batches, text_portions
 from muster.llm.support.texts import NON_ALPHANUMERIC
 
 _FINDINGS = """n_words long, licenses array<struct<

@@ -16,15 +16,9 @@ from pyspark.sql import functions as F
 
 from muster.llm.kernels.grouping_ga import Island
 from muster.llm.support.arrays import offsets_of, owners_of, ranges, to_binary
+from muster.llm.support.columns import as_bytes, other_columns
 from muster.llm.support.subwords import subword_encoder
-from muster.llm.support.tasks import (
-    Columns,
-    as_bytes,
-    map_batches,
-    map_groups,
-    other_columns,
-    text_portions,
-)
+from muster.llm.support.tasks import Columns, map_batches, map_groups, text_portions
 from muster.storage.scratch import materialize
 
 SEQUENCE_LENGTH = 2048

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm import trigram_index
-from muster.llm.support.tasks import other_columns
+from muster.llm.support.columns import other_columns
 from muster.scaling.joins import lookup_join
 from muster.storage.scratch import materialize
 

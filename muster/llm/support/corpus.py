@@ -14,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.llm.support.tasks import Columns, as_bytes, map_batches, map_cogroups, text_portions
+from muster.llm.support.columns import as_bytes
+from muster.llm.support.tasks import Columns, map_batches, map_cogroups, text_portions
 from muster.llm.support.texts import Texts
 from muster.storage.scratch import materialize
 

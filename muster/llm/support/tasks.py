@@ -7,13 +7,14 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import muster
 from muster.llm.support.arrays import portions
+from muster.llm.support.columns import as_bytes, other_columns
 from muster.llm.support.texts import Texts
 
 # What a task function returns: an array, or a list, for each column of its schema.
@@ -24,11 +25,6 @@ PORTION_BYTES = 1 << 20
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def as_bytes(text: Column | str) -> Column:
-    """A text column as UTF-8 bytes, with null as empty."""
-    return F.coalesce(text, F.lit("")).cast("binary")
-
-
 def text_portions(column: pa.Array, size: int = PORTION_BYTES) -> Iterator[tuple[slice, Texts]]:
     """The rows and texts of each portion of a column. Texts are never cut."""
     texts = Texts.from_arrow(column)
@@ -85,13 +81,6 @@ def annotate(
     )
 
 
-def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
-    """The columns that have none of these names, in whatever case."""
-    taken = {name.lower() for name in names}
-    kept = [name.replace("`", "``") for name in rows.columns if name.lower() not in taken]
-    return [F.col(f"`{name}`") for name in kept]
-
-
 @contextmanager
 def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, for steps that store their results.

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from muster.llm.kernels.factorization import FactorizationMachine, Fitting, SparseRows
 from muster.llm.support.arrays import from_binary, owners_of, run_offsets, to_binary
-from muster.llm.support.tasks import Columns, annotate, as_bytes, map_batches, text_portions
+from muster.llm.support.columns import as_bytes
+from muster.llm.support.tasks import Columns, annotate, map_batches, text_portions
 from muster.llm.support.texts import NON_ALPHANUMERIC, Texts, hash_spans
 from muster.scaling.joins import broadcast_if_small
 from muster.storage.scratch import materialize, workspace

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from muster.llm.kernels.warc_format import ArchiveReader, Record, encode_record
-from muster.llm.support.tasks import PORTION_BYTES, Columns, as_bytes, map_batches
+from muster.llm.support.columns import as_bytes
+from muster.llm.support.tasks import PORTION_BYTES, Columns, map_batches
 from muster.scaling.joins import lookup_join
 from muster.storage.files import SharedPath
 from muster.storage.scratch import materialize, workspace
