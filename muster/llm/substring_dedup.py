@@ -20,7 +20,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
 from muster.llm.kernels.anchors import AnchorRuns, anchor_runs
@@ -80,15 +79,14 @@ def remove_repeats(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_repeats(min_length, shard) for shard in _shards(batches, shard_bytes))
 
-    routed = passages.repartition("route").sortWithinPartitions("route")
+    routed = passages.repartition("route").sortWithinPartitions("route", "doc_id")
     repeats = map_batches(routed, search, _REPEATS)
     return corpus.map_with(repeats, partial(_cut, min_length), _RESULT)
 
 
 def _paged_anchors(window: int, block: Block) -> Occurrences:
     runs = anchor_runs(block.texts, window)
-    first_page = xxhash.xxh32_intdigest(str(block.number).encode())
-    pages = (first_page + runs.starts // PAGE_BYTES).astype(np.uint32)
+    pages = (block.lot() + runs.starts // PAGE_BYTES).astype(np.uint32)
     return Occurrences(runs.hashes, labels=pages)
 
 
@@ -139,7 +137,11 @@ def _local_copies(window: int, block: Block, runs: AnchorRuns) -> tuple[np.ndarr
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Cut passages that are sorted by route into shards, between routes only."""
+    """Cut passages that are sorted by route and id into shards, between routes.
+
+    A route too long for one shard, as when every block sends the same window, goes on in the next
+    behind the earliest copy of each of its passages so far.
+    """
     waiting = []
     for batch in batches:
         passages = pa.concat_tables([*waiting, pa.table(batch)])
@@ -149,8 +151,12 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
             passages[routes[some.start] : routes[some.stop]]
             for some in portions(sizes[routes], size)
         ]
-        yield from shards[:-1]
-        waiting = shards[-1:]
+        *complete, last = shards
+        yield from complete
+        if pc.sum(pc.binary_length(last["passage"])).as_py() > size:
+            yield last
+            last = last.take(pc.index_in(last["passage"].unique(), last["passage"]))
+        waiting = [last]
     yield from waiting
 
 

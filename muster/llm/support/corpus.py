@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -55,6 +56,10 @@ class Block:
             writer.write_table(table)
         return {"block": [self.number], "documents": [zstandard.compress(sink.getvalue(), 1)]}
 
+    def lot(self) -> int:
+        """A random but fixed 32-bit number."""
+        return xxhash.xxh32_intdigest(str(self.number).encode())
+
     def row_ids(self) -> np.ndarray:
         """A number for each document that is unique in the corpus, even among repeated rows."""
         return self.number + np.arange(len(self.texts))

@@ -2,12 +2,17 @@
 
 This is an aggregation and a join back to its input, for billions of tiny keys. Each block counts
 its own keys and sends them, packed, to buckets by hash range. Each bucket adds up what it gets and
-answers in the order in which it was asked. However common a key is, a block mentions it once, and
-no table of all keys is ever gathered or broadcast.
+answers in the order in which it was asked. No table of all keys is ever gathered or broadcast.
+
+With very many blocks, messages would shrink to single keys, and a common key would bring one bucket
+an entry from every block. The buckets then stand in levels: each adds up the questions of a bounded
+number of askers, asks the next level, and passes the answers back.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,101 +21,158 @@ from pyspark.sql import DataFrame
 
 from muster.llm.support.arrays import from_binary, run_offsets, to_binary
 from muster.llm.support.corpus import Block, Corpus
-from muster.llm.support.tasks import Columns, map_groups
+from muster.llm.support.tasks import Columns, map_cogroups, map_groups
 
-_QUESTIONS = "bucket long, block long, keys binary, counts binary, labels binary"
-_ANSWERS = "bucket long, block long, counts binary, labels binary, n_distinct long, n_counted long"
+_QUESTIONS = "bucket long, asker long, keys binary, counts binary, labels binary"
+_ANSWERS = "asker long, sender long, counts binary, labels binary, n_distinct long, n_counted long"
+_NO_LABELS = np.zeros(0, np.uint32)
 
 
 class Occurrences(NamedTuple):
-    """The 64-bit hashes found in a block; optionally, which of them count, and a label for each."""
+    """The 64-bit hashes found in a block; optionally, a weight and a label for each."""
 
     hashes: np.ndarray
-    counted: np.ndarray | None = None
-    labels: np.ndarray | None = None
+    weights: np.ndarray | None = None
+    labels: np.ndarray = _NO_LABELS
 
 
 class Totals(NamedTuple):
-    """For each occurrence, its key's count in the corpus and, if any were given, least label."""
+    """For each of some keys, its count and, if labels were given, its least label."""
 
     counts: np.ndarray
     labels: np.ndarray
 
+    def at(self, places: np.ndarray) -> "Totals":
+        """Those of the keys in these places."""
+        return Totals(self.counts[places], self.labels[places] if len(self.labels) else _NO_LABELS)
+
 
 @dataclass(frozen=True)
 class Tally:
-    """The layout of one such exchange.
+    """The layout of one such exchange. Each level has about as many buckets as there are blocks.
 
     Args:
-        n_buckets: With one bucket per block, a bucket gets as many keys as a block has.
-        dtype: The width of keys and counts in transit. With ``np.uint32`` about one key in 5,000
-            merges with another of its bucket, so counts may be too high, but never too low, and
+        n_blocks: The number of blocks in the corpus.
+        dtype: The width of keys and counts in transit. With ``np.uint32`` a few keys in 10,000
+            merge with another of their bucket, so counts may be too high, but never too low, and
             equal keys still get equal answers. ``np.uint64`` keeps the whole hash.
+        max_fan_out: The most buckets that one block or bucket asks.
     """
 
-    n_buckets: int
+    n_blocks: int
     dtype: type = np.uint32
+    max_fan_out: int = 65_536
 
     def answers(self, corpus: Corpus, find: Callable[[Block], Occurrences]) -> DataFrame:
         """The messages for :meth:`totals`.
 
         Summed, their ``n_distinct`` and ``n_counted`` are the keys and occurrences that counted.
         """
-        questions = corpus.map(lambda block: self._ask(block.number, find(block)), _QUESTIONS)
-        return map_groups(questions, ["bucket"], self._answer, _ANSWERS)
+
+        def ask(block: Block) -> Columns:
+            found = find(block)
+            origin = block.lot() % self._fan_out ** (self._n_levels - 1)
+            return self._ask(
+                1, block.number, origin, found._replace(hashes=self._keys(found.hashes))
+            )
+
+        levels = [corpus.map(ask, _QUESTIONS)]
+        for level in range(1, self._n_levels):
+            levels.append(
+                map_groups(levels[-1], ["bucket"], partial(self._relay, level), _QUESTIONS)
+            )
+        answers = map_groups(levels.pop(), ["bucket"], self._answer, _ANSWERS)
+        for questions in reversed(levels):
+            received = answers.withColumnRenamed("asker", "bucket")
+            answers = map_cogroups(questions, received, ["bucket"], self._pass_back, _ANSWERS)
+        return answers.withColumnRenamed("asker", "block")
 
     def totals(self, hashes: np.ndarray, answers: pa.Table) -> Totals:
-        """Read a block's answers, given the same hashes as it asked about."""
+        """Read a block's answers, for each of the same hashes as it asked about."""
         _, places = np.unique(self._keys(hashes), return_inverse=True)
-        answers = answers.sort_by("bucket")
-        counts, _ = from_binary(answers["counts"], self.dtype)
-        labels, _ = from_binary(answers["labels"], np.uint32)
-        return Totals(counts[places], labels[places] if len(labels) else labels)
+        return self._totals_in(answers.sort_by("sender")).at(places)
 
-    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32) * self.n_buckets >> 32
+    @property
+    def _n_levels(self) -> int:
+        return math.ceil(math.log(max(self.n_blocks, 2), self.max_fan_out))
 
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        if self.dtype is np.uint64:
-            return hashes
-        return (self._buckets(hashes) << 32) | (hashes & 0xFFFFFFFF)
-
-    def _ask(self, block: int, found: Occurrences) -> Columns:
-        keys, places = np.unique(self._keys(found.hashes), return_inverse=True)
-        buckets = np.empty(len(keys), np.int64)
-        buckets[places] = self._buckets(found.hashes)
-        offsets = run_offsets(buckets)
-        labels = pa.nulls(len(offsets) - 1, pa.binary())
-        if found.labels is not None:
-            labels = to_binary(_least(found.labels, places, len(keys)), offsets)
-        return {
-            "bucket": buckets[offsets[:-1]],
-            "block": np.full(len(offsets) - 1, block),
-            "keys": to_binary(keys.astype(self.dtype), offsets),
-            "counts": to_binary(np.bincount(places, found.counted).astype(self.dtype), offsets),
-            "labels": labels,
-        }
+    @property
+    def _fan_out(self) -> int:
+        return math.ceil(max(self.n_blocks, 1) ** (1 / self._n_levels))
 
-    def _answer(self, questions: pa.Table) -> Columns:
-        asked, offsets = from_binary(questions["keys"], self.dtype)
-        keys, places = np.unique(asked, return_inverse=True)
-        counts = np.bincount(places, from_binary(questions["counts"], self.dtype)[0])
-        counts = np.minimum(counts, np.iinfo(self.dtype).max).astype(self.dtype)
-        labels, label_offsets = from_binary(questions["labels"], np.uint32)
-        if len(labels):
-            labels = _least(labels, places, len(keys))[places]
-        is_first = np.arange(len(questions)) == 0
+    @property
+    def _n_unused_bits(self) -> int:
+        """The low bits of a hash that neither choose its last bucket nor travel there."""
+        n_bucket_bits = (self._fan_out**self._n_levels).bit_length() - 1
+        return max(0, 64 - n_bucket_bits - np.iinfo(self.dtype).bits)
+
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes >> self._n_unused_bits << self._n_unused_bits
+
+    def _ask(self, level: int, asker: int, origin: int, found: Occurrences) -> Columns:
+        """A bucket's number says whom it serves, its ``origin``, and which range of keys it has."""
+        keys, _, totals = self._add_up(found)
+        final_ranges = (keys >> 32) * self._fan_out**self._n_levels >> 32
+        ranges = final_ranges.astype(np.int64) // self._fan_out ** (self._n_levels - level)
+        if level == self._n_levels:
+            keys = (keys >> self._n_unused_bits).astype(self.dtype)
+        offsets = run_offsets(ranges)
         return {
-            "bucket": questions["bucket"].to_numpy(),
-            "block": questions["block"].to_numpy(),
-            "counts": to_binary(counts[places], offsets),
-            "labels": to_binary(labels, label_offsets),
-            "n_distinct": is_first * np.count_nonzero(counts),
-            "n_counted": is_first * int(counts.sum()),
+            "bucket": origin * self._fan_out**level + ranges[offsets[:-1]],
+            "asker": np.full(len(offsets) - 1, asker),
+            "keys": to_binary(keys, offsets),
+            **_packed(totals, offsets),
         }
 
+    def _relay(self, level: int, questions: pa.Table) -> Columns:
+        bucket, (keys, _) = questions["bucket"][0].as_py(), from_binary(
+            questions["keys"], np.uint64
+        )
+        found = Occurrences(keys, *self._totals_in(questions))
+        return self._ask(level + 1, bucket, bucket // self._fan_out ** (level + 1), found)
 
-def _least(labels: np.ndarray, places: np.ndarray, n_keys: int) -> np.ndarray:
-    least = np.full(n_keys, np.iinfo(np.uint32).max, np.uint32)
-    np.minimum.at(least, places, labels)
-    return least
+    def _answer(self, questions: pa.Table) -> Columns:
+        keys, offsets = from_binary(questions["keys"], self.dtype)
+        _, places, totals = self._add_up(Occurrences(keys, *self._totals_in(questions)))
+        summary = np.count_nonzero(totals.counts), totals.counts.sum()
+        return _reply(questions, totals.at(places), offsets, *summary)
+
+    def _pass_back(self, questions: pa.Table, answers: pa.Table) -> Columns:
+        keys, offsets = from_binary(questions["keys"], np.uint64)
+        summary = (answers[name].to_numpy().sum() for name in ("n_distinct", "n_counted"))
+        return _reply(questions, self.totals(keys, answers), offsets, *summary)
+
+    def _add_up(self, found: Occurrences) -> tuple[np.ndarray, np.ndarray, Totals]:
+        """The distinct keys in order, each occurrence's place among them, and their totals."""
+        keys, places = np.unique(found.hashes, return_inverse=True)
+        counts = np.bincount(places, found.weights).clip(max=np.iinfo(self.dtype).max >> 1)
+        labels = _NO_LABELS
+        if len(found.labels):
+            labels = np.full(len(keys), found.labels.max())
+            np.minimum.at(labels, places, found.labels)
+        return keys, places, Totals(counts.astype(self.dtype), labels)
+
+    def _totals_in(self, messages: pa.Table) -> Totals:
+        counts, _ = from_binary(messages["counts"], self.dtype)
+        return Totals(counts, from_binary(messages["labels"], np.uint32)[0])
+
+
+def _reply(
+    questions: pa.Table, totals: Totals, offsets: np.ndarray, n_distinct: int, n_counted: int
+) -> Columns:
+    is_first = np.arange(len(questions)) == questions["asker"].to_numpy().argmin()
+    return {
+        "asker": questions["asker"].to_numpy(),
+        "sender": questions["bucket"].to_numpy(),
+        **_packed(totals, offsets),
+        "n_distinct": is_first * int(n_distinct),
+        "n_counted": is_first * int(n_counted),
+    }
+
+
+def _packed(totals: Totals, offsets: np.ndarray) -> Columns:
+    label_offsets = offsets if len(totals.labels) else np.zeros_like(offsets)
+    return {
+        "counts": to_binary(totals.counts, offsets),
+        "labels": to_binary(totals.labels, label_offsets),
+    }

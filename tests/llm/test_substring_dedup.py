@@ -112,6 +112,14 @@ def test_lines_that_very_many_documents_share(spark):
     assert_matches_brute_force(spark, rows, block_bytes=100_000, shard_bytes=200_000)
 
 
+def test_a_route_that_outgrows_its_shard(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    generator = random.Random(4)
+    passage = prose(generator, 30)
+    rows = [(doc_id, passage[generator.randrange(60) :]) for doc_id in range(60)]
+    assert_matches_brute_force(spark, rows, block_bytes=500, shard_bytes=300)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_compare(spark, rows):
     assert_matches_brute_force(spark, rows)
