@@ -41,7 +41,7 @@ class StreamJob(ABC):
         """Bring the tables up to date with one micro-batch of :meth:`transform`'s rows."""
 
     def prepare(self) -> None:
-        """Store what the first batch starts from. This is repeated until there is a result."""
+        """Store what the first batch starts from, and last a result, which marks it as done."""
 
     def refresh(self) -> None:
         """Bring the result up to date with what changes besides the source, such as the time."""

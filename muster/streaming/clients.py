@@ -68,6 +68,7 @@ class ClientMetricsStream(StreamJob):
             lambda: self.names.replace(live_counts.named(facts).drop("change")),
             lambda: self.scans.replace(live_counts.gateway_scans(added)),
         )
+        self.refresh()
 
     def transform(self, source: DataFrame) -> DataFrame:
         return changes.latest_changes(changes.device_changes(source), ["device_id"])

@@ -251,3 +251,12 @@ def test_small_batch_reads_little_of_a_large_state(
     monkeypatch.setattr(base.StreamJob, "_process", measured)
     PLANS[name](spark, source, output=str(tmp_path))
     assert 0 < sum(n_read) < len(fleet) / 4
+
+
+def test_stop_in_the_very_first_batch_loses_no_change(spark, messy, tmp_path, monkeypatch):
+    plan = PLANS["stream_client_metrics"]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(tables.StoredTable, "append", stopping_after(tables.StoredTable.append))
+        plan(spark, messy, output=str(tmp_path))
+    lines = plan(spark, messy, output=str(tmp_path))
+    assert_matches_sql(lines, messy, STATEMENTS["stream_client_metrics"])
