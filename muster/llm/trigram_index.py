@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from re import _constants as syntax
 from re import _parser
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 _MAX_ALTERNATIVES = 32
 _MAX_CLASS_SIZE = 8
 _ID_BITS = 6
+_STRIP_BYTES = 128
 # Java reads these as operations on character classes, and Python does not.
 _CLASS_OPERATION = re.compile(r"\[(?:\\.|[^\]\\])*(?:\[|&&)")
 
@@ -62,12 +62,21 @@ def trigram_query(pattern: str) -> TrigramQuery:
 
 
 def build_postings(docs: DataFrame, trigrams: Iterable[str]) -> DataFrame:
-    """``(trigram, id_range, bitmap)`` for some trigrams, ignoring the case of A-Z."""
-    finder = f"(?i)(?=({_alternation(sorted(trigrams))}))"
-    found = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(finder), 1)))
+    """``(trigram, id_range, bitmap)`` for some lower-case ASCII trigrams, ignoring case.
+
+    Each position costs one lookup in a set, however many trigrams are wanted. Texts are cut into
+    overlapping strips first, so that no row carries a long text once for each of its positions.
+    """
+    data = F.col("data")
+    starts = F.sequence(F.lit(1), F.octet_length(data) + 1, F.lit(_STRIP_BYTES))
+    strips = F.transform(starts, lambda start: F.substring(data, start, _STRIP_BYTES + 2))
     return (
-        docs.select("doc_id", found.alias("found"))
-        .groupBy(F.lower("found").alias("trigram"), id_range(F.col("doc_id")).alias("id_range"))
+        docs.select("doc_id", F.explode(F.array(F.lower("text").cast("binary"))).alias("data"))
+        .select("doc_id", F.explode_outer(strips).alias("strip"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(_STRIP_BYTES))))
+        .withColumn("trigram", F.substring("strip", F.col("place"), 3).cast("string"))
+        .where(F.col("trigram").isin(sorted(trigrams)))
+        .groupBy("trigram", id_range(F.col("doc_id")).alias("id_range"))
         .agg(F.bit_or(id_bit(F.col("doc_id"))).alias("bitmap"))
     )
 
@@ -92,17 +101,6 @@ def id_bit(doc_id: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
-def _alternation(strings: list[str]) -> str:
-    """A pattern for sorted strings of one length that tests each common prefix only once."""
-    if strings == [""]:
-        return ""
-    branches = (
-        re.escape(first) + _alternation([string[1:] for string in group])
-        for first, group in groupby(strings, lambda string: string[0])
-    )
-    return f"(?:{'|'.join(branches)})"
-
-
 # What is known of a part of a pattern: all strings that it matches, or else a query.
 _Knowledge = set[str] | TrigramQuery
 

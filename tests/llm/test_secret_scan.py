@@ -64,6 +64,11 @@ def test_postings_are_intersected(spark):
     assert_rows(candidates, [(0, 0b110), (-1, -(2**63))], "id_range candidates[0]")
 
 
+def test_a_trigram_is_posted_wherever_it_stands(spark):
+    docs = documents(spark, [(n, "é" * (n // 2) + "." * (n % 2) + "aBc") for n in range(320)])
+    assert_rows(build_postings(docs, ["abc"]), [("abc", id_range, -1) for id_range in range(5)])
+
+
 def brute_force(text):
     spans = [
         (match.start(), number, match.end(), rule.kind)
