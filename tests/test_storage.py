@@ -116,6 +116,7 @@ def test_cluster_without_a_shared_folder_is_refused(master):
     session = Mock()
     session.conf.get.return_value = None
     session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getLocalProperty.return_value = None
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session, "test")
