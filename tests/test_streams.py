@@ -37,6 +37,12 @@ PUBLISHED_TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    """Each shuffle partition has a state store, whose upkeep outweighs the work on a few rows."""
+    configure("spark.sql.shuffle.partitions", "2")
+
+
 def deliver(source, table, rows):
     folder = Path(source) / f"{table}.parquet"
     file = folder / f"delivery-{len(list(folder.iterdir()))}.parquet"
