@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm import trigram_index
-from muster.llm.support.columns import other_columns
+from muster.llm.support.columns import let, other_columns
 from muster.scaling.joins import lookup_join
 from muster.storage.scratch import materialize
 
@@ -117,8 +117,8 @@ def redact_secrets(
         return F.concat_ws("", F.transform(secrets, up_to), rest)
 
     furthest = _running(F.array_prepend(secrets.end, 0), F.greatest)
-    clean = _let(
-        F.split("text", ""), lambda text: _let(furthest, lambda ends: redacted(text, ends))
+    clean = let(
+        F.split("text", ""), lambda text: let(furthest, lambda ends: redacted(text, ends))
     )
     text = F.when(F.size(secrets) > 0, clean).otherwise(F.col("text"))
     return found.select(F.col("original").withField("text", text).alias("row")).select("row.*")
@@ -146,7 +146,7 @@ def _spans(text: Column, matches: Column, rule: Rule, number: int) -> Column:
             ),
         )
 
-    return _let(matches, lambda found: F.when(F.size(found) > 0, located(found)))
+    return let(matches, lambda found: F.when(F.size(found) > 0, located(found)))
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -160,8 +160,3 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     reaches = F.expr("transform(sequence(0, 30), power -> shiftleft(1, power))")
     return F.aggregate(reaches, values, widen)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once. Spark would evaluate it anew wherever a lambda mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -1,6 +1,6 @@
 """Column expressions that several operators need."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def as_bytes(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once. Spark would compute or copy it anew at each call of a lambda."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns that have none of these names, in whatever case."""
     taken = {name.lower() for name in names}

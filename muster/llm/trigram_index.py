@@ -15,6 +15,8 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from muster.llm.support.columns import let
+
 # A part of a pattern that matches more strings than this is treated as matching anything.
 _MAX_ALTERNATIVES = 32
 _MAX_CLASS_SIZE = 8
@@ -67,12 +69,14 @@ def build_postings(docs: DataFrame, trigrams: Iterable[str]) -> DataFrame:
     Each position costs one lookup in a set, however many trigrams are wanted. Texts are cut into
     overlapping strips first, so that no row carries a long text once for each of its positions.
     """
-    data = F.col("data")
-    starts = F.sequence(F.lit(1), F.octet_length(data) + 1, F.lit(_STRIP_BYTES))
-    strips = F.transform(starts, lambda start: F.substring(data, start, _STRIP_BYTES + 2))
+
+    def strips(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.octet_length(data) + 1, F.lit(_STRIP_BYTES))
+        return F.transform(starts, lambda start: F.substring(data, start, _STRIP_BYTES + 2))
+
+    strip = F.explode_outer(let(F.lower("text").cast("binary"), strips))
     return (
-        docs.select("doc_id", F.explode(F.array(F.lower("text").cast("binary"))).alias("data"))
-        .select("doc_id", F.explode_outer(strips).alias("strip"))
+        docs.select("doc_id", strip.alias("strip"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(_STRIP_BYTES))))
         .withColumn("trigram", F.substring("strip", F.col("place"), 3).cast("string"))
         .where(F.col("trigram").isin(sorted(trigrams)))
