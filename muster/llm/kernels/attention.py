@@ -1,8 +1,9 @@
 """A small causal self-attention language model, with its gradients written out.
 
 One attention head with a learned bias per distance feeds one hidden layer. The output is factored
-(Goodman, 2001): the network predicts the next token's frequency class, and the token's share of its
-class comes from counts. That is a proper distribution over all ids at a fraction of the cost.
+(Goodman, 2001): the network predicts the next token's class, and the token's share of its class
+comes from counts. That is a proper distribution over all ids at a fraction of the cost. Little is
+lost by it, because the tokens of a class occur in like contexts.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from muster.llm.kernels.token_classes import exchange_classes, folded_ranks
 from muster.llm.support.arrays import offsets_of, ranges, sums
 
 # Inputs to ``exp`` are kept below this, so it cannot overflow and no maximum need be subtracted.
@@ -28,16 +30,18 @@ class Shape:
         stride: The tokens that a window scores. Those before them are only context.
         width: The length of an embedding.
         n_hidden: The units of the hidden layer.
-        n_classes: The frequency classes; the commonest tokens each have their own.
+        n_classes: The classes of tokens that the network tells apart.
         n_embeddings: The commonest tokens get an embedding each, and the rest share an eighth.
+        n_contexts: Likewise, the preceding tokens that are told apart to find the classes.
     """
 
     window: int = 20
     stride: int = 16
     width: int = 16
     n_hidden: int = 16
-    n_classes: int = 48
+    n_classes: int = 96
     n_embeddings: int = 2048
+    n_contexts: int = 256
 
 
 class Windows(NamedTuple):
@@ -53,18 +57,17 @@ class Windows(NamedTuple):
 
 
 class Vocabulary:
-    """What the counts say about each id. The id after the tokenizer's last ends a text."""
+    """What the counts say about each id. The id after the tokenizer's last ends a text.
 
-    def __init__(self, counts: np.ndarray, shape: Shape) -> None:
+    ``pair_counts`` tells how often the tokens of each embedding row follow each context.
+    """
+
+    def __init__(self, counts: np.ndarray, pair_counts: np.ndarray, shape: Shape) -> None:
         self.shape, self.end_id = shape, len(counts) - 1
+        self.rows = folded_ranks(counts, shape.n_embeddings)
+        self.classes = exchange_classes(pair_counts, shape.n_classes)[self.rows]
         smoothed = counts + 0.01
-        by_count = np.argsort(-smoothed, kind="stable")
-        ranks = np.argsort(by_count)
-        n_shared = shape.n_embeddings // 8
-        n_own = shape.n_embeddings - n_shared
-        self.rows = np.where(ranks < n_own, ranks, n_own + ranks % n_shared).astype(np.int32)
-        self.classes = _even_classes(smoothed[by_count], shape.n_classes)[ranks]
-        self.class_counts = np.bincount(self.classes, smoothed)
+        self.class_counts = np.bincount(self.classes, smoothed, shape.n_classes)
         self.log_shares = np.log(smoothed / self.class_counts[self.classes])
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[Windows, np.ndarray]:
@@ -229,12 +232,3 @@ def _layers(shape: Shape, flat: np.ndarray) -> _Layers:
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis, flat. For short rows a product is much faster than ``sum``."""
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
-
-
-def _even_classes(descending: np.ndarray, n_classes: int) -> np.ndarray:
-    """Cut counts into classes, each with an even share of what the earlier ones left."""
-    running, edges = np.append(0, np.cumsum(descending)), [0]
-    for n_left in range(n_classes, 1, -1):
-        goal = running[edges[-1]] + (running[-1] - running[edges[-1]]) / n_left
-        edges.append(max(edges[-1] + 1, np.searchsorted(running, goal) - 1))
-    return np.repeat(np.arange(n_classes, dtype=np.int16), np.diff([*edges, len(descending)]))

@@ -5,7 +5,7 @@ document by local training with averaging: in each round, every task improves it
 weights on its blocks, and Spark averages the copies. A word unigram model serves as a baseline.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from muster.llm.kernels.adam import Adam
 from muster.llm.kernels.attention import Model, Shape, Vocabulary
+from muster.llm.kernels.token_classes import folded_ranks
 from muster.llm.support.arrays import portions, sums
 from muster.llm.support.corpus import BLOCK_BYTES, BLOCK_SCHEMA, Block, Corpus
 from muster.llm.support.subwords import subword_encoder
@@ -88,8 +89,8 @@ def tokenize(corpus: Corpus, tokenizer: str) -> Corpus:
 
 
 def train(tokens: Corpus, n_ids: int, shape: Shape, training: Training) -> Model:
-    """Fit the network. Only counts per id and averaged weights, of fixed size, are collected."""
-    model = Model.untrained(Vocabulary(_id_counts(tokens, n_ids), shape), training.seed)
+    """Fit the network. Only tables of counts and averaged weights, of fixed size, are collected."""
+    model = Model.untrained(_vocabulary(tokens, n_ids, shape), training.seed)
     rate = training.first_rate
     for epoch in range(training.n_epochs):
         lot = F.pmod(F.xxhash64("block", F.lit(epoch)), F.lit(1 << 20)) / (1 << 20)
@@ -158,14 +159,35 @@ def unigram_scores(corpus: Corpus) -> DataFrame:
     return corpus.map_with(answers, score, schema)
 
 
-def _id_counts(tokens: Corpus, n_ids: int) -> np.ndarray:
-    def count(block: Block) -> Columns:
-        ids, offsets = _training_ids(block)
-        counts = np.append(np.bincount(ids, minlength=n_ids), len(offsets) - 1)
-        return {"id": np.flatnonzero(counts), "n": counts[counts > 0]}
+def _vocabulary(tokens: Corpus, n_ids: int, shape: Shape) -> Vocabulary:
+    counts = _count(tokens, n_ids, n_ids + 1, lambda _, ids: ids)
+    rows, contexts = (folded_ranks(counts, n) for n in (shape.n_embeddings, shape.n_contexts))
 
-    found = tokens.map(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(found["id"].to_numpy(), found["n"].to_numpy(), n_ids + 1)
+    def pair_cells(previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return rows.take(ids) * shape.n_contexts + contexts.take(previous)
+
+    pair_counts = _count(tokens, n_ids, shape.n_embeddings * shape.n_contexts, pair_cells)
+    return Vocabulary(counts, pair_counts.reshape(-1, shape.n_contexts), shape)
+
+
+def _count(
+    tokens: Corpus,
+    end_id: int,
+    n_cells: int,
+    cells_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Count each training token and end in the cell that the id before it and its own choose."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros(n_cells, np.int64)
+        for block in Block.each_of(batches):
+            stream = np.insert(*_training_ids(block), end_id)
+            counts += np.bincount(cells_of(stream[:-1], stream[1:]), minlength=n_cells)
+        yield {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}
+
+    per_task = map_batches(tokens.blocks, count, "cell int, n long")
+    found = per_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(found["cell"].to_numpy(), found["n"].to_numpy(), n_cells)
 
 
 def _train_round(blocks: DataFrame, start: Model, rate: float, training: Training) -> Model | None:

@@ -9,17 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from muster.llm.kernels.attention import Model, Shape, Vocabulary
+from muster.llm.kernels.token_classes import exchange_classes, folded_ranks
 from muster.llm.language_model import Training, score_documents
 from muster.llm.support.subwords import tokenizer_path
 from tests.llm.corpora import documents, prose
 
-TINY = Shape(window=5, stride=3, width=3, n_hidden=4, n_classes=4, n_embeddings=8)
+TINY = Shape(window=5, stride=3, width=3, n_hidden=4, n_classes=4, n_embeddings=8, n_contexts=5)
 
 
 @pytest.fixture
 def model():
     """Random weights, in double precision, for nine ids and the end."""
-    vocabulary = Vocabulary(np.array([50, 0, 7, 3, 3, 1, 20, 2, 9, 4]), TINY)
+    pair_counts = np.random.default_rng(0).integers(0, 9, (TINY.n_embeddings, TINY.n_contexts))
+    vocabulary = Vocabulary(np.array([50, 0, 7, 3, 3, 1, 20, 2, 9, 4]), pair_counts, TINY)
     n_weights = len(Model.untrained(vocabulary, seed=0).weights)
     return Model(vocabulary, np.random.default_rng(0).normal(0, 0.7, n_weights))
 
@@ -28,6 +30,36 @@ def log_probability(model, ids):
     return model.log10_probabilities(np.array(ids, int), np.array([0, len(ids)]))[0] * math.log(10)
 
 
+def test_rare_ids_share_the_last_places():
+    places = folded_ranks(np.arange(20), n_places=16)
+    assert places[::-1].tolist() == [*range(14), 14, 15, 14, 15, 14, 15]
+
+
+def test_tokens_are_classed_by_their_contexts_and_not_by_their_counts():
+    kinds = [0, 0, 1, 1, 2, 0, 2, 2, 1]
+    profiles = np.array([[9, 1, 0, 0], [0, 1, 9, 0], [0, 1, 0, 9]])
+    pair_counts = profiles[kinds] * np.arange(9, 0, -1)[:, None]
+    classes = exchange_classes(pair_counts, n_classes=3)
+    assert len(set(classes)) == len(set(zip(classes, kinds))) == 3
+
+
+def test_tokens_with_equal_contexts_keep_classes_of_their_own():
+    pair_counts = np.array([[700, 0], [31, 0], [5, 0], [0, 0]])
+    assert exchange_classes(pair_counts, n_classes=6).tolist() == [0, 1, 2, 3]
+
+
+def test_the_shares_of_each_class_add_up_to_one(model):
+    classes, shares = model.vocabulary.classes, np.exp(model.vocabulary.log_shares)
+    assert np.allclose(np.bincount(classes, shares)[classes], 1)
+
+
+def test_without_counts_all_tokens_are_equally_likely_though_classes_stay_empty():
+    shape = Shape()
+    vocabulary = Vocabulary(np.zeros(10), np.zeros((shape.n_embeddings, shape.n_contexts)), shape)
+    found = log_probability(Model.untrained(vocabulary, seed=0), [3, 3, 7])
+    assert found == pytest.approx(4 * math.log(1 / 10))
+
+
 def test_the_gradient_is_that_of_the_score(model):
     ids = [0, 6, 2, 8, 1, 0, 0, 5, 3, 6]
     windows, _ = model.vocabulary.windows(np.array(ids), np.array([0, len(ids)]))

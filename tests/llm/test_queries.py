@@ -62,6 +62,12 @@ def test_language_model_scores(spark, source, texts):
     assert_rows(scores, expected, "doc_id held_out n_tokens train_tokens score<0")
 
 
+def test_the_network_predicts_held_out_documents_better_than_word_counts(spark, large_sample):
+    held_out = queries.language_model_scores(spark, large_sample).where("held_out")
+    network, baseline = held_out.groupBy().sum("score", "base_score").first()
+    assert network > baseline
+
+
 def test_packed_pieces(spark, source, texts):
     tokenizer, expected = Tokenizer.from_file(tokenizer_path()), []
     for doc_id, text in texts.items():
