@@ -4,12 +4,15 @@ Each pass is written to shared scratch space, so plans stay short and a lost exe
 pass at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.scaling.joins import MIN_HOT_ROWS, hot_keys, skew_join
 from muster.storage.scratch import materialize
 
+# How many shortcuts of each length may end at a node. It affects only the number of passes.
+MAX_SHORTCUTS = 32
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected ``(node, neighbour)`` edges as ``(node, component)``.
@@ -59,7 +62,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 def best_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Find the greatest origin that reaches each node, and the fewest steps from it.
 
-    Each pass doubles the length of the paths covered, and loops do no harm.
+    Each pass offers the best origins so far along every edge, until none improves, so loops do no
+    harm. Shortcuts of doubling length speed that up. As each node gets only a few of them, their
+    number stays linear in the graph's, and only a graph both deep and dense takes extra passes.
 
     Args:
         edges: Directed ``(source, target)`` steps.
@@ -69,13 +74,14 @@ def best_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         ``(node, origin, hops)`` for every node that is reached, origins included with 0 hops.
     """
     best = origins.withColumn("hops", F.lit(0))
-    leaps, stride = edges, 1
+    edges = materialize(edges.select("source", "target").distinct(), "edges")
+    routes = leaps = edges.withColumn("length", F.lit(1))
+    stride, n_edges = 1, edges.count()
     while True:
-        leaps = materialize(leaps.distinct(), "leaps")
-        further = best.join(leaps, F.col("node") == F.col("source")).select(
+        further = best.join(routes, F.col("node") == F.col("source")).select(
             F.col("target").alias("node"),
             "origin",
-            (F.col("hops") + stride).alias("hops"),
+            (F.col("hops") + F.col("length")).alias("hops"),
             F.lit(False).alias("was_known"),
         )
         candidates = best.withColumn("was_known", F.lit(True)).unionByName(further)
@@ -88,9 +94,19 @@ def best_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         )
         if best.where(~F.col("was_known")).isEmpty():
             return best.drop("was_known")
-        leaps = (
-            leaps.withColumnRenamed("target", "midpoint")
-            .join(leaps.withColumnRenamed("source", "midpoint"), "midpoint")
-            .select("source", "target")
-        )
-        stride *= 2
+        if 2 * stride <= n_edges:
+            leaps, stride = _doubled(leaps), 2 * stride
+            routes = routes.unionByName(leaps)
+
+
+def _doubled(leaps: DataFrame) -> DataFrame:
+    """Some of the leaps that two in a row make, for each target."""
+
+    def some(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("target").orderBy("source"))
+        return rows.withColumn("place", place).where(F.col("place") <= MAX_SHORTCUTS).drop("place")
+
+    first_halves = some(leaps).select("source", F.col("target").alias("midpoint"))
+    joined = first_halves.join(leaps.withColumnRenamed("source", "midpoint"), "midpoint")
+    longer = joined.select("source", "target", (2 * F.col("length")).alias("length"))
+    return materialize(some(longer.distinct()), "leaps")

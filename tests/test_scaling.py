@@ -10,9 +10,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from muster.scaling import joins
+from muster.scaling import graphs, joins
 from muster.scaling.graphs import best_origins, connected_components
 from muster.scaling.sequences import as_of_join, merge_intervals, unbroken_runs
+from tests.support.executions import executed_steps
 from tests.support.exports import ahead, frame
 from tests.support.results import assert_rows
 
@@ -95,7 +96,9 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
     assert sorted(nodes for _, nodes in found) == sorted(expected)
 
 
-def test_best_origins_in_a_random_graph_with_loops(spark):
+@pytest.mark.parametrize("n_shortcuts", [1, graphs.MAX_SHORTCUTS])
+def test_best_origins_in_a_random_graph_with_loops(spark, monkeypatch, n_shortcuts):
+    monkeypatch.setattr(graphs, "MAX_SHORTCUTS", n_shortcuts)
     pick = random.Random(1).randrange
     edges = [(pick(150), pick(5, 150)) for _ in range(220)]
     expected = {}
@@ -111,6 +114,17 @@ def test_best_origins_in_a_random_graph_with_loops(spark):
     assert_rows(found, expected.values())
 
 
+def test_best_origins_does_not_pair_up_the_two_sides_of_a_hub(spark):
+    newer, older = range(1, 1_001), range(1_001, 2_001)
+    edges = [*((node, 0) for node in newer), *((0, node) for node in older)]
+    origins = frame(spark, "node int, origin int", [(node, node) for node in newer])
+    with executed_steps(spark) as steps:
+        found = best_origins(frame(spark, "source int, target int", edges), origins)
+
+    assert max(step.n_rows for step in steps) < len(newer) * len(older) / 10
+    assert_rows(found.where("hops > 1"), [(node, 1_000, 2) for node in older])
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows have key 7, a third no key, and the rest a key of their own."""
