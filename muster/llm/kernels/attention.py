@@ -39,7 +39,7 @@ class Shape:
     stride: int = 16
     width: int = 16
     n_hidden: int = 16
-    n_classes: int = 96
+    n_classes: int = 64
     n_embeddings: int = 2048
     n_contexts: int = 256
 

@@ -45,7 +45,7 @@ class Training:
     round_ends: tuple[float, ...] = (0.05, 0.3, 1.0)
     first_rate: float = 0.02
     n_epochs: int = 1
-    batch_tokens: int = 4096
+    batch_tokens: int = 2048
     seed: int = 0
 
 
