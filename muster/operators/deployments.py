deployment_report: shuffle machines once for the subtotals

Symptom: deployment_report wrote 72 MB and read 89 MB of shuffle for 0.03 GB of input.
Evidence: The largest shuffle was the subtotals' distinct count, which copied each row for three grains first: 679,390 rows became 1,987,604, or 22 MB, with 101 MB in one task.
Fix: A window per machine and assignment marks its first row at each grain, and the grouping sets only count the marks. Raw reports still lose their copies before that window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 373 -> 352 s, shuffle 0.76 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 294 -> 143 MB; at 6 GB of input CPU 1157 -> 883 s, shuffle 4.31 -> 2.15 GB, spill 0.82 -> 0.00 GB, read 1.11 -> 1.81 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 274 -> 327 s, shuffle 0.66 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.35 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -137,20 +137,50 @@ def _with_share(per_status: DataFrame) -> DataFrame:
     return per_status.select("assignment_id", "status", "n_machines", share)
 
 
-def machine_rollup(reports: DataFrame) -> DataFrame:
+def machine_rollup(reports: DataFrame, are_distinct: bool = False) -> DataFrame:
     """Each assignment's distinct machines per enforcement state, per status and overall.
 
     Machines are counted afresh at each grain, so subtotals need not add up.
+
+    Args:
+        reports: Reports or details.
+        are_distinct: Whether no row has copies, which would otherwise be dropped first so that they
+            cannot fill a task. It affects only the speed, never the result.
     """
     levels = ["assignment_id", "status", "enforcement_state"]
-    grain = decode(F.grouping_id(), {0b000: "state", 0b001: "status", 0b011: "total"})
+    grains = {0b000: "state", 0b001: "status", 0b011: "total"}
+    is_named = F.col("machine_name").isNotNull()
+    counts = {key: F.count_if(is_named & F.col(f"first_in_{name}")) for key, name in grains.items()}
+    states = reports.select(*levels, "machine_name")
     return (
-        reports.groupingSets([levels, levels[:2], levels[:1]], *levels)
-        .agg(grain.alias("grain"), F.count_distinct("machine_name").alias("n_machines"))
+        _with_firsts(states if are_distinct else states.distinct())
+        .groupingSets([levels, levels[:2], levels[:1]], *levels)
+        .agg(
+            decode(F.grouping_id(), grains).alias("grain"),
+            decode(F.grouping_id(), counts).alias("n_machines"),
+        )
         .select("assignment_id", "grain", "status", "enforcement_state", "n_machines")
     )
 
 
+def _with_firsts(states: DataFrame) -> DataFrame:
+    """Mark a machine's first row at each grain; a distinct count would shuffle it once for each."""
+    machine = Window.partitionBy("machine_name", "assignment_id")
+    in_order = machine.orderBy("status", "enforcement_state")
+
+    def changes(column: str) -> Column:
+        return ~F.lag(column).over(in_order).eqNullSafe(F.col(column))
+
+    is_first = F.row_number().over(in_order) == 1
+    return states.withColumns(
+        {
+            "first_in_total": is_first,
+            "first_in_status": is_first | changes("status"),
+            "first_in_state": is_first | changes("status") | changes("enforcement_state"),
+        }
+    )
+
+
 def error_hotspots(
     reports: DataFrame, catalog: DataFrame, devices: DataFrame, k: int = 3
 ) -> DataFrame:

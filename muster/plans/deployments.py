@@ -75,7 +75,7 @@ def deployment_report(
     reports = _current_reports(export, application, collection, assignment, principals)
     rows = deployments.deployment_details(reports, export.devices)
     details = prepare("details", rows.orderBy(*deployments.REPORT_ORDER))
-    subtotals = prepare("subtotals", deployments.machine_rollup(details.rows))
+    subtotals = prepare("subtotals", deployments.machine_rollup(details.rows, are_distinct=True))
     shares = prepare("status_shares", deployments.status_share_of_rollup(subtotals.rows))
     for table in (details, subtotals, shares):
         table.publish()

@@ -3,10 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
-from muster.operators.deployments import REPORT_ORDER
+from muster.operators.deployments import REPORT_ORDER, machine_rollup
 from muster.plans import deployments, deployments_sql
 from muster.storage.tables import StoredTable
-from tests.support.exports import members
+from tests.support.executions import executed_steps
+from tests.support.exports import frame, members
 from tests.support.results import assert_matches_sql, assert_rows
 
 
@@ -50,6 +51,40 @@ def test_a_machine_in_two_states_counts_once_in_the_subtotals(spark, rollouts):
     )
 
 
+@pytest.mark.parametrize("are_distinct", [False, True])
+def test_subtotals_of_null_and_repeated_rows(spark, are_distinct):
+    schema = "assignment_id string, machine_name string, status string, enforcement_state int"
+    rows = [("X", "a", None, None), ("X", "a", None, 1), ("X", "a", "Error", 1)] * 2
+    rows += [("X", "", "Error", 1), ("X", None, "Error", 2), (None, None, "Error", 1)]
+    assert_rows(
+        machine_rollup(frame(spark, schema, rows), are_distinct),
+        [
+            ("X", "state", None, None, 1),
+            ("X", "state", None, 1, 1),
+            ("X", "state", "Error", 1, 2),
+            ("X", "state", "Error", 2, 0),
+            ("X", "status", None, None, 1),
+            ("X", "status", "Error", None, 2),
+            ("X", "total", None, None, 2),
+            (None, "state", "Error", 1, 0),
+            (None, "status", "Error", None, 0),
+            (None, "total", None, None, 0),
+        ],
+    )
+    assert_rows(machine_rollup(frame(spark, schema, []), are_distinct), [])
+
+
+def shuffles_by_machine(spark, source):
+    with executed_steps(spark) as steps:
+        deployments.deployment_report(spark, source)
+    return [text for text, _ in steps if text.startswith("Exchange") and "machine_name" in text]
+
+
+def test_machines_are_not_shuffled_once_for_each_grain(spark, rollouts):
+    shuffles = shuffles_by_machine(spark, rollouts)
+    assert shuffles and not any("spark_grouping_id" in text for text in shuffles)
+
+
 @pytest.mark.parametrize(
     ("narrowing", "machines"),
     [
