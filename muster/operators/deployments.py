deployment_report: drop copies in the shuffle that sorts the details

Symptom: deployment_report still wrote 58 MB and read 75 MB of shuffle for 0.03 GB of input.
Evidence: The joined rows were shuffled for distinct (17 MB, read twice because the sort samples its borders) and then again for the sort (16 MB).
Fix: One range shuffle does both. The joined rows go to a scratch Parquet table until the details are written, so the join runs once; copies of hot keys are dropped before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 373 -> 352 s, shuffle 0.76 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 294 -> 143 MB; at 6 GB of input CPU 1157 -> 883 s, shuffle 4.31 -> 2.15 GB, spill 0.82 -> 0.00 GB, read 1.11 -> 1.81 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 274 -> 327 s, shuffle 0.66 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.35 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -8,6 +8,7 @@ from muster.functions.text import name_key
 from muster.operators.localization import localize, wordings
 from muster.scaling.joins import broadcast_if_small
 from muster.scaling.ranking import top_per_group
+from muster.scaling.sorting import sorted_distinct
 
 # Values of status_type, and their names.
 STATUS_UNKNOWN = 4
@@ -94,9 +95,9 @@ def _with_device_column(reports: DataFrame, devices: DataFrame, column: str) ->
 
 
 def deployment_details(reports: DataFrame, devices: DataFrame) -> DataFrame:
-    """The distinct reports, with the state of the reporting agent."""
+    """The distinct reports in ``REPORT_ORDER``, with the state of the reporting agent."""
     described = _with_device_column(reports, devices, "client_state_description")
-    return described.drop("device_id").distinct()
+    return sorted_distinct(described.drop("device_id"), REPORT_ORDER)
 
 
 def localized_details(

@@ -12,7 +12,7 @@ from muster.operators import deployments
 from muster.operators.scoping import visible_to
 from muster.plans import site
 from muster.sources.export import Export
-from muster.storage.scratch import scratch_folder
+from muster.storage.scratch import scratch_folder, workspace
 from muster.storage.tables import Replacement, StoredTable
 
 
@@ -73,8 +73,8 @@ def deployment_report(
         return StoredTable(spark, f"{output}/{table}").prepare(rows)
 
     reports = _current_reports(export, application, collection, assignment, principals)
-    rows = deployments.deployment_details(reports, export.devices)
-    details = prepare("details", rows.orderBy(*deployments.REPORT_ORDER))
+    with workspace(spark):
+        details = prepare("details", deployments.deployment_details(reports, export.devices))
     subtotals = prepare("subtotals", deployments.machine_rollup(details.rows, are_distinct=True))
     shares = prepare("status_shares", deployments.status_share_of_rollup(subtotals.rows))
     for table in (details, subtotals, shares):

@@ -85,6 +85,11 @@ def test_machines_are_not_shuffled_once_for_each_grain(spark, rollouts):
     assert shuffles and not any("spark_grouping_id" in text for text in shuffles)
 
 
+def test_details_are_sorted_and_made_distinct_in_one_shuffle(spark, rollouts):
+    (shuffle,) = [text for text in shuffles_by_machine(spark, rollouts) if "error_code" in text]
+    assert "rangepartitioning" in shuffle
+
+
 @pytest.mark.parametrize(
     ("narrowing", "machines"),
     [

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from muster.scaling import graphs, joins
 from muster.scaling.graphs import best_origins, connected_components
 from muster.scaling.sequences import as_of_join, merge_intervals, unbroken_runs
+from muster.scaling.sorting import sorted_distinct
 from tests.support.executions import executed_steps
 from tests.support.exports import ahead, frame
 from tests.support.results import assert_rows
@@ -183,3 +184,17 @@ def test_key_that_is_hot_on_both_sides_is_spread_over_tasks(
 
 def test_few_but_wide_rows_are_not_broadcast(spark):
     assert not joins.are_few(spark.range(40).select(F.repeat(F.lit("x"), 1 << 20).alias("text")))
+
+
+@pytest.mark.parametrize("n_copies", [0, 2, joins.MIN_HOT_ROWS])
+def test_sorting_drops_copies_and_those_of_hot_keys_first(spark, n_copies):
+    rows = [(name, n, None) for name in ("b", "", None, "a") for n in (2, None)] * min(n_copies, 2)
+    rows += [("a", 1, True), ("a", 1, None), ("a", 1, False), (None, None, None)] * n_copies
+    result = sorted_distinct(frame(spark, "name string, n int, flag boolean", rows), ["n", "name"])
+
+    assert_rows(result, set(rows))
+    keys = [[(key is not None, key) for key in (row.n, row.name)] for row in result.collect()]
+    assert keys == sorted(keys)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    _, before_ranges = plan.split("RepartitionByExpression")
+    assert ("Aggregate" in before_ranges) == (n_copies == joins.MIN_HOT_ROWS)
