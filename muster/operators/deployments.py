@@ -96,8 +96,13 @@ def _with_device_column(reports: DataFrame, devices: DataFrame, column: str) ->
 
 def deployment_details(reports: DataFrame, devices: DataFrame) -> DataFrame:
     """The distinct reports in ``REPORT_ORDER``, with the state of the reporting agent."""
-    described = _with_device_column(reports, devices, "client_state_description")
-    return sorted_distinct(described.drop("device_id"), REPORT_ORDER)
+    # The status is named again at the end, so that only its code is shuffled.
+    described = _with_device_column(reports.drop("status"), devices, "client_state_description")
+    return (
+        sorted_distinct(described.drop("device_id"), REPORT_ORDER)
+        .withColumn("status", decode(F.col("status_type"), STATUS_NAMES))
+        .select(*reports.drop("device_id").columns, "client_state_description")
+    )
 
 
 def localized_details(

@@ -90,6 +90,15 @@ def test_details_are_sorted_and_made_distinct_in_one_shuffle(spark, rollouts):
     assert "rangepartitioning" in shuffle
 
 
+def test_statuses_are_named_after_the_details_are_shuffled(spark, rollouts):
+    with executed_steps(spark) as steps:
+        deployments.deployment_report(spark, rollouts)
+    (naming,) = [text for text, _ in steps if "In_Progress" in text]
+    sorts = [text for text, _ in steps if text.startswith("Sort ") and "error_code" in text]
+    assert "client_state_description" in naming
+    assert sorts and not any("status#" in text for text in sorts)
+
+
 @pytest.mark.parametrize(
     ("narrowing", "machines"),
     [
