nearest_vectors: prune and score blocks for many queries at once

Symptom: nearest_vectors took 548 CPU seconds a GB, 252 of them in Python, and that part grows with queries times vectors.
Evidence: The search stage took 5 task seconds, nearly none in the JVM. It looped over the queries, and copied the blocks' weights and multiplied integers for each one.
Fix: Block-max pruning runs for 256 queries together, best bounds first, over runs of adjacent blocks. A run is one matrix product, in floats only where every sum is exact and in 64-bit integers otherwise.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 146 -> 156 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1317 -> 317 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.47 GB, longest task 37 -> 5 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 151 -> 136 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.04 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -6,9 +6,17 @@ minimum beside its maximum: that is the maximum of the negated term.
 
 import numpy as np
 
+from muster.llm.support.arrays import offsets_of
+
 # Bounds are summed as floats. This share of their magnitude more than covers the rounding.
 _ROUNDING_MARGIN = 1e-9
 
+# One matrix product scores up to this many queries against a *run* of this many adjacent blocks.
+_QUERIES_AT_ONCE = 256
+_BLOCKS_PER_RUN = 32
+
+_NO_SCORE = np.iinfo(np.int64).min
+
 
 def similar_first(vectors: np.ndarray, block_size: int) -> np.ndarray:
     """An order in which each range of ``block_size`` vectors is alike, for tight bounds.
@@ -42,27 +50,83 @@ class BlockIndex:
         self._largest = np.abs(self.extremes).max(initial=0)
         self.n_blocks_scored = 0
 
-    def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def n_hits(self, own_ids: np.ndarray, k: int) -> np.ndarray:
+        """How many documents :meth:`top` finds for each query: ``k``, or all with another id."""
+        ids = np.sort(self.ids)
+        n_own = np.searchsorted(ids, own_ids, "right") - np.searchsorted(ids, own_ids)
+        return np.minimum(len(ids) - n_own, k)
+
+    def top(
+        self, query: np.ndarray, own_id: int | np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` documents with another id; ties go to smaller ids.
 
-        Blocks are scored in the order of their bounds, ever more at a time, until the next bound
-        is below the k-th score. An equal bound may still hide a tie with a smaller id.
+        Given a matrix of queries and an id for each, their results follow one another.
         """
-        bounds = self.extremes @ np.append(np.maximum(query, 0), np.minimum(query, 0))
-        bounds += _ROUNDING_MARGIN * self._largest * np.abs(query).sum()
-        waiting, n_next = np.argsort(-bounds), 2
-        ids, scores = self.ids[:0], self.ids[:0]
-        while len(waiting):
-            blocks, waiting, n_next = waiting[:n_next], waiting[n_next:], 2 * n_next
-            self.n_blocks_scored += len(blocks)
-            rows = self._members[blocks].ravel()
-            rows = rows[(rows >= 0) & (self.ids[rows] != own_id)]
-            found = self.weights.take(rows, axis=0) @ query
-            if len(scores) == k:
-                rows, found = rows[found >= scores[-1]], found[found >= scores[-1]]
-            ids, scores = np.append(ids, self.ids[rows]), np.append(scores, found)
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
+        queries, own_ids = np.atleast_2d(query), np.atleast_1d(own_id)
+        cuts = range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)
+        parts = zip(np.split(queries, cuts), np.split(own_ids, cuts))
+        _, ids, scores = np.hstack([self._search(*part, k) for part in parts])
         return ids, scores
+
+    def _search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> np.ndarray:
+        """The best *hits*, as three rows: the query's number, the document's id and the score.
+
+        Each query visits the runs in the order of their best bounds, ever more at a time, and wants
+        no block whose bound is below its k-th score. An equal bound may still hide a tie with a
+        smaller id. Queries that visit a run together score the blocks that any of them wants.
+        """
+        magnitudes = self._largest * np.abs(queries).sum(axis=1, keepdims=True)
+        queries = queries.astype(_exact_type(magnitudes.max()))
+        extremes = self.extremes.astype(np.result_type(queries, np.float32), copy=False)
+        bounds = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]) @ extremes.T
+        bounds += _ROUNDING_MARGIN * magnitudes
+        starts = np.arange(0, len(self.extremes), _BLOCKS_PER_RUN)
+        run_bounds = np.maximum.reduceat(bounds, starts, axis=1)
+        run_ranks = np.argsort(-run_bounds, axis=1).argsort(axis=1)
+        best, kth_scores = np.zeros((3, 0), np.int64), np.full((len(queries), 1), _NO_SCORE)
+
+        def visit(start: int, visitors: np.ndarray) -> np.ndarray:
+            least = kth_scores[visitors].astype(queries.dtype)
+            is_wanted = bounds[visitors, start : start + _BLOCKS_PER_RUN] >= least
+            blocks = start + np.flatnonzero(is_wanted.any(axis=0))
+            ids, scores = self._score(queries[visitors], blocks)
+            row, column = np.divmod(np.flatnonzero(scores >= least), len(ids))
+            hits = np.stack([visitors[row], ids[column], scores[row, column].astype(np.int64)])
+            hits = hits[:, ids[column] != own_ids[visitors[row]]]
+            # First visits and ties can give a hit for every document, which must not pile up.
+            return _best_of_each(hits, k)[0] if len(row) > k * len(visitors) else hits
+
+        is_waiting, n_visited = np.ones(run_bounds.shape, bool), 1
+        while is_waiting.any():
+            is_due = is_waiting & (run_ranks < n_visited)
+            runs = np.flatnonzero(is_due.any(axis=0))
+            found = [visit(starts[run], np.flatnonzero(is_due[:, run])) for run in runs]
+            best, places = _best_of_each(np.hstack([best, *found]), k)
+            numbers, _, scores = best[:, places == k - 1]
+            kth_scores[numbers, 0] = scores
+            is_waiting &= ~is_due & (run_bounds >= kth_scores)
+            n_visited *= 4
+        return best
+
+    def _score(self, queries: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the documents in some blocks, and a row of their scores for each query."""
+        self.n_blocks_scored += len(queries) * len(blocks)
+        rows = self._members[blocks].ravel()
+        rows = rows[rows >= 0]
+        return self.ids[rows], queries @ self.weights[rows].astype(queries.dtype).T
+
+
+def _exact_type(magnitude: float) -> type:
+    """The fastest type to multiply matrices in that holds every integer up to this magnitude."""
+    if magnitude < 2**24:
+        return np.float32
+    return np.float64 if magnitude < 2**53 else np.int64
+
+
+def _best_of_each(hits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best ``k`` hits in order, and their places from 0."""
+    numbers, ids, scores = hits
+    order = np.lexsort((ids, -scores, numbers))
+    places = np.arange(len(order)) - offsets_of(np.bincount(numbers))[numbers[order]]
+    return hits[:, order[places < k]], places[places < k]

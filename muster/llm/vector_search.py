@@ -109,13 +109,13 @@ def _search_segment(k: int, blocks: pa.Table, queries: pa.Table) -> Columns:
     )
     query_ids, width = queries["vec_id"].to_numpy(), weights.shape[1]
     vectors = _matrix(queries["vector"], width)[:, :width]
-    ids, scores = zip(*(index.top(vector, own, k) for vector, own in zip(vectors, query_ids)))
-    n_hits = [len(found) for found in ids]
+    ids, scores = index.top(vectors, query_ids, k)
+    n_hits = index.n_hits(query_ids, k)
     return {
         "query_row": np.repeat(queries["row"].to_numpy(), n_hits),
         "query_id": np.repeat(query_ids, n_hits),
-        "vec_id": np.concatenate(ids),
-        "score": np.concatenate(scores),
+        "vec_id": ids,
+        "score": scores,
     }
 
 

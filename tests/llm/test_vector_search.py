@@ -61,3 +61,47 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     _, scores = index.top(vectors[0], own_id=0, k=10)
     assert scores.tolist() == sorted(vectors[1:] @ vectors[0], reverse=True)[:10]
     assert index.n_blocks_scored < 100
+
+
+def indexed(ids, vectors):
+    order = similar_first(vectors, 8)
+    starts = np.arange(0, len(order), 8)
+    extremes = [extreme.reduceat(vectors[order], starts) for extreme in (np.maximum, np.minimum)]
+    offsets = np.append(starts, len(order))
+    return BlockIndex(ids[order], offsets, vectors[order], np.hstack(extremes))
+
+
+def assert_top_of_all_pairs(index, queries, own_ids, k):
+    expected = [
+        sorted(zip(-(index.weights[is_other] @ query), index.ids[is_other]))[:k]
+        for query, is_other in zip(queries, index.ids != own_ids[:, None])
+    ]
+    ids, scores = index.top(queries, own_ids, k)
+    assert list(zip(-scores, ids)) == [hit for hits in expected for hit in hits]
+    assert index.n_hits(own_ids, k).tolist() == [len(hits) for hits in expected]
+
+
+@pytest.mark.parametrize("centre", [0, 2**11 - 2, 2**11 + 2, 47_453_000, 47_454_000, 1_500_000_000])
+def test_many_queries_get_exact_scores_around_the_limits_of_floats(centre):
+    random = np.random.default_rng(2)
+    vectors = random.integers(-1, 2, (700, 4)) + centre * random.choice([-1, 1], (700, 1))
+    ids = 2**62 + random.permutation(700)
+    assert_top_of_all_pairs(indexed(ids, vectors), vectors[:300], ids[:300], k=10)
+
+
+@pytest.mark.parametrize("k", [1, 10, 1_000])
+@pytest.mark.parametrize("width", [0, 3])
+def test_many_queries_with_repeated_ids_and_zero_vectors(k, width):
+    random = np.random.default_rng(3)
+    vectors = random.integers(-9, 10, (600, width)) * random.integers(0, 2, (600, 1))
+    ids = np.minimum(np.arange(600), 5)
+    assert_top_of_all_pairs(indexed(ids, vectors), vectors[:20], ids[:20], k)
+
+
+def test_many_queries_at_once_still_skip_most_blocks():
+    random = np.random.default_rng(1)
+    ids = np.arange(4_000)
+    vectors = random.integers(-500, 500, (40, 16))[ids % 40] + random.integers(-5, 5, (4_000, 16))
+    index = indexed(ids, vectors)
+    assert_top_of_all_pairs(index, vectors[:80], ids[:80], k=10)
+    assert index.n_blocks_scored < 80 * 100
