nearest_vectors: quantize the embeddings once for index and queries

Symptom: nearest_vectors still took 289 JVM seconds a GB.
Evidence: To pick 513 queries it scanned all 51,282 embeddings a second time and worked out the length of each again, which took 1.7 of about 9 JVM seconds.
Fix: The quantized vectors, which building the index stored anyway, are stored first, and both the index and the queries read them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 146 -> 156 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1317 -> 317 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.47 GB, longest task 37 -> 5 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 151 -> 136 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.04 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,7 +25,7 @@ from muster.llm import (
 from muster.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from muster.llm.support.subwords import tokenizer_path
 from muster.llm.support.tables import read_table
-from muster.storage.scratch import scratch_folder
+from muster.storage.scratch import materialize, scratch_folder
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
@@ -55,7 +55,9 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The ten highest inner products among all embeddings, for every hundredth id as a query."""
     vectors = vector_search.quantize(read_table(spark, source, "embeddings"))
-    index = vector_search.build_index(vectors)
+    # The index and the queries both read the vectors, which are thus computed only once.
+    vectors = materialize(vectors, "vectors")
+    index = vector_search.build_index(vectors, are_stored=True)
     return vector_search.search(index, vectors.where("vec_id % 100 = 0"), k=10)
 
 

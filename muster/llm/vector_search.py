@@ -39,12 +39,15 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return embeddings.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def build_index(vectors: DataFrame, block_size: int = 8, segment_size: int = 16_384) -> DataFrame:
+def build_index(
+    vectors: DataFrame, block_size: int = 8, segment_size: int = 16_384, are_stored: bool = False
+) -> DataFrame:
     """Index quantized vectors, as a stored table with a row per block.
 
     Rows are dealt to segments at random, so many copies of one vector do not fill one of them.
+    They are stored first, so that a repeated task deals them alike, unless they ``are_stored``.
     """
-    dealt, _ = _dealt(vectors.select("vec_id", "vector"), "segment", segment_size)
+    dealt, _ = _dealt(vectors.select("vec_id", "vector"), "segment", segment_size, are_stored)
     blocks = map_groups(dealt, ["segment"], partial(_index_segment, block_size), _BLOCKS)
     return materialize(blocks, "vector-index")
 
@@ -72,9 +75,13 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, batch_size: int =
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _dealt(rows: DataFrame, group: str, size: int) -> tuple[DataFrame, int]:
+def _dealt(
+    rows: DataFrame, group: str, size: int, are_stored: bool = False
+) -> tuple[DataFrame, int]:
     """The rows with a number each and in random groups of about ``size``; and how many groups."""
-    numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    if not are_stored:
+        numbered = materialize(numbered, "vectors")
     n_groups = numbered.count() // size + 1
     return numbered.withColumn(group, F.pmod(F.xxhash64("row"), F.lit(n_groups))), n_groups
 

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from muster.llm.kernels.block_max import BlockIndex, similar_first
+from muster.llm.queries import nearest_vectors
 from muster.llm.vector_search import build_index, quantize, search
 from tests.llm.corpora import frame
+from tests.support.executions import executed_steps
 from tests.support.results import assert_rows
 
 SCHEMA = "vec_id long, embedding array<double>, segment string"
@@ -50,6 +52,17 @@ def test_fewer_candidates_than_asked_for(spark, rows):
     assert_rows(searched(spark, rows, 10), brute_force(rows, 10))
 
 
+@pytest.mark.parametrize("n_copies", [0, 2])
+def test_index_and_queries_share_one_scan_of_odd_embeddings(spark, tmp_path, n_copies):
+    rows = [(0, [1.0, 0.5]), (1, [0.25]), (100, []), (200, None), (300, [None]), (None, [9.0])]
+    rows *= n_copies
+    frame(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    with executed_steps(spark) as steps:
+        assert_rows(nearest_vectors(spark, str(tmp_path)), brute_force(rows, 10))
+    assert sum("FileScan" in text and "embedding#" in text for text, _ in steps) == 1
+
+
 def test_most_blocks_of_clustered_vectors_are_never_scored():
     random = np.random.default_rng(1)
     vectors = random.integers(-500, 500, (40, 16))[np.arange(4_000) % 40]
